@@ -61,11 +61,11 @@ class RatingBlocks(ExitStack):
         ).first()
         self._layout = plan_layout(self._spark, n_pairs, PAIRS_WORTH_A_TASK)
         self._has_split_ids = largest > self._limits.key_rows
-        self._segments = self.enter_context(cached(self._cut(rows, sizes)))
+        self.segments = self.enter_context(cached(self._cut(rows, sizes)))
 
     def ids(self) -> DataFrame:
         """Return the distinct ids of the side, as `id`."""
-        ids = self._segments.select("id")
+        ids = self.segments.select("id")
         return ids.distinct() if self._has_split_ids else ids
 
     def solve(self, fixed: DataFrame, n_fixed: int, models: Sequence[Ridge]) -> DataFrame:
@@ -116,7 +116,7 @@ class RatingBlocks(ExitStack):
     @cached_property
     def _routes(self) -> DataFrame:
         """Which block needs which fixed vector; the same in every iteration."""
-        needs = self._segments.selectExpr("block AS needed_by", "is_split", "explode(others) AS id")
+        needs = self.segments.selectExpr("block AS needed_by", "is_split", "explode(others) AS id")
         return self.enter_context(cached(needs.distinct().repartition(self._layout.tasks, "id")))
 
     def _apply_with_broadcast(self, shared: Broadcast, which: str, kernel: Kernel) -> DataFrame:
@@ -124,7 +124,7 @@ class RatingBlocks(ExitStack):
             for segments in batches:
                 yield kernel(segments, *shared.value)
 
-        return self._segments.where(which).mapInArrow(run, SOLVED_SCHEMA)
+        return self.segments.where(which).mapInArrow(run, SOLVED_SCHEMA)
 
     def _apply_with_routing(self, fixed: DataFrame, which: str, kernel: Kernel) -> DataFrame:
         def run(segments: pa.Table, needed: pa.Table) -> pa.Table:
@@ -134,7 +134,7 @@ class RatingBlocks(ExitStack):
 
         routed = self._routes.where(which).join(fixed, "id").select("needed_by", "id", "features")
         by_block = routed.repartitionById(self._layout.tasks, "needed_by").groupBy("needed_by")
-        segments = self._segments.where(which).groupBy("block")
+        segments = self.segments.where(which).groupBy("block")
         return segments.cogroup(by_block).applyInArrow(run, SOLVED_SCHEMA)
 
 

@@ -7,6 +7,7 @@ a job that stops midway leaves the previous version in place.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.sources.folders import child, create_marker, list_names, new_shared_folder
 
+log = logging.getLogger(__name__)
+
 COMMITS = "_commits"
 
 
@@ -59,6 +62,7 @@ class VersionedFolder:
         name = "-".join(filter(None, [f"{number:08d}", uuid.uuid4().hex[:12], label]))
         yield child(self.path, name)
         create_marker(self.spark, child(self.path, COMMITS, name))
+        log.info("Wrote %s", child(self.path, name))
 
     def publish(
         self, frame: DataFrame, *, number: int | None = None, partition_by: Sequence[str] = ()

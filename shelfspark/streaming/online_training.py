@@ -15,7 +15,8 @@ from shelfspark.sources.tables import parameter_rows
 from shelfspark.streaming.sinks import UpsertTable
 
 # The cost of moving a vector, per unit of squared distance, against the batch's squared errors.
-INERTIA = 30.0
+# On the sample feed, values from 10 to 15 predict the later events best.
+INERTIA = 12.0
 
 
 class _Side:
