@@ -16,13 +16,16 @@ from shelfspark.defaults import RANK
 def _sum_of_terms(left: str, right: str, term: str) -> Column:
     """Sum a term in `{a}` and `{b}` over the positions of two vectors.
 
-    Spark interprets array lambdas, so vectors of the usual length get a written-out sum that
-    compiles and runs about five times as fast.
+    Spark interprets array lambdas, so vectors of the usual length get a written-out sum, which
+    is compiled and runs several times as fast.
     """
-    written_out = " + ".join(term.format(a=f"{left}[{i}]", b=f"{right}[{i}]") for i in range(RANK))
+    # Spark unpacks a repeated expression once per row, but a bare column once per use.
+    a, b = f"coalesce({left}, array())", f"coalesce({right}, array())"
+    sizes = f"size({a}), size({b})"
+    written_out = " + ".join(term.format(a=f"{a}[{i}]", b=f"{b}[{i}]") for i in range(RANK))
     terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='a', b='b')})"
     return F.expr(
-        f"IF(size({left}) = {RANK} AND size({right}) = {RANK},"
+        f"IF(least({sizes}) = {RANK} AND greatest({sizes}) = {RANK},"
         f" 0D + {written_out}, aggregate({terms}, 0D, (total, term) -> total + term))"
     )
 

@@ -39,6 +39,12 @@ def ragged_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def ragged_range(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return, for each element of consecutive lists of these sizes, its list and its place."""
+    lists = np.repeat(np.arange(len(sizes)), sizes)
+    return lists, np.arange(len(lists)) - (np.cumsum(sizes) - sizes)[lists]
+
+
 def row_sums(terms: np.ndarray) -> np.ndarray:
     """Add each row from left to right, so equal rows give equal sums wherever they stand."""
     return np.cumsum(terms, axis=1)[:, -1] if terms.size else np.zeros(len(terms))

@@ -100,8 +100,7 @@ def tag_id_lists(book_tags: DataFrame) -> DataFrame:
 
 def with_tags(rows: DataFrame, book_tags: DataFrame, tag_names: DataFrame) -> DataFrame:
     """Replace `ext_id` by `tags`: names in tag id order, repeats kept, nameless tags left out."""
-    wanted = lookup(book_tags, rows.select("ext_id").distinct(), "ext_id", "semi")
-    named = with_tag_names(tag_links(wanted), tag_names, "inner")
+    named = with_tag_names(tag_links(book_tags), tag_names, "inner")
     joined = lookup(rows, _lists_in_tag_order(named, "tag_name", "tags"), "ext_id", "left")
     kept = [column for column in rows.columns if column != "ext_id"]
     return joined.selectExpr(*kept, "coalesce(tags, array()) AS tags")
