@@ -76,14 +76,14 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--result-dir", help="also write the result as a version here")
         options.add_argument("--show", type=int, default=20, help="rows of the result to print")
         types = typing.get_type_hints(command)
-        for parameter in _keyword_parameters(command):
+        for parameter in _keyword_parameters(command).values():
             _add_option(options, parameter, types[parameter.name])
     return parser
 
 
-def _keyword_parameters(command: Command) -> list[inspect.Parameter]:
-    parameters = inspect.signature(command).parameters.values()
-    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
+def _keyword_parameters(command: Command) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(command).parameters
+    return {name: one for name, one in parameters.items() if one.kind is one.KEYWORD_ONLY}
 
 
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
@@ -121,7 +121,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         values["requests"] = reader.parquet(arguments.requests_table)
     elif "request" in values:
         values["requests"] = requests_for(spark, *arguments.request)
-    options = {option.name: values[option.name] for option in _keyword_parameters(arguments.command)}
+    options = {name: values[name] for name in _keyword_parameters(arguments.command)}
     with scratch_scope(spark):
         result = arguments.command(spark, arguments.data_dir, **options)
         if arguments.result_dir:

@@ -65,7 +65,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Give each header field its narrowest type, judged by the lines that have all the fields."""
+    """Give each header field its narrowest type, going by the lines that have all the fields."""
     headers = lines.where("line_no = 1").select("file_id", plain_fields(F.col("line")))
     headers = materialise(headers.toDF("file_id", "names"))
     field = F.col("field")

@@ -61,6 +61,11 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1.0)[:, None]
 
 
+def run_starts(*keys: np.ndarray) -> np.ndarray:
+    """Mark the first row, and every row in which some key differs from the row before."""
+    return np.append(True, np.any([key[1:] != key[:-1] for key in keys], axis=0))
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """Number the members of each run of equal keys from 0; the keys must be sorted."""
     return np.arange(len(keys)) - np.searchsorted(keys, keys)

@@ -1,4 +1,4 @@
-"""Learn k-means centres, place vectors among them and judge the result.
+"""Learn k-means centres, place vectors among them and measure the fit.
 
 Distances are squared Euclidean, on vectors as they are, and ties go to the lowest cluster id.
 """

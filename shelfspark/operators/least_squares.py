@@ -23,16 +23,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.kernels.arrays import vectors_by_id
-from shelfspark.kernels.ridge import Ridge, normal_equations, solve_normal_equations, solve_segments
+from shelfspark.kernels.ridge import (
+    BLOCK_COLUMNS,
+    Block,
+    Ridge,
+    normal_equations,
+    pack_block,
+    solve_normal_equations,
+    solve_segments,
+    unpack_blocks,
+)
 from shelfspark.operators.joins import lookup
-from shelfspark.sizing import Limits, plan_layout
+from shelfspark.sizing import Limits, max_tasks, plan_layout
 from shelfspark.sources.folders import cached, materialise
+from shelfspark.sources.schemas import ddl
 
 OTHER_SIDE = {"user_id": "book_id", "book_id": "user_id"}
 SOLVED_SCHEMA = "id bigint, n_ratings bigint, features array<double>"
 PAIRS_WORTH_A_TASK = 10_000
 
-Kernel = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
+Kernel = Callable[[Block, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
@@ -61,11 +71,11 @@ class RatingBlocks(ExitStack):
         ).first()
         self._layout = plan_layout(self._spark, n_pairs, PAIRS_WORTH_A_TASK)
         self._has_split_ids = largest > self._limits.key_rows
-        self.segments = self.enter_context(cached(self._cut(rows, sizes)))
+        self.packed = self.enter_context(cached(self._pack(self._with_parts(rows, sizes))))
 
     def ids(self) -> DataFrame:
         """Return the distinct ids of the side, as `id`."""
-        ids = self.segments.select("id")
+        ids = self.packed.selectExpr("explode(ids) AS id")
         return ids.distinct() if self._has_split_ids else ids
 
     def solve(self, fixed: DataFrame, n_fixed: int, models: Sequence[Ridge]) -> DataFrame:
@@ -76,7 +86,6 @@ class RatingBlocks(ExitStack):
             n_fixed: The number of rows of `fixed`, which decides whether it is broadcast.
             models: One problem per stretch of the vectors, so one pass can fit several models.
         """
-        fixed = fixed.select("id", "features")
         if self._limits.can_broadcast(n_fixed, sum(model.rank for model in models)):
             shared = self._spark.sparkContext.broadcast(vectors_by_id(fixed.toArrow()))
             apply = partial(self._apply_with_broadcast, shared)
@@ -85,57 +94,60 @@ class RatingBlocks(ExitStack):
         solved = apply("NOT is_split", partial(solve_segments, models=models))
         if not self._has_split_ids:
             return solved
-        terms = apply("is_split", partial(normal_equations, models=models))
-        return solved.unionByName(_solve_split_ids(terms, models))
+        return solved.unionByName(_solve_split_ids(apply("is_split", normal_equations), models))
 
-    def _cut(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
-        """Group the pairs into segments of about `key_rows` at most."""
+    def _with_parts(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        """Give the pairs of a large id a `part` of about `key_rows`; other pairs get -1."""
+        if not self._has_split_ids:
+            return rows.selectExpr("*", "-1L AS part")
         key_rows = self._limits.key_rows
-        if self._has_split_ids:
-            large = sizes.where(f"size > {key_rows}")
-            parts = materialise(large.selectExpr("id", f"ceil(size / {key_rows}) AS parts"))
-            rows = lookup(rows, parts, "id", "left")
-        else:
-            rows = rows.selectExpr("*", "bigint(NULL) AS parts")
+        large = sizes.where(f"size > {key_rows}")
+        parts = materialise(large.selectExpr("id", f"ceil(size / {key_rows}) AS parts"))
+        return lookup(rows, parts, "id", "left").selectExpr(
+            *rows.columns, "coalesce(pmod(xxhash64(other), parts), -1) AS part"
+        )
+
+    def _pack(self, rows: DataFrame) -> DataFrame:
+        """Return a row for the whole ids of each block, and another for its parts of split ids."""
+
+        def pack(key: tuple[pa.Scalar, ...], pairs: pa.Table) -> pa.Table:
+            return pa.table({"block": [key[0]], "is_split": [key[1]]} | pack_block(pairs))
+
+        block = f"int(pmod(xxhash64(id, part), {self._layout.blocks})) AS block"
         return (
-            rows.selectExpr("*", "pmod(xxhash64(other), parts) AS part")
-            .selectExpr("*", f"int(pmod(xxhash64(id, part), {self._layout.blocks})) AS block")
+            rows.selectExpr("*", block, "part >= 0 AS is_split")
             .repartitionById(self._layout.tasks, "block")
-            .groupBy("block", "id", "part")
-            .agg(F.expr("sort_array(collect_list(struct(other, n, total))) AS pairs"))
-            .selectExpr(
-                "block",
-                "id",
-                "part IS NOT NULL AS is_split",
-                "pairs.other AS others",
-                "pairs.n AS counts",
-                "pairs.total AS totals",
-            )
+            .groupBy("block", "is_split")
+            .applyInArrow(pack, f"block int, is_split boolean, {ddl(BLOCK_COLUMNS)}")
         )
 
     @cached_property
     def _routes(self) -> DataFrame:
-        """Which block needs which fixed vector; the same in every iteration."""
-        needs = self.segments.selectExpr("block AS needed_by", "is_split", "explode(others) AS id")
-        return self.enter_context(cached(needs.distinct().repartition(self._layout.tasks, "id")))
+        """Which block needs which fixed vector; the same in every iteration.
+
+        However hot an id is, it has at most one route per packed row.
+        """
+        needs = "explode(array_distinct(needs)) AS id"
+        routes = self.packed.selectExpr("block AS needed_by", "is_split", needs)
+        return self.enter_context(cached(routes.repartition(max_tasks(self._spark), "id")))
 
     def _apply_with_broadcast(self, shared: Broadcast, which: str, kernel: Kernel) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for segments in batches:
-                yield kernel(segments, *shared.value)
+            for batch in batches:
+                for block in unpack_blocks(batch):
+                    yield kernel(block, *shared.value)
 
-        return self.segments.where(which).mapInArrow(run, SOLVED_SCHEMA)
+        return self.packed.where(which).mapInArrow(run, SOLVED_SCHEMA)
 
     def _apply_with_routing(self, fixed: DataFrame, which: str, kernel: Kernel) -> DataFrame:
-        def run(segments: pa.Table, needed: pa.Table) -> pa.Table:
-            ids, vectors = vectors_by_id(needed)
-            solved = [kernel(batch, ids, vectors) for batch in segments.to_batches()]
-            return pa.Table.from_batches(solved)
+        def run(packed: pa.Table, needed: pa.Table) -> pa.Table:
+            (block,) = unpack_blocks(packed)
+            return pa.Table.from_batches([kernel(block, *vectors_by_id(needed))])
 
         routed = self._routes.where(which).join(fixed, "id").select("needed_by", "id", "features")
         by_block = routed.repartitionById(self._layout.tasks, "needed_by").groupBy("needed_by")
-        segments = self.segments.where(which).groupBy("block")
-        return segments.cogroup(by_block).applyInArrow(run, SOLVED_SCHEMA)
+        blocks = self.packed.where(which).groupBy("block")
+        return blocks.cogroup(by_block).applyInArrow(run, SOLVED_SCHEMA)
 
 
 def _solve_split_ids(terms: DataFrame, models: Sequence[Ridge]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Use, judge and relearn the clusters of the saved vectors."""
+"""Use, measure and relearn the clusters of the saved vectors."""
 
 from __future__ import annotations
 

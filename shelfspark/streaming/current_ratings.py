@@ -16,6 +16,7 @@ from shelfspark.operators.catalogue import with_titles
 from shelfspark.operators.least_squares import fit_side
 from shelfspark.operators.ratings import PAIR, latest_events
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
+from shelfspark.sources.schemas import schema_of
 from shelfspark.streaming.sinks import UpsertTable
 
 
@@ -29,7 +30,7 @@ class CurrentRatings:
     def __init__(self, store: VersionedFolder):
         self._latest = UpsertTable(
             store,
-            "user_id bigint, book_id bigint, rating double, event_id bigint, rated_at timestamp_ntz",
+            f"{schema_of('ratings')}, event_id bigint, rated_at timestamp_ntz",
             key=PAIR,
             newest=("rated_at", "event_id"),
         )

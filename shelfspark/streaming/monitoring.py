@@ -96,13 +96,16 @@ class HourlyError:
 class AnsweredRequests:
     """The k best books for the user of each request; the books are indexed only once."""
 
-    def __init__(self, store: VersionedFolder, model: FactorModel, books: DataFrame, k: int = TOP_K):
+    def __init__(
+        self, store: VersionedFolder, model: FactorModel, books: DataFrame, k: int = TOP_K
+    ):
         self._recommender = Recommender(model)
         self._books = books
         self._k = k
         self._table = AppendTable(
             store,
-            "request_id bigint, rank int, user_id bigint, book_id bigint, title string, score double",
+            "request_id bigint, rank int, user_id bigint, book_id bigint,"
+            " title string, score double",
         )
 
     def update(self, requests: DataFrame, batch_id: int) -> None:

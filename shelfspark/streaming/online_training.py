@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.least_squares import fit_side
+from shelfspark.operators.least_squares import OTHER_SIDE, fit_side
 from shelfspark.operators.ratings import PAIR, restricted_to
 from shelfspark.operators.vector_stats import dimension_stats
 from shelfspark.sources.folders import materialise
@@ -84,7 +84,8 @@ class OnlineFactors:
 
     def _step(self, events: DataFrame, model: FactorModel, key: str) -> DataFrame:
         """Fit a shift of each vector of one side to the errors that the model still makes."""
-        moving, fixed = (model.users, model.books) if key == "user_id" else (model.books, model.users)
+        sides = {"user_id": model.users, "book_id": model.books}
+        moving, fixed = sides[key], sides[OTHER_SIDE[key]]
         errors = model.predict(events).selectExpr(*PAIR, "rating - prediction AS rating")
         shifts = fit_side(errors, key, fixed, reg=0.0, prior=self._inertia)
         return moving.join(shifts.withColumnRenamed("features", "shift"), key).selectExpr(

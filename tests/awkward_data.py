@@ -16,7 +16,7 @@ BESTSELLER = -(2**62)
 USERS = [GUEST, 2**63 - 1, -7, 0, 2**32, *range(100, 135)]
 BOOKS = [BESTSELLER, 2**63 - 2, 0, 2**32, *range(1, 57)]
 ODD_RATINGS = [None, math.nan, math.inf, -math.inf, 0.0, 2.5, 6.0, -1.0]
-ODD_TITLES = [None, " ", "", 'Say "hi", ok', "back\\slash", "～", "\U0001f4da", "é", "é"]
+ODD_TITLES = [None, " ", "", 'Say "hi", ok', "a\\b", "\uff5e", "\U0001f4da", "e\u0301", "\u00e9"]
 
 
 def awkward_tables():
@@ -61,7 +61,7 @@ def _books(chance):
         authors = chance.choice([None, "Ash", "Ash, Birch", "Cedar, Cedar"])
         rows.append(book(book_id, chance.choice([None, 5, 5, 5, *range(30)]), title, authors))
     # These two titles sort one way in UTF-8 and the other way in UTF-16.
-    return [*rows, book(7, None, "～"), book(7, 2**45, "\U0001f4da"), book(777, 3, None)]
+    return [*rows, book(7, None, "\uff5e"), book(7, 2**45, "\U0001f4da"), book(777, 3, None)]
 
 
 def _tag_names():
@@ -128,12 +128,15 @@ def _csv_lines():
         ("ratings", ["1,2,3", "-1,-2,-3.50", "1,2,3", f"{'9' * 18},007,0.{'3' * 400}"]),
         ("ratings", [f"{line},1,5" for line in range(60)]),
         ("ratings", ["user_id,book_id,rating", "1,2,3", "", "1,2", "1,2,3,", "1,,3", " 1,2,3"]),
-        ("ratings", ["1,2,NaN", '1,2,"3"', "1,2,3.", "1,2,.5", "1,2,1e3", "+1,2,3", "1,٢,3"]),
-        ("ratings", ["1,2,3 ", f"{'9' * 19},1,1", "4,5,1"]),
-        ("ratings_with_header", ["Rating,x,BOOK_ID,user_id", "4.5,a,2,1", ",,,", "4,b,2", "x,,2,1"]),
+        ("ratings", ["1,2,NaN", '1,2,"3"', "1,2,3.", "1,2,.5", "1,2,1e3", "+1,2,3", "1,\u0662,3"]),
+        ("ratings", ["1,2,3\u2028", f"{'9' * 19},1,1", "4,5,1"]),
+        (
+            "ratings_with_header",
+            ["Rating,x,BOOK_ID,user_id", "4.5,a,2,1", ",,,", "4,b,2", "x,,2,1"],
+        ),
         ("ratings_with_header", ["user_id,book_id,rating,", *(f"{i},1,5," for i in range(50))]),
         ("ratings_with_header", ["user_id,book_id,rating,RATING", "1,2,3,4.0"]),
-        ("ratings_with_header", ["user_id,booK_id,rating", "1,2,3"]),
+        ("ratings_with_header", ["user_id,boo\u212a_id,rating", "1,2,3"]),
         ("ratings_with_header", ["user_id,book_id,rating"]),
         ("ratings_with_header", ["", "", "1"]),
         (
@@ -143,7 +146,7 @@ def _csv_lines():
                 book_line('"2"', '""', " spaced\\ "),
                 book_line("3", "", '""'),
                 book_line("900", "1", '"' + 'long"" ' * 5000 + '"'),
-                book_line("901", "1", "next line\u0085\U0001f4da"),
+                book_line("901", "1", "next\u2028line\u0085\U0001f4da"),
                 book_line("", "1", "No id"),
                 book_line("4", "x", "Bad external id"),
                 book_line("4", "1", '"Unclosed'),

@@ -139,7 +139,8 @@ def test_the_mean_silhouette_agrees_with_spark_ml(spark, small_dir):
 def test_one_cluster_of_the_written_members_can_be_read_alone(spark, small_dir, tmp_path):
     member = clusters.cluster_members(spark, small_dir, out_dir=tmp_path).first()
     folder = OutputFolder(spark, tmp_path)["cluster_members"].latest_path()
-    assert spark.read.parquet(f"{folder}/cluster_id={member.cluster_id}").count() == member.n_members
+    alone = spark.read.parquet(f"{folder}/cluster_id={member.cluster_id}")
+    assert alone.count() == member.n_members
 
 
 def test_picks_are_found_across_many_pages_of_read_books(spark, awkward_dir, monkeypatch):

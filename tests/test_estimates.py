@@ -15,7 +15,8 @@ def test_tag_reach(spark, data_dir):
     estimated = rows_of(catalogue.tag_reach_approx(spark, data_dir))
     exact = rows_of(run_sql(data_dir, catalogue_sql.EXACT_TAG_REACH))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    for estimate, truth in zip(estimated, exact):
+        assert estimate[3] == pytest.approx(truth[3], rel=0.05, abs=2)
 
 
 def test_error_quantiles(spark, data_dir):

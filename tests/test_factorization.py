@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
 
-from shelfspark.kernels.ridge import Ridge
+from shelfspark.kernels.ridge import Ridge, unpack_blocks
 from shelfspark.operators.evaluation import error_summary
 from shelfspark.operators.factor_model import FactorModel
 from shelfspark.operators.factorization import fit_als, fit_als_grid
@@ -135,16 +135,17 @@ def test_taste_groups_are_recovered_from_held_out_ratings(spark):
     train, test = train_and_test(with_split(frame(spark, "ratings", planted)))
     model = fit_als(train, rank=3, iterations=6)
     assert error_summary(model.predict(test)).first().rmse < 0.1
-    assert all(row.user_id % 3 == row.book_id % 3 for row in Recommender(model).recommend().collect())
+    lists = Recommender(model).recommend().collect()
+    assert all(row.user_id % 3 == row.book_id % 3 for row in lists)
 
 
 def test_a_hot_user_is_shared_among_blocks(spark, tight_limits):
     rows = [(1, book, 4.0) for book in range(600)] + [(u, 0, 3.0) for u in range(2, 1200)]
     with RatingBlocks(pair_totals(frame(spark, "ratings", rows)), "user_id") as blocks:
-        hot = blocks.segments.where("id = 1").selectExpr("block", "size(others) AS size").collect()
-    assert sum(row.size for row in hot) == 600
-    assert max(row.size for row in hot) < 40
-    assert len({row.block for row in hot}) > 5
+        hot = [block.sizes[block.ids == 1] for block in unpack_blocks(blocks.packed.toArrow())]
+    assert np.concatenate(hot).sum() == 600
+    assert np.concatenate(hot).max() < 40
+    assert sum(sizes.any() for sizes in hot) > 5
 
 
 def test_no_ratings_give_an_empty_model(spark):
@@ -164,7 +165,7 @@ def test_saved_factors_cover_all_ids_and_fit_the_ratings(spark, small_dir, tmp_p
     predicted = reloaded.predict(rows).toPandas()
     assert len(predicted) == rows.count()
     assert (users.keys(), books.keys()) == (set(predicted.user_id), set(predicted.book_id))
-    expected = [users[user] @ books[book] for user, book in zip(predicted.user_id, predicted.book_id)]
+    expected = [users[row.user_id] @ books[row.book_id] for row in predicted.itertuples()]
     np.testing.assert_allclose(predicted.prediction, expected)
     assert np.mean((predicted.prediction - predicted.rating) ** 2) < 0.3 * predicted.rating.var()
 

@@ -13,7 +13,8 @@ from shelfspark.sources.tables import small_table
 
 
 def on_vectors(spark, a, b, column):
-    return small_table(spark, [(a, b)], "a array<double>, b array<double>").select(column).first()[0]
+    row = small_table(spark, [(a, b)], "a array<double>, b array<double>")
+    return row.select(column).first()[0]
 
 
 @pytest.mark.parametrize("length", [1, 3, 50, 51])
@@ -21,7 +22,8 @@ def test_vector_sums_equal_the_kernels_to_the_last_bit(spark, length):
     a, b = np.random.default_rng(length).normal(size=(2, 1, length))
     lists = a[0].tolist(), b[0].tolist()
     assert on_vectors(spark, *lists, vectors.dot("a", "b")) == row_sums(a * b)[0]
-    assert on_vectors(spark, *lists, vectors.squared_distance("a", "b")) == row_sums((a - b) ** 2)[0]
+    distance = on_vectors(spark, *lists, vectors.squared_distance("a", "b"))
+    assert distance == row_sums((a - b) ** 2)[0]
 
 
 @pytest.mark.parametrize(

@@ -30,7 +30,7 @@ def csv_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("csv")
     files = {
         "ratings": f"SELECT * FROM {USABLE}",
-        "ratings_with_header": "SELECT rating AS Rating, 'web' AS via, book_id, user_id FROM ratings",
+        "ratings_with_header": "SELECT rating AS Rating, 7 AS via, book_id, user_id FROM ratings",
         "books": "SELECT * FROM books",
         "tags": "SELECT * FROM tag_names",
         "book_tags": "SELECT * FROM book_tags",
@@ -127,7 +127,7 @@ def test_the_cost_curve_covers_every_rated_book(spark, small_dir, tmp_path):
     assert [row for row in rows if row.is_elbow] == [max(rows, key=lambda row: row.elbow_score)]
 
 
-def test_the_classifier_trains_once_and_then_serves(spark, small_dir, csv_dir, tmp_path, monkeypatch):
+def test_the_classifier_trains_only_once(spark, small_dir, csv_dir, tmp_path, monkeypatch):
     first = rating_classifier.run_classifier(spark, csv_dir, csv=True, out_dir=tmp_path)
     out = OutputFolder(spark, tmp_path)
     (summary,), (answer,) = out["classifier_summary"].read().collect(), first.collect()

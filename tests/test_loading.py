@@ -28,7 +28,8 @@ def deliver(folder, *contents):
 
 
 def test_lines_are_numbered_through_the_splits_of_a_large_file(spark, tmp_path):
-    path = deliver(tmp_path / "in", "".join(f"line {i}\r\n" for i in range(1, 2001)), "line 1\n\nline 3")
+    large = "".join(f"line {i}\r\n" for i in range(1, 2001))
+    path = deliver(tmp_path / "in", large, "line 1\n\nline 3")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         lines = sorted(csv_files.read_delivery(spark, path).lines.collect())
     assert lines[:2000] == [(1, i, f"line {i}") for i in range(1, 2001)]
@@ -55,14 +56,19 @@ def test_a_ratings_file_with_a_bad_line_is_refused_and_reported(spark, tmp_path)
     path = deliver(tmp_path / "in", "1,2,3\n4,5,1.5\n", "1,2,3\n1,x,3\n1,2\n")
     loaded = loading.load_ratings_csv(spark, "", csv_path=path, out_dir=tmp_path / "out")
     out = OutputFolder(spark, tmp_path / "out")
-    assert rows_of(loaded) == rows_of(out["ratings"].read()) == [(1, 1, 1, 2, 3.0), (1, 2, 4, 5, 1.5)]
+    assert rows_of(loaded) == [(1, 1, 1, 2, 3.0), (1, 2, 4, 5, 1.5)]
+    assert rows_of(out["ratings"].read()) == rows_of(loaded)
     assert rows_of(out["ratings_refused_files"].read()) == [(2, 2, "book_id", "1,x,3", 2)]
     assert dict(out["ratings_files"].read().collect())[2].endswith("8%20part.csv")
 
 
 def test_headers_decide_the_columns_of_each_file(spark, tmp_path):
-    files = "Rating,x,BOOK_ID,user_id\n4,a,2,1\n4,a\n", "user_id,book_id,rating\n7,,5\n", "a,b\n1,2\n"
-    path = deliver(tmp_path / "in", *files)
+    path = deliver(
+        tmp_path / "in",
+        "Rating,x,BOOK_ID,user_id\n4,a,2,1\n4,a\n",
+        "user_id,book_id,rating\n7,,5\n",
+        "a,b\n1,2\n",
+    )
     loaded = loading.load_ratings_with_header(spark, "", csv_path=path, out_dir=tmp_path / "out")
     out = OutputFolder(spark, tmp_path / "out")
     assert rows_of(loaded) == [(1, 2, 1, 2, 4.0), (2, 2, 7, None, 5.0)]
@@ -73,7 +79,10 @@ def test_headers_decide_the_columns_of_each_file(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("text", "complaint"),
-    [("user_id,rating\n1,2\n", "book_id is not named"), ("user_id,book_id,rating\n1,2,x\n", "line 2")],
+    [
+        ("user_id,rating\n1,2\n", "book_id is not named"),
+        ("user_id,book_id,rating\n1,2,x\n", "line 2"),
+    ],
 )
 def test_a_strict_read_by_header_names_the_fault(spark, tmp_path, text, complaint):
     with pytest.raises(ValueError, match=complaint):
