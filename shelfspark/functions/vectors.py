@@ -20,7 +20,7 @@ def _sum_of_terms(left: str, right: str, term: str) -> Column:
     is compiled and runs several times as fast.
     """
     # Spark unpacks a repeated expression once per row, but a bare column once per use.
-    a, b = f"coalesce({left}, array())", f"coalesce({right}, array())"
+    a, b = f"coalesce({left}, array(0D))", f"coalesce({right}, array(0D))"
     sizes = f"size({a}), size({b})"
     written_out = " + ".join(term.format(a=f"{a}[{i}]", b=f"{b}[{i}]") for i in range(RANK))
     terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='a', b='b')})"

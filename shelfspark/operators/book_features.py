@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.operators.classifier import mean_label
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.ratings import train_and_test
 from shelfspark.sources.folders import materialise
@@ -58,7 +59,7 @@ def _with_fold(examples: DataFrame) -> DataFrame:
 
 def _out_of_fold_sums(train: DataFrame) -> DataFrame:
     """Per book and fold f: `n_f` examples outside the fold, and their `excess_f` over the mean."""
-    mean = train.selectExpr("sum(label * n_examples) / sum(n_examples)").first()[0] or 0.0
+    mean = mean_label(train)
     sums = [
         F.expr(f"sum(IF(fold = {fold}, 0D, n_examples * {value})) AS {name}_{fold}")
         for name, value in [("n", "1D"), ("excess", f"(label - {mean}D)")]

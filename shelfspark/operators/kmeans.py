@@ -24,6 +24,7 @@ from shelfspark.kernels.centres import (
     spread_out_picks,
     squared_gaps,
 )
+from shelfspark.operators.sampling import sample_vectors
 from shelfspark.operators.totals import sum_task_results, with_totals
 from shelfspark.operators.vector_stats import dimension_stats
 from shelfspark.sizing import spread
@@ -82,8 +83,7 @@ def seed_centres(
     vectors: DataFrame, key: str, k: int, seed: int = SEED, *, by_direction: bool = False
 ) -> Centres:
     """Pick up to k distinct, well-spread vectors to start from; any first few are spread too."""
-    shuffled = vectors.orderBy(F.xxhash64(F.lit(seed), key), key)
-    sample = to_matrix(shuffled.limit(SEEDING_CANDIDATES + 2 * k).toArrow()["features"])
+    sample = to_matrix(sample_vectors(vectors, key, SEEDING_CANDIDATES + 2 * k, seed))
     sample = unit_rows(sample) if by_direction else sample
     return Centres.numbered(spread_out_picks(sample, k, seed))
 

@@ -46,9 +46,13 @@ Kernel = Callable[[Block, np.ndarray, np.ndarray], pa.RecordBatch]
 
 
 def pair_totals(ratings: DataFrame) -> DataFrame:
-    """Merge usable ratings into one row per pair, with their number `n` and their sum `total`."""
+    """Merge usable ratings into one row per pair, with their number `n` and their sum `total`.
+
+    If there is a `repeats` column, each row stands for that many equal ratings.
+    """
+    repeats = "repeats" if "repeats" in ratings.columns else "1L"
     return ratings.groupBy("user_id", "book_id").agg(
-        F.expr("count(*) AS n"), F.expr("sum(rating) AS total")
+        F.expr(f"sum({repeats}) AS n"), F.expr(f"sum({repeats} * rating) AS total")
     )
 
 

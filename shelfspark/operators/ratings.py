@@ -174,13 +174,12 @@ def latest_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def apply_feed(ratings: DataFrame, feed: DataFrame) -> DataFrame:
-    """Replace the usable ratings of every pair in a newer feed by its latest event.
+def apply_events(ratings: DataFrame, latest: DataFrame) -> DataFrame:
+    """Replace the usable ratings of every pair among the `latest_events` by that event.
 
-    If that event has no finite rating, the pair is withdrawn. The result has `event_id`, null
-    for rows that no feed has touched, and applying the same feed to it again changes nothing.
+    If the event has no finite rating, the pair is withdrawn. The result has `event_id`, null for
+    rows that no event has touched, and applying the same events to it again changes nothing.
     """
-    latest = latest_events(feed)
     untouched = lookup(usable(ratings), latest.select(*PAIR), PAIR, "anti")
     changed = latest.where(is_finite()).select(*PAIR, "rating", "event_id")
     return untouched.unionByName(changed, allowMissingColumns=True)

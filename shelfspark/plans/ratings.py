@@ -8,7 +8,8 @@ from shelfspark.defaults import SPLIT_SEED, TOP_K
 from shelfspark.operators.catalogue import with_titles
 from shelfspark.operators.ratings import (
     PAIR,
-    apply_feed,
+    apply_events,
+    latest_events,
     matrix_profile,
     preview,
     rating_counts,
@@ -83,9 +84,14 @@ def merge_feed_into_ratings(
 ) -> DataFrame:
     """Apply the feed's new, changed and withdrawn ratings.
 
-    Writes a new version of `merged_ratings`. The first run starts from `ratings`, and a later one
-    from the version before it.
+    Writes a new version of `merged_ratings`; the first run starts from `ratings`, and a later one
+    from the version before it. `applied_events` remembers each pair's latest event, so that a
+    late one in a later feed cannot undo it.
     """
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
-    merged = OutputFolder(spark, out_dir)["merged_ratings"]
-    return merged.publish(apply_feed(merged.read() if merged.latest() else ratings, feed))
+    out = OutputFolder(spark, out_dir)
+    applied, merged = out["applied_events"], out["merged_ratings"]
+    if applied.latest():
+        feed = feed.unionByName(applied.read(), allowMissingColumns=True)
+    latest = applied.publish(latest_events(feed))
+    return merged.publish(apply_events(merged.read() if merged.latest() else ratings, latest))

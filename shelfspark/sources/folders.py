@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
@@ -20,7 +21,8 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system of a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -36,7 +38,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, since a call per entry would slow a stream down as its batches add up.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.splitlines()))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.functions.vectors import dot
 from shelfspark.operators.factor_model import FactorModel
+from shelfspark.operators.joins import lookup_all
 from shelfspark.operators.least_squares import OTHER_SIDE, fit_side
 from shelfspark.operators.ratings import PAIR, restricted_to
 from shelfspark.operators.vector_stats import dimension_stats
@@ -28,7 +30,7 @@ class _Side:
         means = sorted(parameter_rows(dimension_stats(saved).select("dim", "mean")))
         if not means:
             raise ValueError("online training needs a saved model with users and books")
-        self._typical = F.expr(f"array({', '.join(f'{row.mean!r}D' for row in means)})")
+        self.typical = F.expr(f"array({', '.join(f'{row.mean!r}D' for row in means)})")
         self.learned = UpsertTable(
             store, f"{key} bigint, n_events bigint, features array<double>", key=(key,)
         )
@@ -46,7 +48,7 @@ class _Side:
         return self._overlaid(self._saved.join(self.learned.read(), self.key, "full"))
 
     def _overlaid(self, joined: DataFrame) -> DataFrame:
-        features = F.coalesce("features", "saved", self._typical).alias("features")
+        features = F.coalesce("features", "saved", self.typical).alias("features")
         return joined.select(self.key, F.expr("coalesce(n_events, 0) AS n_events"), features)
 
 
@@ -54,8 +56,12 @@ class OnlineFactors:
     """A factor model that takes one proximal least-squares step per batch of rating events.
 
     The batch's users move to lessen its errors, then its books do. `inertia` holds each vector
-    near where it was, so one rating nudges it and many can move it far. Only the batch's ids
-    are fitted and written. A withdrawn rating is not unlearned; the next retraining drops it.
+    near where it was, so one rating nudges it and many can move it far. Saved vectors may be
+    stale: on its first event, each is drawn towards the mean of its side by the share that suits
+    the whole batch best, which is none for a model that still holds.
+
+    Only the batch's ids are fitted and written. A withdrawn rating is not unlearned; the next
+    full retraining drops it.
     """
 
     def __init__(self, out: OutputFolder, saved: FactorModel, inertia: float = INERTIA):
@@ -69,11 +75,11 @@ class OnlineFactors:
 
         def moved_users() -> DataFrame:
             users = self._users.vectors_for(events, batch_id - 1)
-            return self._step(events, FactorModel(users, books), "user_id")
+            return self._step(events, self._users, users, books)
 
         def moved_books() -> DataFrame:
             users = self._users.vectors_for(events, batch_id)
-            return self._step(events, FactorModel(users, books), "book_id")
+            return self._step(events, self._books, books, users)
 
         self._users.learned.upsert(batch_id, moved_users)
         self._books.learned.upsert(batch_id, moved_books)
@@ -82,14 +88,34 @@ class OnlineFactors:
         """Return the whole model, with the number of events that each id has learned from."""
         return FactorModel(self._users.all_vectors(), self._books.all_vectors())
 
-    def _step(self, events: DataFrame, model: FactorModel, key: str) -> DataFrame:
-        """Fit a shift of each vector of one side to the errors that the model still makes."""
-        sides = {"user_id": model.users, "book_id": model.books}
-        moving, fixed = sides[key], sides[OTHER_SIDE[key]]
-        errors = model.predict(events).selectExpr(*PAIR, "rating - prediction AS rating")
-        shifts = fit_side(errors, key, fixed, reg=0.0, prior=self._inertia)
-        return moving.join(shifts.withColumnRenamed("features", "shift"), key).selectExpr(
-            key,
-            "n_events + n_ratings AS n_events",
-            "zip_with(features, shift, (value, change) -> value + change) AS features",
+    def _step(
+        self, events: DataFrame, side: _Side, moving: DataFrame, fixed: DataFrame
+    ) -> DataFrame:
+        """Return the `moving` vectors of one side after they have learned from the events."""
+        tables = [
+            (moving.selectExpr(side.key, "n_events = 0 AS is_untried", "features"), side.key),
+            (fixed.selectExpr(OTHER_SIDE[side.key], "features AS fixed"), OTHER_SIDE[side.key]),
+        ]
+        joined = lookup_all(events.select(*PAIR, "rating"), tables)
+        predicted = joined.withColumn("typical", side.typical).withColumns(
+            {"prediction": dot("features", "fixed"), "for_typical": dot("typical", "fixed")}
+        )
+        # `claim` is what an untried vector adds to the prediction for a typical user or book.
+        claim = "IF(is_untried, prediction - for_typical, 0D) AS claim"
+        errors = materialise(predicted.selectExpr(*PAIR, "rating - prediction AS error", claim))
+        best_fit = f"-sum(claim * error) / (sum(claim * claim) + {self._inertia}D)"
+        doubt = errors.selectExpr(f"least(greatest({best_fit}, 0D), 1D)").first()[0]
+
+        left = errors.selectExpr(*PAIR, f"error + {doubt}D * claim AS rating")
+        shifts = fit_side(left, side.key, fixed, reg=0.0, prior=self._inertia)
+        doubted = f"zip_with(features, typical, (own, mean) -> own + {doubt}D * (mean - own))"
+        start = f"IF(n_events = 0, {doubted}, features)"
+        return (
+            moving.join(shifts.withColumnRenamed("features", "shift"), side.key)
+            .withColumn("typical", side.typical)
+            .selectExpr(
+                side.key,
+                "n_events + n_ratings AS n_events",
+                f"zip_with({start}, shift, (value, change) -> value + change) AS features",
+            )
         )

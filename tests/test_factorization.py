@@ -130,6 +130,20 @@ def test_the_seed_alone_decides_the_model(ratings):
     assert not np.allclose(books(ratings, 2)[1], original[1])
 
 
+def test_losing_all_cached_blocks_midway_changes_nothing(spark, ratings, monkeypatch):
+    expected = vectors_of(fit_als(ratings, rank=4, iterations=2).books, "book_id")
+    solve = RatingBlocks.solve
+
+    def solve_after_a_loss(*arguments):
+        for blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            blocks.unpersist(True)
+        return solve(*arguments)
+
+    monkeypatch.setattr(RatingBlocks, "solve", solve_after_a_loss)
+    actual = vectors_of(fit_als(ratings, rank=4, iterations=2).books, "book_id")
+    assert_same_vectors(actual, expected, tolerance=0)
+
+
 def test_taste_groups_are_recovered_from_held_out_ratings(spark):
     planted = [(u, b, 5.0 if u % 3 == b % 3 else 1.0) for u in range(60) for b in range(45)]
     train, test = train_and_test(with_split(frame(spark, "ratings", planted)))

@@ -154,7 +154,7 @@ def test_a_stopped_refresh_resumes_and_publishes_once(spark, small_dir, tmp_path
         refresh.model_refresh_job(spark, small_dir, out_dir=tmp_path)
     assert live.versions() == []
 
-    for stage in ("apply_feed", "fit_als"):
+    for stage in ("apply_events", "fit_als"):
         monkeypatch.setattr(refresh, stage, None)
     reports = [refresh.model_refresh_job(spark, small_dir, out_dir=tmp_path) for _ in range(2)]
     (report,), (repeated,) = (report.collect() for report in reports)

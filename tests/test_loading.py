@@ -9,12 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfspark.ingest import csv_files, csv_lines
-from shelfspark.plans import loading, ratings
+from shelfspark.plans import loading, ratings, ratings_sql
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.schemas import COLUMNS
 from shelfspark.sources.tables import small_table
-from tests.awkward_data import book_line
-from tests.helpers import rows_of, settings
+from tests.awkward_data import awkward_tables, book_line
+from tests.helpers import assert_matches_sql, rows_of, settings, write_tables
 
 
 def deliver(folder, *contents):
@@ -130,6 +130,15 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, tmp_pat
     assert rows_of(second) == rows_of(first)
 
 
+def test_a_late_event_in_a_later_feed_undoes_nothing(spark, awkward_dir, tmp_path):
+    tables = awkward_tables()
+    for day in range(2):
+        inputs = {"ratings": tables["ratings"], "rating_feed": tables["rating_feed"][day::2]}
+        data_dir = write_tables(tmp_path / f"day-{day}", inputs)
+        merged = ratings.merge_feed_into_ratings(spark, data_dir, out_dir=tmp_path / "out")
+    assert_matches_sql(merged, awkward_dir, ratings_sql.MERGE_FEED_INTO_RATINGS)
+
+
 def test_train_and_test_are_written_to_separate_folders(spark, awkward_dir, tmp_path):
     split = ratings.ratings_split(spark, awkward_dir, out_dir=tmp_path)
     folder = OutputFolder(spark, tmp_path)["ratings_split"].latest_path()

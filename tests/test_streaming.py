@@ -139,6 +139,15 @@ def test_an_online_step_moves_the_user_and_then_the_book(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize(("ratings", "expected"), [((1.0, 5.0), (0.5, 2.5)), ((5.0, 1.0), (2, 1))])
+def test_saved_vectors_are_doubted_only_when_contradicted(spark, tmp_path, ratings, expected):
+    users = vector_frame(spark, "user_id", [1, 2], [[0.5], [2.5]])
+    saved = FactorModel(users, vector_frame(spark, "book_id", [7], [[2.0]]))
+    factors = OnlineFactors(OutputFolder(spark, tmp_path), saved, inertia=4.0)
+    factors.update(events(spark, (1, 1, 7, ratings[0], 0), (2, 2, 7, ratings[1], 0)), 0)
+    assert [row[2][0] for row in rows_of(factors.read().users)] == pytest.approx(expected)
+
+
 def test_online_training_lowers_the_error_on_held_out_events(spark, medium_dir, tmp_path):
     feed = usable(read_table(spark, medium_dir, "rating_feed")).distinct()
     train, test = train_and_test(with_split(feed))
