@@ -83,7 +83,7 @@ class RatingBlocks(ExitStack):
         return ids.distinct() if self._has_split_ids else ids
 
     def solve(self, fixed: DataFrame, n_fixed: int, models: Sequence[Ridge]) -> DataFrame:
-        """Return each `id` with its `n_ratings` and its best `features`.
+        """Return each `id` with its `n_ratings` and best `features`; read it inside the context.
 
         Args:
             fixed: `id` and `features` of the other side; every rated id must be there.
@@ -92,6 +92,7 @@ class RatingBlocks(ExitStack):
         """
         if self._limits.can_broadcast(n_fixed, sum(model.rank for model in models)):
             shared = self._spark.sparkContext.broadcast(vectors_by_id(fixed.toArrow()))
+            self.callback(shared.destroy)
             apply = partial(self._apply_with_broadcast, shared)
         else:
             apply = partial(self._apply_with_routing, fixed)

@@ -1,4 +1,7 @@
-"""Use, measure and relearn the clusters of the saved vectors."""
+"""Use, measure and relearn the clusters of a saved model's vectors.
+
+The saved centres are the newest under `centres_dir`, or else those in the data folder.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,19 @@ from shelfspark.defaults import CLUSTER_COUNTS, N_CLUSTERS, SEED, TOP_K
 from shelfspark.functions.ratings import split_of
 from shelfspark.functions.vectors import squared_distance
 from shelfspark.operators import cluster_shelves, kmeans
-from shelfspark.operators.kmeans import Centres
+from shelfspark.operators.factor_model import serving_model
+from shelfspark.operators.kmeans import Centres, assign_clusters
 from shelfspark.operators.ratings import restricted_to, train_and_test
 from shelfspark.operators.totals import with_totals
 from shelfspark.sources.outputs import OutputFolder
-from shelfspark.sources.tables import read_table, read_tables
-
-
-def _saved(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Centres]:
-    vectors, centres = read_tables(spark, data_dir, "book_vectors", "cluster_centres")
-    return vectors, Centres.from_table(centres)
+from shelfspark.sources.tables import read_saved, read_table, read_tables
 
 
-def _assigned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return kmeans.assign_clusters(*_saved(spark, data_dir))
+def _saved(
+    spark: SparkSession, data_dir: str, model_dir: str | None, centres_dir: str | None
+) -> tuple[DataFrame, Centres]:
+    centres = Centres.from_table(read_saved(spark, data_dir, "cluster_centres", centres_dir))
+    return serving_model(spark, data_dir, model_dir).books, centres
 
 
 def _book_costs(vectors: DataFrame, centres: Centres) -> DataFrame:
@@ -29,40 +31,72 @@ def _book_costs(vectors: DataFrame, centres: Centres) -> DataFrame:
 
 
 def assign_book_clusters(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Place every book at its nearest saved centre, with the squared distance to it.
 
     Writes `book_clusters`.
     """
-    return OutputFolder(spark, out_dir)["book_clusters"].publish(_assigned(spark, data_dir))
+    assigned = assign_clusters(*_saved(spark, data_dir, model_dir, centres_dir))
+    return OutputFolder(spark, out_dir)["book_clusters"].publish(assigned)
 
 
-def requested_book_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_book_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+) -> DataFrame:
     """Find the cluster of every requested book that has a vector."""
-    vectors, centres = _saved(spark, data_dir)
-    requested = restricted_to(vectors, read_table(spark, data_dir, "score_requests"), "book_id")
-    return kmeans.assign_clusters(requested, centres)
+    vectors, centres = _saved(spark, data_dir, model_dir, centres_dir)
+    requests = read_table(spark, data_dir, "score_requests")
+    return assign_clusters(restricted_to(vectors, requests, "book_id"), centres)
 
 
-def cluster_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_cost(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+) -> DataFrame:
     """Sum the books' squared distances to their saved centres, per cluster and in all."""
-    return with_totals(_book_costs(*_saved(spark, data_dir)).drop("centroid"), wssse="sum(cost)")
+    costs = _book_costs(*_saved(spark, data_dir, model_dir, centres_dir))
+    return with_totals(costs.drop("centroid"), wssse="sum(cost)")
 
 
-def cluster_members(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def cluster_members(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
     """Rank all titled books of each cluster from the centre outwards.
 
     Writes `cluster_members`, with one folder per cluster.
     """
-    books = read_table(spark, data_dir, "books")
-    members = cluster_shelves.ranked_members(_assigned(spark, data_dir), books)
+    assigned = assign_clusters(*_saved(spark, data_dir, model_dir, centres_dir))
+    members = cluster_shelves.ranked_members(assigned, read_table(spark, data_dir, "books"))
     table = OutputFolder(spark, out_dir)["cluster_members"]
     return table.publish(members, partition_by=["cluster_id"])
 
 
 def cluster_report(
-    spark: SparkSession, data_dir: str, *, k: int = TOP_K, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = TOP_K,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Answer each request with the most central books of its book's cluster, and their tags.
 
@@ -71,40 +105,68 @@ def cluster_report(
     requests, books, book_tags, tag_names = read_tables(
         spark, data_dir, "score_requests", "books", "book_tags", "tag_names"
     )
-    assigned = _assigned(spark, data_dir)
+    vectors, centres = _saved(spark, data_dir, model_dir, centres_dir)
+    assigned = assign_clusters(vectors, centres)
     central = cluster_shelves.central_books(assigned, books, book_tags, tag_names, k)
-    homes = requested_book_clusters(spark, data_dir)
-    report = cluster_shelves.answer_requests(requests, homes, central, books)
+    requested = assign_clusters(restricted_to(vectors, requests, "book_id"), centres)
+    report = cluster_shelves.answer_requests(requests, requested, central, books)
     return OutputFolder(spark, out_dir)["cluster_report"].publish(report)
 
 
-def cluster_picks_for_users(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def cluster_picks_for_users(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = TOP_K,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+) -> DataFrame:
     """Give each user the most central unread books in the cluster of their favourite."""
     ratings, books = read_tables(spark, data_dir, "ratings", "books")
-    return cluster_shelves.picks_for_users(ratings, _assigned(spark, data_dir), books, k)
+    assigned = assign_clusters(*_saved(spark, data_dir, model_dir, centres_dir))
+    return cluster_shelves.picks_for_users(ratings, assigned, books, k)
 
 
-def cluster_tag_profile(spark: SparkSession, data_dir: str, *, k: int = TOP_K) -> DataFrame:
+def cluster_tag_profile(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = TOP_K,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+) -> DataFrame:
     """Describe each cluster by its commonest tags and how much they set it apart."""
     tables = read_tables(spark, data_dir, "books", "book_tags", "tag_names")
-    return cluster_shelves.tag_profiles(_assigned(spark, data_dir), *tables, k)
+    assigned = assign_clusters(*_saved(spark, data_dir, model_dir, centres_dir))
+    return cluster_shelves.tag_profiles(assigned, *tables, k)
 
 
-def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_silhouette(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+) -> DataFrame:
     """Measure how well each cluster stands apart from the others, from -1 to 1."""
-    silhouettes = kmeans.cluster_silhouettes(*_saved(spark, data_dir))
+    silhouettes = kmeans.cluster_silhouettes(*_saved(spark, data_dir, model_dir, centres_dir))
     return silhouettes.withColumnRenamed("n_vectors", "n_books")
 
 
 def kmeans_refine_centres(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    centres_dir: str | None = None,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Move the saved centres to fit the book vectors, keeping their ids.
 
     Nothing is random, so a rerun gives the same centres. Writes `cluster_centres`, and
     `centre_shifts` with the squared distance that each one moved.
     """
-    vectors, saved = _saved(spark, data_dir)
+    vectors, saved = _saved(spark, data_dir, model_dir, centres_dir)
     (centres,) = kmeans.refine_centres(vectors, [saved])
     out = OutputFolder(spark, out_dir)
     before = saved.to_table(spark).withColumnRenamed("centroid", "before")
@@ -120,13 +182,14 @@ def kmeans_books(
     *,
     n_clusters: int = N_CLUSTERS,
     seed: int = SEED,
+    model_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Learn book clusters afresh, and give each centre its size and cost.
 
-    Writes `cluster_centres`.
+    Writes `cluster_centres`, which other queries take as their `centres_dir`.
     """
-    vectors = read_table(spark, data_dir, "book_vectors")
+    vectors = serving_model(spark, data_dir, model_dir).books
     centres = kmeans.fit_centres(vectors, n_clusters, seed)
     OutputFolder(spark, out_dir)["cluster_centres"].publish(centres.to_table(spark))
     return _book_costs(vectors, centres)
@@ -138,26 +201,31 @@ def kmeans_users(
     *,
     n_clusters: int = N_CLUSTERS,
     seed: int = SEED,
+    model_dir: str | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Sort the readers into groups of like taste.
 
     Writes `user_cluster_centres`.
     """
-    vectors = read_table(spark, data_dir, "user_vectors")
+    vectors = serving_model(spark, data_dir, model_dir).users
     centres = kmeans.fit_centres(vectors, n_clusters, seed)
     OutputFolder(spark, out_dir)["user_cluster_centres"].publish(centres.to_table(spark))
-    return kmeans.assign_clusters(vectors, centres)
+    return assign_clusters(vectors, centres)
 
 
 def kmeans_sweep_elbow(
-    spark: SparkSession, data_dir: str, *, cluster_counts: tuple[int, ...] = CLUSTER_COUNTS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cluster_counts: tuple[int, ...] = CLUSTER_COUNTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Draw the held-out cost curve of the saved book vectors and mark its elbow.
 
     Each count starts from the train vectors of lowest id, so the curve needs no seed.
     """
-    vectors = read_table(spark, data_dir, "book_vectors")
+    vectors = serving_model(spark, data_dir, model_dir).books
     train, test = train_and_test(vectors.withColumn("split", split_of("book_id")))
     lowest = train.orderBy("book_id").limit(max(cluster_counts))
     starts = Centres.from_table(lowest.selectExpr("book_id AS cluster_id", "features AS centroid"))

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfspark.sources.folders import child, is_file
+from shelfspark.sources.outputs import VersionedFolder
 from shelfspark.sources.schemas import schema_of
 
 FILES_PER_BATCH = 1000
@@ -31,6 +32,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_saved(spark: SparkSession, data_dir: str, name: str, versions: str | None) -> DataFrame:
+    """Read the newest of a table's written `versions` if given, or else the data folder's copy."""
+    if versions:
+        return VersionedFolder(spark, versions).read()
+    return read_table(spark, data_dir, name)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ STATE_STORE_DEFAULTS = {
 }
 POLL_SECONDS = 5
 
+_starting = threading.Lock()
+
 
 class StreamRunner:
     """Runs streams whose progress is kept under an output folder, so that a rerun resumes.
@@ -65,14 +68,15 @@ class StreamRunner:
 @contextmanager
 def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset state options just while a query starts and copies the session's settings."""
-    unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def _await_all(queries: list[StreamingQuery]) -> None:

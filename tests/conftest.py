@@ -18,7 +18,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
@@ -43,6 +46,13 @@ def awkward_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    never_empty = ("cluster_centres", "network_weights")
+    tables = {name: rows if name in never_empty else [] for name, rows in awkward_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture
 def tight_limits(spark):
     """Make small tables take the ways that large ones would."""

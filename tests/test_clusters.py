@@ -115,6 +115,8 @@ def test_learned_book_centres_are_the_means_of_their_books(spark, small_dir, tmp
     np.testing.assert_allclose(lloyd(matrix, written.points), written.points, atol=1e-12)
     assert (len(rows), sum(row.n_books for row in rows)) == (10, len(matrix))
     assert sum(row.cost for row in rows) < 0.8 * matrix.var(axis=0).sum() * len(matrix)
+    served = clusters.cluster_cost(spark, small_dir, centres_dir=tmp_path / "cluster_centres")
+    assert served.first().wssse == pytest.approx(sum(row.cost for row in rows))
 
 
 def test_users_are_measured_from_the_mean_of_their_group(spark, small_dir):

@@ -2,12 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfspark.cli import commands
-from tests.awkward_data import awkward_tables
-from tests.helpers import assert_matches_sql, write_tables
+from tests.helpers import TIGHT_LIMITS, assert_matches_sql, settings
 
 
 def queries_with_sql():
@@ -15,29 +15,33 @@ def queries_with_sql():
         statements = f"{query.__module__}_sql"
         if importlib.util.find_spec(statements):
             if sql := getattr(importlib.import_module(statements), name.upper(), None):
-                yield pytest.param(query, sql, id=name)
+                yield name, (query, sql)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+QUERIES = dict(queries_with_sql())
+SCENARIOS = {
+    "sample": ("small_dir", {}),
+    "awkward": ("awkward_dir", {}),
+    "awkward_beyond_memory": ("awkward_dir", TIGHT_LIMITS),
+    "empty": ("empty_dir", {}),
+}
 
 
-@each_query
-def test_on_sample_data(spark, small_dir, query, sql):
-    assert_matches_sql(query(spark, small_dir), small_dir, sql)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def outcomes(request, spark):
+    """Check the selected queries side by side; on tables this small, one leaves the cores idle."""
+    folder, limits = SCENARIOS[request.param]
+    data_dir = request.getfixturevalue(folder)
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
 
+    def check(query, sql):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql)
 
-@each_query
-def test_on_awkward_data_beyond_memory(spark, awkward_dir, tight_limits, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+    with settings(spark, limits), ThreadPoolExecutor(max_workers=6) as pool:
+        names = {item.callspec.params["name"] for item in selected}
+        return {name: pool.submit(check, *QUERIES[name]) for name in sorted(names)}
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    never_empty = ("cluster_centres", "network_weights")
-    tables = {name: rows if name in never_empty else [] for name, rows in awkward_tables().items()}
-    return write_tables(tmp_path_factory.mktemp("empty"), tables)
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, sql)
+@pytest.mark.parametrize("name", QUERIES)
+def test_a_query_equals_its_sql(outcomes, name):
+    outcomes[name].result()
