@@ -30,6 +30,7 @@ JOBS: dict[str, Command] = {
 }
 
 OPTION_HELP = {
+    "centres_dir": "folder of saved versions of cluster centres; the newest is used",
     "cluster_counts": "numbers of clusters to try",
     "csv": "the data folder holds CSV files, not Parquet tables",
     "csv_path": "CSV file or folder to read in place of the csv_lines table",

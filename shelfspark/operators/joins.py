@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.sizing import Limits, joins_by_broadcast, max_tasks
+from shelfspark.sizing import Limits, estimated_bytes, join_broadcast_bytes, max_tasks
 from shelfspark.sources.folders import materialise
 
 # Bounds the broadcast list of hot keys. Any other key holds under 1/10,000 of the rows and is
@@ -29,29 +29,43 @@ def lookup(
         how: 'inner', 'left', 'semi' or 'anti'.
         costly_rows: Finding hot keys reads the rows twice; this stores them first instead.
     """
-    if costly_rows and not joins_by_broadcast(table):
-        rows = materialise(rows)
-    return lookup_all(rows, [(table, on)], how)
+    return lookup_all(rows, [(table, on)], how, costly_rows=costly_rows)
 
 
 def lookup_all(
-    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "inner"
+    rows: DataFrame,
+    tables: Sequence[tuple[DataFrame, Keys]],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Do several lookups, the shuffled ones first so that the rows are narrow when they move."""
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
-    joined, in_place = rows, []
+    small, large = [], []
     for table, on in tables:
         keys = [on] if isinstance(on, str) else list(on)
-        if joins_by_broadcast(table):
-            in_place.append((table, keys))
-        else:
-            joined = _salted_join(joined, table, keys, how, _hot_keys(rows, keys))
-    for table, keys in in_place:
+        (small if _fits_broadcast(table, keys) else large).append((table, keys))
+    if large and costly_rows:
+        rows = materialise(rows)
+
+    joined = rows
+    for table, keys in large:
+        joined = _salted_join(joined, table, keys, how, _hot_keys(rows, keys))
+    for table, keys in small:
         joined = joined.join(F.broadcast(table), keys, how)
     return joined
 
 
+def _fits_broadcast(table: DataFrame, keys: list[str]) -> bool:
+    limit = join_broadcast_bytes(table.sparkSession)
+    if estimated_bytes(table) <= limit:
+        return True
+    # The estimate for the ids of a vector table includes most of the vectors, so count them.
+    is_id_list = table.dtypes == [(keys[0], "bigint")]
+    return limit > 0 and is_id_list and table.count() * 8 <= limit
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Return the largest keys as `_hot_<key>` columns, with the number of salts for each."""
     spark = rows.sparkSession

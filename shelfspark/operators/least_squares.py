@@ -34,6 +34,7 @@ from shelfspark.kernels.ridge import (
     unpack_blocks,
 )
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.vector_stats import count_and_rank
 from shelfspark.sizing import Limits, max_tasks, plan_layout
 from shelfspark.sources.folders import cached, materialise
 from shelfspark.sources.schemas import ddl
@@ -184,7 +185,7 @@ def fit_side(
     `features` that minimise the squared errors plus (reg * n_ratings + prior) * squared length.
     """
     other = OTHER_SIDE[key]
-    n_fixed, rank = fixed.selectExpr("count(*)", "coalesce(max(size(features)), 0)").first()
+    n_fixed, rank = count_and_rank(fixed)
     known = lookup(ratings.select(key, other, "rating"), fixed.select(other), other, "semi")
     with cached(pair_totals(known)) as pairs, RatingBlocks(pairs, key) as blocks:
         vectors = fixed.withColumnRenamed(other, "id")

@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.defaults import RANK
+
 OUTLIER_Z = 4.0
 
 
+def count_and_rank(vectors: DataFrame) -> tuple[int, int]:
+    """Return the number of vectors and their length, which is the usual one if there are none."""
+    return tuple(vectors.selectExpr("count(*)", f"coalesce(max(size(features)), {RANK})").first())
+
+
 def dimension_stats(vectors: DataFrame, *groups: str) -> DataFrame:
     """Return `n_vectors`, `mean` and sample `variance` per group and `dim`, counted from 0.
 

@@ -69,10 +69,9 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def joins_by_broadcast(frame: DataFrame) -> bool:
-    """Tell whether a frame is under `spark.sql.autoBroadcastJoinThreshold`."""
-    sql_conf = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= sql_conf.autoBroadcastJoinThreshold()
+def join_broadcast_bytes(spark: SparkSession) -> int:
+    """Return `spark.sql.autoBroadcastJoinThreshold`, which is negative if broadcasts are off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.ranking import rank_within, top_per_group
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -36,6 +36,14 @@ def test_a_lookup_spreads_exact_copies(spark, tight_limits):
     assert largest_partition(lookup(copies, spark.range(5).toDF("key"), "key")) < 2000
 
 
+@pytest.mark.parametrize(("limit", "is_salted"), [("8000", False), ("7999", True)])
+def test_an_id_list_is_broadcast_only_if_its_count_allows(spark, skewed, capsys, limit, is_salted):
+    overestimated = spark.range(100_000).where("id < 1000").toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        lookup(skewed, overestimated, "key", "semi").explain()
+    assert ("_salt" in capsys.readouterr().out) == is_salted
+
+
 def test_a_lookup_refuses_joins_that_copying_would_spoil(spark, skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, "key", "full")
