@@ -58,6 +58,8 @@ def commands() -> dict[str, Command]:
     """Return the jobs, followed by the public functions of the `plans` modules."""
     found = dict(JOBS)
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if listed.name.endswith("_sql"):
+            continue
         for name, member in vars(importlib.import_module(listed.name)).items():
             is_own = inspect.isfunction(member) and member.__module__ == listed.name
             if is_own and not name.startswith("_"):

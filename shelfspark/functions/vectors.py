@@ -47,7 +47,7 @@ def norm(vector: str) -> Column:
 
 def cosine_similarity(left: str, right: str) -> Column:
     """Cosine of the angle between two vectors, or null if either is all zeros."""
-    return F.try_divide(dot(left, right), norm(left) * norm(right))
+    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
 
 
 def is_nonzero(vector: str) -> Column:

@@ -69,6 +69,18 @@ class FactorModel:
 
 def serving_model(spark: SparkSession, data_dir: str, model_dir: str | None) -> FactorModel:
     """Return the newest model under `model_dir`, or else the one saved in the data folder."""
-    if model_dir:
-        return FactorModel.load(VersionedFolder(spark, model_dir))
-    return FactorModel.read(spark, data_dir)
+    return FactorModel.read(spark, _serving_folder(spark, data_dir, model_dir))
+
+
+def serving_books(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    """Return the book vectors of the `serving_model`, whose user vectors need not exist."""
+    return read_table(spark, _serving_folder(spark, data_dir, model_dir), "book_vectors")
+
+
+def serving_users(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
+    """Return the user vectors of the `serving_model`, whose book vectors need not exist."""
+    return read_table(spark, _serving_folder(spark, data_dir, model_dir), "user_vectors")
+
+
+def _serving_folder(spark: SparkSession, data_dir: str, model_dir: str | None) -> str:
+    return VersionedFolder(spark, model_dir).latest_path() if model_dir else data_dir

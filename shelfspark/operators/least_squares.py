@@ -36,7 +36,7 @@ from shelfspark.kernels.ridge import (
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.vector_stats import count_and_rank
 from shelfspark.sizing import Limits, max_tasks, plan_layout
-from shelfspark.sources.folders import cached, materialise
+from shelfspark.sources.folders import cached, materialise, stored
 from shelfspark.sources.schemas import ddl
 
 OTHER_SIDE = {"user_id": "book_id", "book_id": "user_id"}
@@ -61,7 +61,7 @@ class RatingBlocks(ExitStack):
     """Rated pairs arranged for fitting one side; a context manager that caches the arrangement.
 
     Args:
-        pairs: The result of `pair_totals`, best cached, since it is read more than once.
+        pairs: The result of `pair_totals`, best stored, since it is read more than once.
         key: The side to fit, 'user_id' or 'book_id'.
     """
 
@@ -187,7 +187,7 @@ def fit_side(
     other = OTHER_SIDE[key]
     n_fixed, rank = count_and_rank(fixed)
     known = lookup(ratings.select(key, other, "rating"), fixed.select(other), other, "semi")
-    with cached(pair_totals(known)) as pairs, RatingBlocks(pairs, key) as blocks:
+    with stored(pair_totals(known)) as pairs, RatingBlocks(pairs, key) as blocks:
         vectors = fixed.withColumnRenamed(other, "id")
         solved = blocks.solve(vectors, n_fixed, [Ridge(rank, reg, prior)])
         return materialise(solved.withColumnRenamed("id", key))

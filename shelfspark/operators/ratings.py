@@ -27,11 +27,6 @@ def preview(ratings: DataFrame, n_rows: int = 1) -> DataFrame:
     return usable(ratings).orderBy(*PAIR, "rating").limit(n_rows)
 
 
-def restricted_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Keep, once each, the rows whose key occurs in `wanted`."""
-    return lookup(rows, wanted.select(key).distinct(), key, "semi").select(*rows.columns)
-
-
 def with_split(ratings: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     """Add `split`, 'train' or 'test', which is the same for all rows of a pair."""
     return ratings.withColumn("split", split_of(*PAIR, seed=seed))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.functions.ratings import STARS
 from shelfspark.functions.vectors import cosine_similarity, norm
 from shelfspark.operators import catalogue
-from shelfspark.operators.ratings import restricted_to, star_counts, usable
+from shelfspark.operators.joins import restricted_to
+from shelfspark.operators.ratings import star_counts, usable
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table, read_tables
 

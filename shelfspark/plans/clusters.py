@@ -11,9 +11,10 @@ from shelfspark.defaults import CLUSTER_COUNTS, N_CLUSTERS, SEED, TOP_K
 from shelfspark.functions.ratings import split_of
 from shelfspark.functions.vectors import squared_distance
 from shelfspark.operators import cluster_shelves, kmeans
-from shelfspark.operators.factor_model import serving_model
+from shelfspark.operators.factor_model import serving_books, serving_users
+from shelfspark.operators.joins import restricted_to
 from shelfspark.operators.kmeans import Centres, assign_clusters
-from shelfspark.operators.ratings import restricted_to, train_and_test
+from shelfspark.operators.ratings import train_and_test
 from shelfspark.operators.totals import with_totals
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_saved, read_table, read_tables
@@ -23,7 +24,7 @@ def _saved(
     spark: SparkSession, data_dir: str, model_dir: str | None, centres_dir: str | None
 ) -> tuple[DataFrame, Centres]:
     centres = Centres.from_table(read_saved(spark, data_dir, "cluster_centres", centres_dir))
-    return serving_model(spark, data_dir, model_dir).books, centres
+    return serving_books(spark, data_dir, model_dir), centres
 
 
 def _book_costs(vectors: DataFrame, centres: Centres) -> DataFrame:
@@ -189,7 +190,7 @@ def kmeans_books(
 
     Writes `cluster_centres`, which other queries take as their `centres_dir`.
     """
-    vectors = serving_model(spark, data_dir, model_dir).books
+    vectors = serving_books(spark, data_dir, model_dir)
     centres = kmeans.fit_centres(vectors, n_clusters, seed)
     OutputFolder(spark, out_dir)["cluster_centres"].publish(centres.to_table(spark))
     return _book_costs(vectors, centres)
@@ -208,7 +209,7 @@ def kmeans_users(
 
     Writes `user_cluster_centres`.
     """
-    vectors = serving_model(spark, data_dir, model_dir).users
+    vectors = serving_users(spark, data_dir, model_dir)
     centres = kmeans.fit_centres(vectors, n_clusters, seed)
     OutputFolder(spark, out_dir)["user_cluster_centres"].publish(centres.to_table(spark))
     return assign_clusters(vectors, centres)
@@ -225,7 +226,7 @@ def kmeans_sweep_elbow(
 
     Each count starts from the train vectors of lowest id, so the curve needs no seed.
     """
-    vectors = serving_model(spark, data_dir, model_dir).books
+    vectors = serving_books(spark, data_dir, model_dir)
     train, test = train_and_test(vectors.withColumn("split", split_of("book_id")))
     lowest = train.orderBy("book_id").limit(max(cluster_counts))
     starts = Centres.from_table(lowest.selectExpr("book_id AS cluster_id", "features AS centroid"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import SPLIT_SEED, TOP_K
 from shelfspark.operators.catalogue import with_titles
+from shelfspark.operators.joins import restricted_to
 from shelfspark.operators.ratings import (
     PAIR,
     apply_events,
@@ -14,7 +15,6 @@ from shelfspark.operators.ratings import (
     preview,
     rating_counts,
     repeated_pairs,
-    restricted_to,
     split_sizes,
     top_rated,
     usable,

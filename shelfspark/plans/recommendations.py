@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.defaults import TOP_K
 from shelfspark.operators import evaluation, recommend, reports
 from shelfspark.operators.catalogue import with_titles
-from shelfspark.operators.factor_model import serving_model
+from shelfspark.operators.factor_model import serving_books, serving_model, serving_users
 from shelfspark.operators.ratings import rating_counts
 from shelfspark.operators.recommend import Recommender, as_items, as_queries
 from shelfspark.operators.search import TARGET_RECALL, approximate_top
@@ -64,7 +64,7 @@ def similar_books(
 
     Writes `similar_books`.
     """
-    vectors = serving_model(spark, data_dir, model_dir).books
+    vectors = serving_books(spark, data_dir, model_dir)
     lists = recommend.similar_books(vectors, k, exclude_self=exclude_self)
     return OutputFolder(spark, out_dir)["similar_books"].publish(_titled(lists, data_dir))
 
@@ -100,7 +100,7 @@ def because_you_liked(
     spark: SparkSession, data_dir: str, *, k: int = TOP_K, model_dir: str | None = None
 ) -> DataFrame:
     """Give each user the unread books most like their favourite; the user needs no vector."""
-    vectors = serving_model(spark, data_dir, model_dir).books
+    vectors = serving_books(spark, data_dir, model_dir)
     lists = recommend.like_favourites(read_table(spark, data_dir, "ratings"), vectors, k)
     return _titled(lists, data_dir)
 
@@ -153,7 +153,7 @@ def similar_books_approx(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give every book nearly its most similar other books, without comparing every pair."""
-    lists = _nearly_nearest(serving_model(spark, data_dir, model_dir).books, "book_id", k, recall)
+    lists = _nearly_nearest(serving_books(spark, data_dir, model_dir), "book_id", k, recall)
     return lists.toDF("query_id", "rank", "book_id", "similarity")
 
 
@@ -166,5 +166,5 @@ def similar_users_approx(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give every user nearly the other readers of most similar taste."""
-    lists = _nearly_nearest(serving_model(spark, data_dir, model_dir).users, "user_id", k, recall)
+    lists = _nearly_nearest(serving_users(spark, data_dir, model_dir), "user_id", k, recall)
     return lists.toDF("user_id", "rank", "neighbour_id", "similarity")

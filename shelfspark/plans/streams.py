@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.defaults import TOP_K
 from shelfspark.ingest.csv_lines import RATINGS, bad_lines, good_rows, lines_of_kind
-from shelfspark.operators.factor_model import serving_model
+from shelfspark.operators.factor_model import serving_books, serving_model
 from shelfspark.sources.folders import child
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table, stream_table
 from shelfspark.streaming.current_ratings import BookTotals, CurrentRatings, FreshUserVectors
-from shelfspark.streaming.monitoring import (
-    AnsweredRequests,
-    HourlyError,
-    ScoredEvents,
-    distinct_rating_events,
-)
+from shelfspark.streaming.monitoring import HourlyError, ScoredEvents, distinct_rating_events
 from shelfspark.streaming.online_training import INERTIA, OnlineFactors
 from shelfspark.streaming.runner import StreamRunner
+from shelfspark.streaming.serving import AnsweredRequests
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +138,7 @@ def stream_fold_in_users(
     Upserts into `fresh_user_vectors`.
     """
     out = OutputFolder(spark, out_dir)
-    table = FreshUserVectors(out, serving_model(spark, data_dir, model_dir).books)
+    table = FreshUserVectors(out, serving_books(spark, data_dir, model_dir))
     StreamRunner(out, every).for_each_batch("fresh_users", _feed(spark, data_dir), table.update)
     return table.read()
 

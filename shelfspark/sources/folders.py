@@ -119,9 +119,9 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
     made: list[str] = []
 
     def replace(frame: DataFrame) -> DataFrame:
-        stored = _store(frame, spark, made)
+        latest = _store(frame, spark, made)
         _remove(spark, made, keep=1)
-        return stored
+        return latest
 
     try:
         yield replace
@@ -129,6 +129,13 @@ def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataF
         _remove(spark, made)
 
 
+@contextmanager
+def stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in scratch space for the block."""
+    with rolling_scratch(frame.sparkSession) as store:
+        yield store(frame)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in memory and on disk for the block; lost partitions are recomputed."""

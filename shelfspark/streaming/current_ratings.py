@@ -15,6 +15,7 @@ from shelfspark.functions.ratings import has_both_ids, is_finite
 from shelfspark.operators.catalogue import with_titles
 from shelfspark.operators.least_squares import fit_side
 from shelfspark.operators.ratings import PAIR, latest_events
+from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
 from shelfspark.sources.schemas import schema_of
 from shelfspark.streaming.sinks import UpsertTable
@@ -39,6 +40,14 @@ class CurrentRatings:
         """Upsert the batch's latest event of each pair."""
         self._latest.upsert(batch_id, lambda: latest_events(events))
 
+    def changes(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Return the ratings that a batch takes back, with `n` = -1, and gives, with `n` = 1."""
+        before = materialise(self._latest.read(as_of=batch_id - 1, keys=_touched(events, *PAIR)))
+        after = latest_events(before.unionByName(events.select(*before.columns)))
+        taken_back = before.selectExpr("book_id", "rating", "-1L AS n")
+        given = after.selectExpr("book_id", "rating", "1L AS n")
+        return taken_back.unionByName(given).where(is_finite())
+
     def read(self, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Return the pairs that have a rating, with the `event_id` that gave it."""
         return self._latest.read(as_of=as_of, keys=keys).where(is_finite()).drop("rated_at")
@@ -67,15 +76,12 @@ class BookTotals:
 
     def update(self, events: DataFrame, batch_id: int) -> None:
         """Bring the totals of the batch's books up to date."""
-        pairs, books = _touched(events, *PAIR), _touched(events, "book_id")
+        books = _touched(events, "book_id")
 
         def counts() -> DataFrame:
-            before = self._ratings.read(as_of=batch_id - 1, keys=pairs)
-            after = self._ratings.read(as_of=batch_id, keys=pairs)
             return (
                 self._counts.read(as_of=batch_id - 1, keys=books)
-                .unionByName(before.selectExpr("book_id", "rating", "-1L AS n"))
-                .unionByName(after.selectExpr("book_id", "rating", "1L AS n"))
+                .unionByName(self._ratings.changes(events, batch_id))
                 .groupBy("book_id", "rating")
                 .agg(F.expr("sum(n) AS n"))
             )

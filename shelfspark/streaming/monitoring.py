@@ -1,4 +1,4 @@
-"""Tables that watch a saved model on the live feed, and one that serves it to requests.
+"""Tables that watch a saved model on the live feed.
 
 Every `update` takes one batch and may be called again with the same batch.
 """
@@ -8,14 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.defaults import TOP_K
 from shelfspark.functions.ratings import is_usable, squared_error
-from shelfspark.operators.catalogue import with_titles
 from shelfspark.operators.evaluation import score
 from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.joins import lookup
-from shelfspark.operators.recommend import Recommender
-from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import VersionedFolder
 from shelfspark.streaming.sinks import AppendTable, UpsertTable
 
@@ -91,33 +86,3 @@ class HourlyError:
     def read(self) -> DataFrame:
         """Return one row per hour that has events."""
         return self._table.read().drop("squared_error")
-
-
-class AnsweredRequests:
-    """The k best books for the user of each request; the books are indexed only once."""
-
-    def __init__(
-        self, store: VersionedFolder, model: FactorModel, books: DataFrame, k: int = TOP_K
-    ):
-        self._recommender = Recommender(model)
-        self._books = books
-        self._k = k
-        self._table = AppendTable(
-            store,
-            "request_id bigint, rank int, user_id bigint, book_id bigint,"
-            " title string, score double",
-        )
-
-    def update(self, requests: DataFrame, batch_id: int) -> None:
-        """Append the batch's answers, ranking once per distinct user."""
-
-        def answers() -> DataFrame:
-            lists = materialise(self._recommender.recommend(self._k, users=requests))
-            listed = lookup(requests.select("request_id", "user_id"), lists, "user_id")
-            return with_titles(listed, self._books)
-
-        self._table.append(batch_id, answers)
-
-    def read(self) -> DataFrame:
-        """Return all answers."""
-        return self._table.read()

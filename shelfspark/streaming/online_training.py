@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.vectors import dot
 from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.joins import lookup_all
+from shelfspark.operators.joins import lookup_all, restricted_to
 from shelfspark.operators.least_squares import OTHER_SIDE, fit_side
-from shelfspark.operators.ratings import PAIR, restricted_to
+from shelfspark.operators.ratings import PAIR
 from shelfspark.operators.vector_stats import dimension_stats
 from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
