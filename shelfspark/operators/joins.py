@@ -14,6 +14,12 @@ from shelfspark.sources.folders import materialise
 # joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# The broadcast threshold counts compressed bytes, so a measured size may be this many times it.
+UNPACKING_FACTOR = 8
+
+# A table whose estimate is this many times the threshold is not worth measuring.
+HOPELESS_FACTOR = 1000
+
 Keys = str | Sequence[str]
 
 
@@ -45,7 +51,7 @@ def lookup_all(
     small, large = [], []
     for table, on in tables:
         keys = [on] if isinstance(on, str) else list(on)
-        (small if _fits_broadcast(table, keys) else large).append((table, keys))
+        (small if _fits_broadcast(table) else large).append((table, keys))
     if large and costly_rows:
         rows = materialise(rows)
 
@@ -62,13 +68,21 @@ def restricted_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).distinct(), key, "semi").select(*rows.columns)
 
 
-def _fits_broadcast(table: DataFrame, keys: list[str]) -> bool:
-    limit = join_broadcast_bytes(table.sparkSession)
-    if estimated_bytes(table) <= limit:
-        return True
-    # The estimate for the ids of a vector table includes most of the vectors, so count them.
-    is_id_list = table.dtypes == [(keys[0], "bigint")]
-    return limit > 0 and is_id_list and table.count() * 8 <= limit
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Check a table against the session's broadcast threshold.
+
+    Spark's estimate says little about vectors, which may compress to almost nothing, or about
+    their ids, to which it credits most of the file. Such tables are measured.
+    """
+    threshold, estimate = join_broadcast_bytes(table.sparkSession), estimated_bytes(table)
+    limit = UNPACKING_FACTOR * threshold
+    vectors = [name for name, kind in table.dtypes if kind == "array<double>"]
+    is_id_list = [kind for _, kind in table.dtypes] == ["bigint"]
+    is_doubtful = bool(vectors) or (is_id_list and estimate > threshold)
+    if not is_doubtful or estimate > HOPELESS_FACTOR * threshold:
+        return estimate <= threshold
+    words = [str(2 + len(table.columns)), *(f"greatest(size({name}), 0)" for name in vectors)]
+    return table.selectExpr(f"8 * coalesce(sum({' + '.join(words)}), 0)").first()[0] <= limit
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

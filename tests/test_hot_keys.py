@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup
 from shelfspark.operators.ranking import rank_within, top_per_group
+from shelfspark.sizing import estimated_bytes
+from shelfspark.sources.folders import materialise
 from tests.helpers import assert_same_rows, settings
 
 
@@ -36,12 +38,22 @@ def test_a_lookup_spreads_exact_copies(spark, tight_limits):
     assert largest_partition(lookup(copies, spark.range(5).toDF("key"), "key")) < 2000
 
 
-@pytest.mark.parametrize(("limit", "is_salted"), [("8000", False), ("7999", True)])
-def test_an_id_list_is_broadcast_only_if_its_count_allows(spark, skewed, capsys, limit, is_salted):
-    overestimated = spark.range(100_000).where("id < 1000").toDF("key")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
-        lookup(skewed, overestimated, "key", "semi").explain()
-    assert ("_salt" in capsys.readouterr().out) == is_salted
+def is_salted(spark, rows, table, threshold, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        lookup(rows, table, "key", "left").explain()
+    return "_salt" in capsys.readouterr().out
+
+
+def test_an_overestimated_id_list_is_broadcast_if_its_count_allows(spark, skewed, capsys):
+    ids = spark.range(100_000).where("id < 1000").toDF("key")
+    assert not is_salted(spark, skewed, ids, 3000, capsys)
+    assert is_salted(spark, skewed, ids, 2999, capsys)
+
+
+def test_vectors_that_only_look_small_on_disk_are_not_broadcast(spark, skewed, capsys):
+    zeros = materialise(spark.range(1000).selectExpr("id AS key", "array_repeat(0D, 500) AS v"))
+    assert is_salted(spark, skewed, zeros, 2 * estimated_bytes(zeros), capsys)
+    assert not is_salted(spark, skewed, zeros, 1_000_000, capsys)
 
 
 def test_a_lookup_refuses_joins_that_copying_would_spoil(spark, skewed):
