@@ -1,4 +1,8 @@
-"""Input tables: a data folder holds each as `<name>.parquet`, a file or a folder of files."""
+"""Input tables: a data folder holds each as `<name>.parquet`, a file or a folder of files.
+
+Failing that, the newest written version under `<name>` is read, so the output folder of the CSV
+loaders can serve as a data folder.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfspark.sources.folders import child, is_file
+from shelfspark.sources.folders import child, exists, is_file
 from shelfspark.sources.outputs import VersionedFolder
 from shelfspark.sources.schemas import schema_of
 
@@ -22,9 +26,20 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Return the path to read a table from."""
+    path = table_path(data_dir, name)
+    if exists(spark, path):
+        return path
+    written = VersionedFolder(spark, child(data_dir, name)).latest()
+    if written is None:
+        raise FileNotFoundError(f"{data_dir} holds no table named {name}")
+    return written.path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
+    return spark.read.schema(schema_of(name)).parquet(locate_table(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

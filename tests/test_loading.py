@@ -62,6 +62,14 @@ def test_a_ratings_file_with_a_bad_line_is_refused_and_reported(spark, tmp_path)
     assert dict(out["ratings_files"].read().collect())[2].endswith("8%20part.csv")
 
 
+def test_loaded_tables_can_be_queried_where_they_were_written(spark, tmp_path):
+    out_dir = tmp_path / "out"
+    with pytest.raises(FileNotFoundError, match="no table named ratings"):
+        ratings.rating_pairs(spark, out_dir)
+    loading.load_ratings_csv(spark, "", csv_path=deliver(tmp_path / "in", "7,8,3"), out_dir=out_dir)
+    assert rows_of(ratings.rating_pairs(spark, out_dir)) == [(7, 8)]
+
+
 def test_headers_decide_the_columns_of_each_file(spark, tmp_path):
     path = deliver(
         tmp_path / "in",

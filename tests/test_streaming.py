@@ -1,5 +1,7 @@
 """Streams give the batch answer whatever the batches, and across crashes and restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import numpy as np
@@ -99,6 +101,26 @@ def test_online_training_learns_from_each_event_once(spark, tmp_path, monkeypatc
         assert rows_of(learned) == rows_of(feed.groupBy(f"{side}_id").count())
 
 
+def test_a_running_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    feed, out_dir = awkward_tables()["rating_feed"], tmp_path / "out"
+    (tmp_path / "rating_feed.parquet").mkdir()
+    store = OutputFolder(spark, out_dir)["current_ratings"]
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            streams.stream_current_ratings, spark, tmp_path, out_dir=out_dir, every="1 second"
+        )
+        deadline = time.monotonic() + 120
+        for part in range(2):
+            write_rows(tmp_path / "arriving", "rating_feed", feed[part::2])
+            (tmp_path / "arriving").rename(tmp_path / f"rating_feed.parquet/{part}.parquet")
+            while len(store.versions()) <= part and time.monotonic() < deadline:
+                time.sleep(0.2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        assert_matches_sql(running.result(), tmp_path, streams_sql.STREAM_CURRENT_RATINGS)
+
+
 def test_bad_lines_are_set_aside_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         good = streams.stream_load_ratings(spark, awkward_dir, out_dir=tmp_path)
