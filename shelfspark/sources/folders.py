@@ -119,6 +119,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _remove(spark, made)
 
 
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what `build` returns, and remove the scratch tables that it made on the way."""
+    outer = _scratch_in_scope.get()
+    with scratch_scope(spark):
+        return _store(build(), spark, outer)
+
+
 @contextmanager
 def rolling_scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a `materialise` for the steps of a loop, which keeps only its latest table."""
