@@ -46,7 +46,7 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class TagPath(NamedTuple):
-    """A path: the earlier path that it extends by one element, and the part of the page it is in."""
+    """A path: the earlier one that it extends by an element, and its part of the page."""
 
     parent: int
     zone: int
@@ -75,7 +75,7 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment; the standard parser may refuse it.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     return reader.paths, reader.blocks

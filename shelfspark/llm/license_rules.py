@@ -267,7 +267,8 @@ RESERVATIONS = (
 
 # Signs of some license, which count only where nothing more exact is found.
 HINTS = (
-    ("creative-commons", "commons", f"creative commons {LICENSE}d?|licen[cs]i?[ae] creative commons"),
+    ("creative-commons", "commons", f"creative commons {LICENSE}d?"),
+    ("creative-commons", "commons", "licen[cs]i?[ae] creative commons"),
     ("creative-commons", "reserved", "some rights reserved"),
     ("other", "spdx", "spdx license identifier [^ ]+"),
     ("other", ANY_LICENSE, f"{LICENSED} under (?:the|an?)(?: [^ ]+){{1,6}}? {LICENSE}"),

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.html_text import with_main_text
+from shelfspark.llm.jaccard_join import similar_components
 from shelfspark.llm.language import fit_language_model, with_language
 from shelfspark.llm.license_rules import SIGNATURES, VERSIONED, Rule
 from shelfspark.llm.licenses import scan_licenses
 from shelfspark.llm.mixing import cyclic_weights, mix_sources, prose_weight, word_count
+from shelfspark.llm.neighbours import nearest_neighbours
+from shelfspark.llm.packing import cut_into_pieces, pack_pieces
+from shelfspark.llm.pivot_dedup import near_duplicate_vectors
 from shelfspark.llm.quality import fit_quality_model, with_quality
 from shelfspark.llm.token_store import ids_checksum, read_token_store, write_token_store
 from shelfspark.llm.tokens import tokenizer_file
@@ -38,6 +42,12 @@ def is_held_out() -> Column:
     return remainder.eqNullSafe(1)
 
 
+def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Return the place of every piece of the documents under the byte-level vocabulary."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    return pack_pieces(cut_into_pieces(documents, vocabulary, end_id=0, keep_ids=False))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's licenses, and count and locate the `BASE_PHRASES` in it."""
     scanned = scan_licenses(read_corpus(spark, data_dir), (*BASE_PHRASES, *SIGNATURES))
@@ -58,6 +68,23 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the 20 nearest of all embeddings for each one whose id is divisible by 20."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return similar_components(read_corpus(spark, data_dir))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of one label that have a cosine of 0.93 or more."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return near_duplicate_vectors(embeddings, min_cosine=0.93)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources by `SOURCE_WEIGHTS` and report the words taken from each document."""
     measured = materialise(
@@ -95,13 +122,21 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, and report where each piece lies."""
+    return packing_layout(read_corpus(spark, data_dir), tokenizer_dir)
+
+
 def stored_tokens(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write the documents as a token store, and read back each one's place, size and checksum."""
     store = out_dir or new_shared_folder(spark, "tokens")
     documents = spark.read.parquet(table_path(data_dir, "documents"))
-    write_token_store(documents, store, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=1)
+    vocabulary = tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    write_token_store(documents, store, vocabulary, end_id=1)
     return read_token_store(spark, store).select(
         "doc_id", "start", "n_tokens", ids_checksum("token_ids").alias("ids_crc32")
     )
