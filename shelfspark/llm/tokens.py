@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
@@ -17,13 +18,16 @@ from tokenizers import Tokenizer
 from shelfspark.kernels.arrays import flat_values, list_sizes, ragged_lists
 from shelfspark.llm.texts import text_slices, utf8_bytes
 
-ENCODE_BYTES = 4 * 1024 * 1024
-WORDS_PER_CALL = 4096
-REMEMBERED_WORDS = 1_000_000
+ENCODE_BYTES = 2 * 1024 * 1024
+REMEMBERED_BYTES = 24 * 1024 * 1024
+STRINGS_PER_CALL = 256
+WORDS_PER_LINE = 64
 SPACE = 0x20
+BYTE_LEVEL_SPACE = "Ġ"
+TRAILING_MARKS = b"!#$%&)*,.:;?"
 # The bytes with which a white-space character beyond ASCII can begin in UTF-8.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-SPACING_PROBE = "It's  one of the 1 000 ways,\n \n in   a line - e.g. naïve ́ ΟΔΟΣ 語 "
+SPACING_PROBE = "It's  one of the 1 000 ways,\n \n in \xa0 a line - e.g. naïve ΟΔΟΣ 語 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,17 +46,21 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class DocumentEncoder:
     """Encodes the texts of one task, asking the tokenizer once per distinct word.
 
-    Texts are cut before each space that a visible character follows. No token of a byte-level or
-    word-level BPE spans such a place, so the ids are those of the whole text. A tokenizer that
-    encodes `SPACING_PROBE` differently when it is cut gets whole texts instead.
+    Texts are cut before each space that a visible character follows, and between a letter and a
+    trailing mark. No token of a byte-level or word-level BPE spans such a place, so the ids are
+    those of the whole text. A tokenizer that encodes `SPACING_PROBE` or one of its added tokens
+    differently when they are cut gets whole texts instead.
     """
 
     def __init__(self, definition: str, end_id: int):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.end_id = end_id
         self._forget()
-        probe = pa.array([SPACING_PROBE])
-        cut_ids = flat_values(self._tokenize(_cut_into_words(probe)[0]))
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = pa.array([SPACING_PROBE, *added])
+        cut_ids = flat_values(self._recall(_cut_into_words(probe)[0]))
         self.by_word = np.array_equal(cut_ids, flat_values(self._tokenize(probe)))
 
     def encode_batches(
@@ -67,32 +75,59 @@ class DocumentEncoder:
         """Return the ids of all texts end to end, each closed by the end id, and their counts."""
         if self.by_word:
             words, first_words = _cut_into_words(texts)
-            coded = pc.dictionary_encode(words)
-            lists = self._recall(coded.dictionary).take(coded.indices)
+            lists = self._recall(words)
         else:
             lists, first_words = self._tokenize(texts), np.arange(len(texts) + 1)
         bounds = np.append(0, np.cumsum(list_sizes(lists)))[first_words]
         return np.insert(flat_values(lists), bounds[1:], self.end_id), np.diff(bounds) + 1
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """Return the ids of distinct words, tokenizing only those not met before."""
-        if len(self.known_words) > REMEMBERED_WORDS or self.known_ids.nbytes > 16 * ENCODE_BYTES:
+        """Return the ids of each word, tokenizing only those not met before."""
+        if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
             self._forget()
-        places = np.array(pc.index_in(words, self.known_words).fill_null(-1))
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self.known_words) + np.arange(len(new_words))
-        self.known_words = pa.concat_arrays([self.known_words, new_words])
-        self.known_ids = pa.concat_arrays([self.known_ids, self._tokenize(new_words)])
-        return self.known_ids.take(places)
+        coded = pc.dictionary_encode(words)
+        distinct = coded.dictionary
+        # The extra last place takes the known words that do not occur here.
+        places = np.full(len(distinct) + 1, -1)
+        codes_of_known = pc.index_in(self.known_words, distinct).fill_null(-1)
+        places[np.asarray(codes_of_known)] = np.arange(len(self.known_words))
+        is_new = places[:-1] < 0
+        is_plain = np.asarray(pc.match_substring_regex(distinct, r"^ \pL+$"))
+        for kind, tokenize in ((is_plain, self._tokenize_in_lines), (~is_plain, self._tokenize)):
+            chosen = np.flatnonzero(is_new & kind)
+            places[chosen] = len(self.known_words) + np.arange(len(chosen))
+            new_words = distinct.take(chosen)
+            self.known_words = pa.concat_arrays([self.known_words, new_words])
+            self.known_ids = pa.concat_arrays([self.known_ids, tokenize(new_words)])
+        return self.known_ids.take(places[np.asarray(coded.indices)])
 
     def _forget(self) -> None:
         self.known_words = pa.array([], pa.large_string())
         self.known_ids = pa.array([], pa.list_(pa.int32()))
 
+    def _tokenize_in_lines(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize plain words many to a string, which halves the cost, and part the ids again.
+
+        The vocabulary marks the tokens that end a word, or else those that begin with its space.
+        """
+        starts = np.append(np.arange(0, len(words), WORDS_PER_LINE), len(words))
+        lines = pc.binary_join(pa.ListArray.from_arrays(starts, words), pa.scalar("", words.type))
+        ids = flat_values(self._tokenize(lines))
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        is_edge = np.bincount(ids) > 0
+        for number in np.flatnonzero(is_edge).tolist():
+            token = self.tokenizer.id_to_token(number)
+            is_edge[number] = token.endswith(suffix) if suffix else token[0] == BYTE_LEVEL_SPACE
+        edges = np.flatnonzero(is_edge[ids])
+        if len(edges) != len(words):
+            return self._tokenize(words)
+        sizes = np.diff(edges, prepend=-1) if suffix else np.diff(edges, append=len(ids))
+        return ragged_lists(ids, sizes)
+
     def _tokenize(self, strings: pa.Array) -> pa.ListArray:
         lists = []
-        for first in range(0, len(strings), WORDS_PER_CALL):
-            some = strings[first : first + WORDS_PER_CALL].to_pylist()
+        for first in range(0, len(strings), STRINGS_PER_CALL):
+            some = strings[first : first + STRINGS_PER_CALL].to_pylist()
             encodings = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists += [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(lists), np.int32)
@@ -106,6 +141,9 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     following = data[spaces + 1]
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[spaces[(following > SPACE) & ~np.isin(following, WIDE_SPACE_LEADS)]] = True
+    marks = np.flatnonzero((data > SPACE) & (data <= max(TRAILING_MARKS)))
+    follows_letter = np.isin(data[marks - 1], list(string.ascii_letters.encode()))
+    is_cut[marks[follows_letter & np.isin(data[marks], list(TRAILING_MARKS))]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
