@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     last_block = remaining.repartition(1)
     roots = materialise(last_block.mapInArrow(_contract_block, "node long, root long"))
     for merged in reversed(rounds):
-        roots = materialise(with_root(merged, roots, "root", "root").unionByName(roots))
+        roots = materialise(roots.unionByName(with_root(merged, roots, "root", "root")))
     return roots
 
 

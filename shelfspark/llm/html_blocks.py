@@ -7,10 +7,12 @@ from collections import Counter
 from html.parser import HTMLParser
 from typing import NamedTuple
 
-PLAIN, ARTICLE, FORM, FURNITURE = range(4)
+# The parts of a page, from the least to the most likely to hold its main text.
+FURNITURE, FORM, PLAIN, MAIN, ARTICLE = range(5)
 
 # HTML elements by the way they bear on text.
 IGNORED = {"html", "head", "body"}
+LAYOUT_BOXES = {"div", "td"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr
@@ -50,6 +52,7 @@ class TagPath(NamedTuple):
 
     parent: int
     zone: int
+    is_headline: bool = False
 
 
 class Block(NamedTuple):
@@ -70,13 +73,15 @@ class _Element(NamedTuple):
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """Return a page's distinct tag paths, the root first, and its blocks in page order.
 
-    A step of a path is a block element with the words of its class, id and role. Character
-    references are decoded, and white space inside a block becomes one space.
+    A step of a path is a block element with its class, id and role, or for a nameless layout box
+    its position. Character references are decoded, and white space inside a block becomes one
+    space. Markup that the end of the page cuts short is dropped.
     """
     reader = _BlockReader()
     # Browsers read a marked section as a comment; the standard parser may refuse it.
     reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
-    reader.close()
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_block()
     return reader.paths, reader.blocks
 
@@ -104,13 +109,13 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
-        names = _names(values)
+        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         is_mute = outer.is_mute or tag in NOT_PROSE or _is_hidden(values)
         if is_block and not is_mute:
             self.end_block()
             element = _Element(tag, tag, self._extend(outer.path, tag, names), False)
         else:
-            is_mute = is_mute or not names.isdisjoint(FURNITURE_WORDS)
+            is_mute = is_mute or not _words_in(names).isdisjoint(FURNITURE_WORDS)
             element = _Element(tag, outer.block_tag if tag in INLINE else tag, outer.path, is_mute)
         self._open.append(element)
         self._n_open[tag] += 1
@@ -125,34 +130,36 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_mute:
             self._parts.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
+            if self._n_open["a"] and not self._n_open["h1"]:
+                self._link_chars += len(data.strip())
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
         self._parts, self._link_chars = [], 0
 
-    def _extend(self, parent: int, tag: str, names: frozenset[str]) -> int:
-        number = self._numbers.setdefault((parent, tag, names), len(self.paths))
+    def _extend(self, parent: int, tag: str, names: str) -> int:
+        position = len(self.paths) if tag in LAYOUT_BOXES and not names else None
+        number = self._numbers.setdefault((parent, tag, names, position), len(self.paths))
         if number == len(self.paths):
-            self.paths.append(TagPath(parent, _zone(self.paths[parent].zone, tag, names)))
+            zone = _zone(self.paths[parent].zone, tag, _words_in(names))
+            self.paths.append(TagPath(parent, zone, tag == "h1"))
         return number
 
 
-def _names(values: dict[str, str]) -> frozenset[str]:
-    written = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    return frozenset(word.lower() for word in NAME_WORD.findall(LAYOUT_CLASS.sub("", written)))
+def _words_in(names: str) -> set[str]:
+    return {word.lower() for word in NAME_WORD.findall(LAYOUT_CLASS.sub("", names))}
 
 
 def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
-def _zone(outer: int, tag: str, names: frozenset[str]) -> int:
+def _zone(outer: int, tag: str, names: set[str]) -> int:
     """Return the part of the page that an element opens, given the part in which it stands."""
     if tag == "main":
-        return ARTICLE
-    is_page_header = outer != ARTICLE and (tag == "header" or "header" in names)
+        return max(outer, MAIN)
+    is_page_header = outer < MAIN and (tag == "header" or "header" in names)
     if outer == FURNITURE or is_page_header or tag in FURNITURE_TAGS or names & FURNITURE_WORDS:
         return FURNITURE
     return {"article": ARTICLE, "form": FORM}.get(tag, outer)

@@ -12,12 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.html_blocks import ARTICLE, PLAIN, Block, TagPath, read_blocks
+from shelfspark.llm.html_blocks import MAIN, PLAIN, Block, TagPath, read_blocks
 from shelfspark.llm.texts import text_or_empty
 
 PUNCTUATION = ".,;:!?。，、！？"
 # What text counts for outside the article, on a page that marks one.
 OUTSIDE_ARTICLE_WEIGHT = 0.01
+# What it counts for in the container of a headline, against equally prosy comments elsewhere.
+HEADLINE_WEIGHT = 8
 
 
 def with_scored_blocks(pages: DataFrame, column: str = "blocks") -> DataFrame:
@@ -47,41 +49,58 @@ def _score_page(html: str) -> list[tuple[str, float]]:
     paths, blocks = read_blocks(html)
     if not blocks:
         return []
-    n_blocks, chars, marks, link_chars = _path_totals(blocks, len(paths))
-    prose_chars = chars - link_chars
-    text_ratio, punctuation_ratio = np.stack([prose_chars, marks]) / np.maximum(n_blocks, 1)
-    weights = _zone_weights(np.array([path.zone for path in paths]), prose_chars)
+    n_blocks, chars, prose_chars, text_ratio, punctuation_ratio = _path_figures(blocks, len(paths))
+    weights = _place_weights(paths, prose_chars)
     fused = weights * prose_chars * np.log1p(text_ratio) * (1 + np.log1p(punctuation_ratio))
-    scores = _smooth(paths, fused) * (weights > 0) * prose_chars / np.maximum(chars, 1)
+    scores = _smooth(paths, fused, n_blocks) * (weights > 0) * prose_chars / np.maximum(chars, 1)
     shares = (scores / (scores.max() or 1)).tolist()
     return [(block.text, shares[block.path]) for block in blocks]
 
 
-def _path_totals(blocks: list[Block], n_paths: int) -> np.ndarray:
-    """Return each path's blocks, characters, punctuation marks and characters in links."""
-    totals = np.zeros((n_paths, 4))
-    counts = [(1, len(b.text), sum(map(b.text.count, PUNCTUATION)), b.link_chars) for b in blocks]
-    np.add.at(totals, [block.path for block in blocks], counts)
-    return totals.T
+def _path_figures(blocks: list[Block], n_paths: int) -> list[np.ndarray]:
+    """Return each path's blocks, characters, characters outside links, and its two ratios.
 
-
-def _zone_weights(zones: np.ndarray, prose_chars: np.ndarray) -> np.ndarray:
-    plain_weight = OUTSIDE_ARTICLE_WEIGHT if prose_chars[zones == ARTICLE].any() else 1.0
-    return (zones == ARTICLE) + plain_weight * (zones == PLAIN)
-
-
-def _smooth(paths: list[TagPath], fused: np.ndarray) -> np.ndarray:
+    The ratios are the length and the punctuation of a typical block. Blocks count by their prose,
+    so that a few short paragraphs do not make an article look like a menu.
+    """
+    owners = [block.path for block in blocks]
+    chars = np.array([len(block.text) for block in blocks])
+    prose = chars - [block.link_chars for block in blocks]
+    marks = np.array([sum(map(block.text.count, PUNCTUATION)) for block in blocks])
+    totals = [np.bincount(owners, part, n_paths) for part in (None, chars, prose)]
+    weighted = [np.bincount(owners, prose * part, n_paths) for part in (prose, marks)]
+    return [*totals, *(weighted / np.maximum(totals[-1], 1))]
+
+
+def _place_weights(paths: list[TagPath], prose_chars: np.ndarray) -> np.ndarray:
+    """Return what the text of each path counts for, going by where it stands."""
+    zones = np.array([path.zone for path in paths])
+    likeliest = zones[prose_chars > 0].max(initial=PLAIN)
+    weights = np.where(zones >= likeliest, 1.0, OUTSIDE_ARTICLE_WEIGHT * (zones >= PLAIN))
+    headed = {path.parent for path in paths if path.is_headline}
+    for number, path in enumerate(paths):
+        if number in headed or path.parent in headed:
+            headed.add(number)
+            weights[number] *= HEADLINE_WEIGHT
+    return weights
+
+
+def _smooth(paths: list[TagPath], fused: np.ndarray, n_blocks: np.ndarray) -> np.ndarray:
     """Let headings, lists and quotations share the evidence of the paragraphs beside them.
 
-    A container pools the evidence of the paths directly under it, or of all under it within a
-    marked article. Each path then takes the best pool on its way to the root.
+    A container pools the evidence of the paths directly under it, seeing through wrappers of one
+    block, or of all under it within a marked article. Each path then takes the best pool on its
+    way to the root, and a headline the best in its container.
     """
-    own = fused.tolist()
-    pooled = list(own)
+    own, blocks_below = fused.tolist(), n_blocks.tolist()
+    pooled, best_below = list(own), list(own)
     for number in range(len(paths) - 1, 0, -1):
-        parent, zone = paths[number]
+        parent, zone, _ = paths[number]
+        blocks_below[parent] += blocks_below[number]
+        best_below[parent] = max(best_below[parent], best_below[number], pooled[number])
         if zone == paths[parent].zone:
-            pooled[parent] += pooled[number] if zone == ARTICLE else own[number]
-    for number, (parent, _) in enumerate(paths):
-        pooled[number] = max(pooled[number], pooled[parent])
+            is_see_through = zone >= MAIN or blocks_below[number] == 1
+            pooled[parent] += pooled[number] if is_see_through else own[number]
+    for number, (parent, _, is_headline) in enumerate(paths):
+        pooled[number] = max(pooled[number], pooled[parent], is_headline * best_below[parent])
     return np.array(pooled)

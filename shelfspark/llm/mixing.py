@@ -78,7 +78,7 @@ def mix_sources(
     first. An empty table gives no rows.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
-    key = _exponential_key(quality, seed)
+    key = exponential_key(quality, seed)
     key_slice = F.floor(F.log2(key) * SLICES_PER_DOUBLING)
     slices = materialise(
         documents.groupBy("source", key_slice.alias("slice")).agg(F.sum(size).alias("size"))
@@ -108,7 +108,8 @@ def repeat_rows(mixed: DataFrame) -> DataFrame:
     return mixed.where(F.col("copies") > 0).withColumn("epoch", F.explode(epochs))
 
 
-def _exponential_key(quality: Column, seed: int) -> Column:
+def exponential_key(quality: Column, seed: int) -> Column:
+    """Return an exponential draw fixed by `doc_id` and the seed, divided by the quality."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
     weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY))
     return -F.log(uniform) / F.least(weight, F.lit(1 / LEAST_QUALITY))
