@@ -76,6 +76,7 @@ class RatingBlocks(ExitStack):
         ).first()
         self._layout = plan_layout(self._spark, n_pairs, PAIRS_WORTH_A_TASK)
         self._has_split_ids = largest > self._limits.key_rows
+        self._last_step = self.enter_context(ExitStack())
         self.packed = self.enter_context(cached(self._pack(self._with_parts(rows, sizes))))
 
     def ids(self) -> DataFrame:
@@ -84,7 +85,9 @@ class RatingBlocks(ExitStack):
         return ids.distinct() if self._has_split_ids else ids
 
     def solve(self, fixed: DataFrame, n_fixed: int, models: Sequence[Ridge]) -> DataFrame:
-        """Return each `id` with its `n_ratings` and best `features`; read it inside the context.
+        """Return each `id` with its `n_ratings` and best `features`.
+
+        Read the result inside the context, and before the next call, which releases its broadcast.
 
         Args:
             fixed: `id` and `features` of the other side; every rated id must be there.
@@ -93,7 +96,8 @@ class RatingBlocks(ExitStack):
         """
         if self._limits.can_broadcast(n_fixed, sum(model.rank for model in models)):
             shared = self._spark.sparkContext.broadcast(vectors_by_id(fixed.toArrow()))
-            self.callback(shared.destroy)
+            self._last_step.close()
+            self._last_step.callback(shared.destroy)
             apply = partial(self._apply_with_broadcast, shared)
         else:
             apply = partial(self._apply_with_routing, fixed)
