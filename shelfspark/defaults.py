@@ -25,6 +25,7 @@ N_CLASSES = 6
 HIDDEN_LAYERS = (32, 10, 10)
 EPOCHS = 20
 BATCH_SIZE = 32
+BLOCK_EXAMPLES = 8000
 
 # The request that a job answers when it is given none.
 SAMPLE_USER = 100

@@ -25,6 +25,12 @@ def _classified_test_set(spark: SparkSession, data_dir: str, model_dir: str | No
     return serving_network(spark, data_dir, model_dir).classify(test)
 
 
+def _train_and_classify(examples: DataFrame, epochs: int, seed: int) -> DataFrame:
+    train, test = train_and_test(examples)
+    network = fit_network(train, epochs=epochs, seed=seed, allow_empty=True).network
+    return classifier.classify_if_trained(network, test)
+
+
 def classifier_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn ratings into inputs and one-hot labels, which have the same length in both sets."""
     examples = classifier.examples(read_table(spark, data_dir, "ratings"))
@@ -70,20 +76,19 @@ def classifier_history(
     """Follow the ReLU network's training loss and accuracy from epoch to epoch."""
     with scratch_scope(spark):
         train, _ = train_and_test(materialise(_examples(spark, data_dir)))
-        return fit_network(train, epochs=epochs, seed=seed).history
+        return fit_network(train, epochs=epochs, seed=seed, allow_empty=True).history
 
 
 def classifier_test_predictions(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, epochs: int = EPOCHS, seed: int = SEED
 ) -> DataFrame:
     """Train the ReLU network and give its class probabilities for every held-out example."""
-    train, test = train_and_test(materialise(_examples(spark, data_dir)))
-    classified = fit_network(train, seed=seed).network.classify(test)
+    classified = _train_and_classify(materialise(_examples(spark, data_dir)), epochs, seed)
     return classified.select(*PAIR, "label", "n_examples", "probability", "predicted_rating")
 
 
 def classifier_with_book_features(
-    spark: SparkSession, data_dir: str, *, seed: int = SEED
+    spark: SparkSession, data_dir: str, *, epochs: int = EPOCHS, seed: int = SEED
 ) -> DataFrame:
     """Test whether the network does better when it knows a book's tags and authors."""
     by_ids = materialise(_examples(spark, data_dir))
@@ -92,8 +97,7 @@ def classifier_with_book_features(
     baseline = classifier.class_share_log_loss(train_counts, test_counts)
 
     def trial(feature_set: str, examples: DataFrame) -> DataFrame:
-        train, test = train_and_test(examples)
-        classified = fit_network(train, seed=seed).network.classify(test)
+        classified = _train_and_classify(examples, epochs, seed)
         return classifier.classification_metrics(classified).select(
             F.lit(feature_set).alias("feature_set"),
             F.lit(int(train_counts.sum())).cast("bigint").alias("n_train"),
