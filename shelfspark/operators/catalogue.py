@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import lookup, restricted_to
+from shelfspark.sources.folders import materialise
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -100,8 +101,9 @@ def tag_id_lists(book_tags: DataFrame) -> DataFrame:
 
 def with_tags(rows: DataFrame, book_tags: DataFrame, tag_names: DataFrame) -> DataFrame:
     """Replace `ext_id` by `tags`: names in tag id order, repeats kept, nameless tags left out."""
-    named = with_tag_names(tag_links(book_tags), tag_names, "inner")
-    joined = lookup(rows, _lists_in_tag_order(named, "tag_name", "tags"), "ext_id", "left")
+    named = with_tag_names(tag_links(restricted_to(book_tags, rows, "ext_id")), tag_names, "inner")
+    lists = materialise(_lists_in_tag_order(named, "tag_name", "tags"))
+    joined = lookup(rows, lists, "ext_id", "left")
     kept = [column for column in rows.columns if column != "ext_id"]
     return joined.selectExpr(*kept, "coalesce(tags, array()) AS tags")
 

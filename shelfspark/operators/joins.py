@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from shelfspark.sizing import Limits, estimated_bytes, join_broadcast_bytes, max_tasks
 from shelfspark.sources.folders import materialise
@@ -14,6 +15,12 @@ from shelfspark.sources.folders import materialise
 # joined unsalted.
 MAX_HOT_KEYS = 10_000
 
+# Hot keys are found in a sample that holds about this many rows of a key that is only just hot.
+SAMPLED_PER_HOT_KEY = 100
+
+# So few keys are written into the filter of a scan, where sorted Parquet can skip to them.
+MAX_LISTED_KEYS = 2000
+
 # The broadcast threshold counts compressed bytes, so a measured size may be this many times it.
 UNPACKING_FACTOR = 8
 
@@ -28,8 +35,8 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table that has few rows per key, without sending a hot key to one task.
 
-    A table under Spark's broadcast threshold is joined in place. Beyond it, the rows of each hot
-    key, null included, are salted over several tasks and the table's matching rows are copied.
+    A table that `fits_broadcast` is joined in place. Otherwise the rows of each hot key, null
+    included, are salted over several tasks and the table's matching rows are copied.
 
     Args:
         how: 'inner', 'left', 'semi' or 'anti'.
@@ -51,13 +58,13 @@ def lookup_all(
     small, large = [], []
     for table, on in tables:
         keys = [on] if isinstance(on, str) else list(on)
-        (small if _fits_broadcast(table) else large).append((table, keys))
+        (small if fits_broadcast(table) else large).append((table, keys))
     if large and costly_rows:
         rows = materialise(rows)
 
     joined = rows
     for table, keys in large:
-        joined = _salted_join(joined, table, keys, how, _hot_keys(rows, keys))
+        joined = _salted_join(joined, table, keys, how, hot_keys(rows, keys))
     for table, keys in small:
         joined = joined.join(F.broadcast(table), keys, how)
     return joined
@@ -68,48 +75,97 @@ def restricted_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).distinct(), key, "semi").select(*rows.columns)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Check a table against the session's broadcast threshold.
+def point_read(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the rows that match distinct `keys`, reading little of a table sorted by the first."""
+    leading = keys.columns[0]
+    listed = keys.select(leading).distinct().limit(MAX_LISTED_KEYS + 1)
+    values = [value for (value,) in listed.collect() if value is not None]
+    if len(values) < MAX_LISTED_KEYS:
+        rows = rows.where(F.col(leading).isin(values))
+    return lookup(rows, keys, keys.columns, "semi").select(*rows.columns)
+
 
-    Spark's estimate says little about vectors, which may compress to almost nothing, or about
-    their ids, to which it credits most of the file. Such tables are measured.
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the session's broadcast threshold.
+
+    Spark's own estimate counts bytes on disk, where texts, lists and vectors may compress to almost
+    nothing. It serves only to rule out a table that is hopelessly large.
+    """
+    threshold = join_broadcast_bytes(table.sparkSession)
+    if estimated_bytes(table) > HOPELESS_FACTOR * threshold:
+        return False
+    row_bytes = sum((_bytes_of(table[f.name], f.dataType) for f in table.schema), F.lit(16))
+    return (table.select(F.sum(row_bytes)).first()[0] or 0) <= UNPACKING_FACTOR * threshold
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """Return about the room that a value takes in a row, as a number if its type fixes that."""
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0)).cast("long")
+    if isinstance(kind, StructType):
+        return 8 + sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(F.map_entries(value), ArrayType(entry))
+    if not isinstance(kind, ArrayType):
+        return 8
+    if isinstance(each := _bytes_of(value[0], kind.elementType), int):
+        inside = each * F.array_size(value).cast("long")
+    else:
+        nothing = F.lit(0).cast("long")
+        inside = F.aggregate(value, nothing, lambda n, item: n + _bytes_of(item, kind.elementType))
+    return 8 + F.coalesce(inside, F.lit(0))
+
+
+def hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+    """Return the largest keys as `_hot_<key>` columns with their numbers of `_salts`, if any.
+
+    They are counted in a sample, since a full count of a nearly unique key would shuffle every row.
+    The list is fetched, so that both sides of a join are sure to see the same one.
     """
-    threshold, estimate = join_broadcast_bytes(table.sparkSession), estimated_bytes(table)
-    limit = UNPACKING_FACTOR * threshold
-    vectors = [name for name, kind in table.dtypes if kind == "array<double>"]
-    is_id_list = [kind for _, kind in table.dtypes] == ["bigint"]
-    is_doubtful = bool(vectors) or (is_id_list and estimate > threshold)
-    if not is_doubtful or estimate > HOPELESS_FACTOR * threshold:
-        return estimate <= threshold
-    words = [str(2 + len(table.columns)), *(f"greatest(size({name}), 0)" for name in vectors)]
-    return table.selectExpr(f"8 * coalesce(sum({' + '.join(words)}), 0)").first()[0] <= limit
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Return the largest keys as `_hot_<key>` columns, with the number of salts for each."""
     spark = rows.sparkSession
     key_rows = Limits.of(spark).key_rows
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _size")).where(f"_size > {key_rows}")
-    return (
-        sizes.orderBy(F.desc("_size"), *keys)
+    share = min(SAMPLED_PER_HOT_KEY / key_rows, 1.0)
+    hot = (
+        rows.select(*keys)
+        .sample(share, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / (share * key_rows)).alias("_salts"))
+        .where("_salts > 1")
+        .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(
             *(f"{key} AS _hot_{key}" for key in keys),
-            f"least(ceil(_size / {key_rows}), {4 * max_tasks(spark)}) AS _salts",
+            f"least(_salts, {4 * max_tasks(spark)}) AS _salts",
         )
     )
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if len(found) else None
 
 
-def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame
-) -> DataFrame:
-    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+def with_salt(rows: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFrame:
+    """Add `_salt`, which spreads the rows of each of the `hot_keys` and is 0 for all others."""
+    if hot is None:
+        return rows.withColumn("_salt", F.lit(0))
     # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
-    salted = rows.join(F.broadcast(hot), is_hot, "left").select(
-        *rows.columns, F.coalesce(salt, F.lit(0)).alias("_salt")
-    )
-    copied = table.join(F.broadcast(hot), is_hot, "left").select(
-        *table.columns, F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
-    )
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    marked = _marked(rows, keys, hot)
+    return marked.select(*rows.columns, F.coalesce(salt, F.lit(0)).alias("_salt"))
+
+
+def _marked(rows: DataFrame, keys: list[str], hot: DataFrame) -> DataFrame:
+    is_hot = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+    return rows.join(F.broadcast(hot), is_hot, "left")
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: DataFrame | None
+) -> DataFrame:
+    if hot is not None:
+        every_salt = F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt")
+        table = _marked(table, keys, hot).select(*table.columns, every_salt)
+        rows, keys = with_salt(rows, keys, hot), [*keys, "_salt"]
+    if estimated_bytes(table) <= join_broadcast_bytes(table.sparkSession):
+        # It only looks small, and Spark would broadcast it after all.
+        table = table.hint("merge")
+    return rows.join(table, keys, how).drop("_salt")

@@ -14,11 +14,14 @@ Order = Sequence[Column | str]
 
 
 def top_per_group(rows: DataFrame, group: str, order: Order, k: int = TOP_K) -> DataFrame:
-    """Keep each group's first k rows and number them in `rank`, from 1.
+    """Keep each non-null group's first k rows and number them in `rank`, from 1.
 
     Spark applies the limit before the shuffle as well as after it, so a task passes on at most
-    k rows of a hot group. For k above 1,000, raise `spark.sql.optimizer.windowGroupLimitThreshold`.
+    k rows of a hot group. It does not for a very large k, which goes through `rank_within`.
     """
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        best = rank_within(rows.drop("rank"), group, order).where(f"rank <= {k:d}")
+        return best.withColumn("rank", F.col("rank").cast("int"))
     place = F.row_number().over(Window.partitionBy(group).orderBy(*order))
     return rows.withColumn("rank", place).where(f"rank <= {k:d}")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -71,14 +72,20 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def join_broadcast_bytes(spark: SparkSession) -> int:
     """Return `spark.sql.autoBroadcastJoinThreshold`, which is negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _byte_setting(spark: SparkSession, key: str) -> int:
+    """Read a size that Spark lets users write as `10485760b`, `10m` or `10MB`."""
+    number, unit = re.search(r"(-?\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Repartition ahead of heavy per-row work if the input is too small to occupy every core."""
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    split_bytes = _byte_setting(spark, "spark.sql.files.maxPartitionBytes")
     if estimated_bytes(frame) >= cores * split_bytes:
         return frame
     return frame.repartition(cores, *keys)

@@ -1,6 +1,7 @@
 """Building inputs and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -86,6 +87,13 @@ def run_sql(data_dir, sql):
         return database.sql(sql).to_arrow_table()
 
 
+def shuffled_columns(table, capsys):
+    """Return the names of the columns that each shuffle in a frame's plan moves."""
+    table.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def vectors_of(table, key):
     """Return a vector frame as a dictionary of arrays."""
     return {row[key]: np.array(row.features) for row in table.collect()}

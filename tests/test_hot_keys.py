@@ -1,5 +1,7 @@
 """Joins and ranks stay right, and stay spread out, when one key holds much of the table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,9 +41,14 @@ def test_a_lookup_spreads_exact_copies(spark, tight_limits):
 
 
 def is_salted(spark, rows, table, threshold, capsys):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
-        lookup(rows, table, "key", "left").explain()
-    return "_salt" in capsys.readouterr().out
+    limits = {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.shelfspark.keyRows": 500}
+    with settings(spark, limits):
+        joined = lookup(rows, table, "key", "left")
+        joined.explain()
+        digest = "bit_xor(xxhash64(to_json(struct(*))))"
+        both = joined, rows.join(table, "key", "left")
+        assert len({result.selectExpr(digest).first() for result in both}) == 1
+    return bool(re.search("SortMergeJoin.*_salt", capsys.readouterr().out))
 
 
 def test_an_overestimated_id_list_is_broadcast_if_its_count_allows(spark, skewed, capsys):
@@ -56,6 +63,20 @@ def test_vectors_that_only_look_small_on_disk_are_not_broadcast(spark, skewed, c
     assert not is_salted(spark, skewed, zeros, 1_000_000, capsys)
 
 
+@pytest.mark.parametrize(
+    "value",
+    [
+        "repeat('title ', 800)",
+        "IF(id = 7, array_repeat('tag', 400000), array())",
+        "array(named_struct('titles', map(1, repeat('title ', 800))))",
+    ],
+)
+def test_texts_that_only_look_small_on_disk_are_not_broadcast(spark, skewed, capsys, value):
+    table = materialise(spark.range(1000).selectExpr("id AS key", f"{value} AS payload"))
+    assert is_salted(spark, skewed, table, 2 * estimated_bytes(table), capsys)
+    assert not is_salted(spark, skewed, table, 1_000_000, capsys)
+
+
 def test_a_lookup_refuses_joins_that_copying_would_spoil(spark, skewed):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, skewed, "key", "full")
@@ -76,3 +97,9 @@ def test_the_top_of_each_group_is_cut_before_the_shuffle(skewed, capsys):
     top_per_group(skewed, "key", ["value", "id"], 3).explain()
     below_the_shuffle = capsys.readouterr().out.split("Exchange")[1]
     assert "WindowGroupLimit" in below_the_shuffle
+
+
+def test_a_very_long_top_list_equals_that_of_one_window(skewed):
+    rows = skewed.where("key IS NOT NULL")
+    ranked = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id) AS rank")
+    assert_same_rows(top_per_group(rows, "key", ["id"], 1500), ranked.where("rank <= 1500"))
