@@ -48,12 +48,20 @@ def member_sums(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return sums
 
 
-def spread_out_picks(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Draw up to k distinct rows by k-means++ (Arthur and Vassilvitskii, 2007)."""
+def exponential_draws(tickets: np.ndarray, round_no: int) -> np.ndarray:
+    """Turn 64-bit hashes into exponential draws, different ones in each round (by SplitMix64)."""
+    mixed = tickets + np.uint64(round_no * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+
+
+def spread_out_picks(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Draw up to k distinct rows by weighted k-means++ (Arthur and Vassilvitskii, 2007)."""
     random = np.random.default_rng(seed)
     picks, gaps = [], np.ones(len(sample))
-    while len(picks) < k and gaps.any():
-        picks.append(random.choice(len(sample), p=gaps / gaps.sum()))
+    while len(picks) < k and (chances := gaps * weights).any():
+        picks.append(random.choice(len(sample), p=chances / chances.sum()))
         offsets = sample - sample[picks[-1]]
         to_pick = np.einsum("ij,ij->i", offsets, offsets)
         gaps = to_pick if len(picks) == 1 else np.minimum(gaps, to_pick)

@@ -5,26 +5,25 @@ Distances are squared Euclidean, on vectors as they are, and ties go to the lowe
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.defaults import KMEANS_ITERATIONS, N_CLUSTERS, SEED
-from shelfspark.functions.vectors import to_ml_vector
-from shelfspark.kernels.arrays import to_matrix, unit_rows
+from shelfspark.kernels.arrays import to_lists, to_matrix, unit_rows
 from shelfspark.kernels.centres import (
+    exponential_draws,
     member_sums,
     nearest_centres,
     silhouettes,
     spread_out_picks,
     squared_gaps,
 )
-from shelfspark.operators.sampling import sample_vectors
 from shelfspark.operators.totals import sum_task_results, with_totals
 from shelfspark.operators.vector_stats import dimension_stats
 from shelfspark.sizing import spread
@@ -32,7 +31,9 @@ from shelfspark.sources.folders import cached
 from shelfspark.sources.schemas import ddl, schema_of
 from shelfspark.sources.tables import parameter_rows, small_table
 
-SEEDING_CANDIDATES = 2000
+# Seeding draws this many candidates per wanted centre in each of its rounds.
+OVERSAMPLING = 2
+SEEDING_ROUNDS = 3
 
 
 @dataclass(frozen=True)
@@ -66,68 +67,116 @@ class Centres:
 
 def fit_centres(
     vectors: DataFrame,
+    key: str,
     k: int = N_CLUSTERS,
     seed: int = SEED,
     max_iterations: int = KMEANS_ITERATIONS,
+    *,
+    by_direction: bool = False,
 ) -> Centres:
-    """Learn k centres from `features`, or fewer if there are not that many distinct vectors."""
-    if vectors.isEmpty():
-        return Centres.numbered(np.empty((0, 0)))
-    # The block solver fails when it is given fewer vectors than centres.
-    estimator = KMeans(k=k, maxIter=max_iterations, seed=seed, tol=0.0, solver="row")
-    model = estimator.fit(vectors.select(to_ml_vector("features").alias("features")))
-    return Centres.numbered(np.array(model.clusterCenters()))
+    """Learn k centres from `features`, or fewer if there are not that many distinct vectors.
 
+    The seed and the unique `key` of each vector fix the result, whatever the partitioning. With
+    `by_direction`, vectors count at unit length.
+    """
+    with cached(_packed(vectors, F.xxhash64(F.lit(seed), key), by_direction)) as blocks:
+        n_blocks = blocks.count()
+        return _refined(blocks, n_blocks, [_seeded(blocks, n_blocks, k, seed)], max_iterations)[0]
 
-def seed_centres(
-    vectors: DataFrame, key: str, k: int, seed: int = SEED, *, by_direction: bool = False
-) -> Centres:
+
+def seed_centres(vectors: DataFrame, key: str, k: int, seed: int = SEED) -> Centres:
     """Pick up to k distinct, well-spread vectors to start from; any first few are spread too."""
-    sample = to_matrix(sample_vectors(vectors, key, SEEDING_CANDIDATES + 2 * k, seed))
-    sample = unit_rows(sample) if by_direction else sample
-    return Centres.numbered(spread_out_picks(sample, k, seed))
+    return fit_centres(vectors, key, k, seed, max_iterations=0)
 
 
 def refine_centres(
-    vectors: DataFrame,
-    starts: Sequence[Centres],
-    max_iterations: int = KMEANS_ITERATIONS,
-    *,
-    by_direction: bool = False,
+    vectors: DataFrame, starts: Sequence[Centres], max_iterations: int = KMEANS_ITERATIONS
 ) -> list[Centres]:
     """Move each centre to the mean of its vectors until none moves; empty centres stay.
 
     Unlike `pyspark.ml`, this starts from given centres and keeps their ids, and one pass over
-    the vectors advances all the `starts`. With `by_direction`, vectors count at unit length.
+    the vectors advances all the `starts`.
     """
+    with cached(_packed(vectors, F.lit(0))) as blocks:
+        return _refined(blocks, blocks.count(), starts, max_iterations)
+
+
+def _packed(vectors: DataFrame, ticket: Column, by_direction: bool = False) -> DataFrame:
+    """Pack vectors into blocks, which reach NumPy as one copy of bytes on every pass."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            matrix = to_matrix(batch["features"])
+            matrix, tickets = to_matrix(batch["features"]), np.asarray(batch["ticket"])
             matrix = unit_rows(matrix) if by_direction else matrix
-            yield pa.record_batch({"block": [matrix.tobytes()]})
+            yield pa.record_batch({"block": [matrix.tobytes()], "tickets": [tickets.tobytes()]})
+
+    rows = spread(vectors.select("features", ticket.cast("long").alias("ticket")))
+    return rows.mapInArrow(pack, "block binary, tickets binary")
 
+
+def _seeded(blocks: DataFrame, n_blocks: int, k: int, seed: int) -> Centres:
+    """Seed by k-means|| (Bahmani et al., 2012), in which every vector has its chance."""
+    if not n_blocks:
+        return Centres.numbered(np.empty((0, 0)))
+    candidates = _draw_distant(blocks, None, OVERSAMPLING * k, 0)
+    for round_no in itertools.count(1):
+        drawn = _draw_distant(blocks, candidates, OVERSAMPLING * k, round_no)
+        candidates = np.vstack([candidates, *drawn])
+        if not len(drawn) or (round_no + 1 >= SEEDING_ROUNDS and len(candidates) >= k):
+            break
+    sizes = _member_sums(blocks, n_blocks, [candidates])[:, -1]
+    return Centres.numbered(spread_out_picks(candidates, sizes, k, seed))
+
+
+def _draw_distant(
+    blocks: DataFrame, chosen: np.ndarray | None, count: int, round_no: int
+) -> np.ndarray:
+    """Draw vectors with chances in proportion to their squared distance from the chosen ones."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, tickets in zip(batch["block"], batch["tickets"]):
+                draws = exponential_draws(np.frombuffer(tickets.as_py(), np.uint64), round_no)
+                vectors = np.frombuffer(block.as_py()).reshape(len(draws), -1)
+                bids = 1 / draws
+                if chosen is not None:
+                    bids *= squared_gaps(vectors, chosen[nearest_centres(vectors, chosen)])
+                best = np.argsort(-bids)[:count]
+                yield pa.record_batch({"bid": bids[best], "features": to_lists(vectors[best])})
+
+    bids = blocks.mapInArrow(draw, "bid double, features array<double>").where("bid > 0")
+    winners = bids.orderBy(F.desc("bid")).limit(count).toArrow()
+    return np.unique(to_matrix(winners["features"]), axis=0)
+
+
+def _refined(
+    blocks: DataFrame, n_blocks: int, starts: Sequence[Centres], max_iterations: int
+) -> list[Centres]:
     points = [start.points for start in starts]
-    # Packed blocks reach NumPy as one copy of bytes, not value by value, on every pass.
-    with cached(spread(vectors.select("features")).mapInArrow(pack, "block binary")) as blocks:
-        n_blocks = blocks.count()
-        moving = list(range(len(starts))) if n_blocks else []
-        for _ in range(max_iterations):
-            if not moving:
-                break
-            means = dict(zip(moving, _cluster_means(blocks, n_blocks, [points[i] for i in moving])))
-            moving = [i for i in moving if not np.array_equal(means[i], points[i])]
-            points = [means.get(i, previous) for i, previous in enumerate(points)]
+    moving = list(range(len(starts))) if n_blocks else []
+    for _ in range(max_iterations):
+        if not moving:
+            break
+        means = dict(zip(moving, _cluster_means(blocks, n_blocks, [points[i] for i in moving])))
+        moving = [i for i in moving if not np.array_equal(means[i], points[i])]
+        points = [means.get(i, previous) for i, previous in enumerate(points)]
     return [Centres(start.ids, final) for start, final in zip(starts, points)]
 
 
 def _cluster_means(blocks: DataFrame, n_blocks: int, sets: list[np.ndarray]) -> list[np.ndarray]:
     """Make one k-means step for each set of centres."""
-    rank = sets[0].shape[1]
-    ends = np.cumsum([len(centres) for centres in sets])
+    sums = _member_sums(blocks, n_blocks, sets)
+    sizes = sums[:, -1:]
+    means = np.divide(sums[:, :-1], sizes, out=np.vstack(sets), where=sizes > 0)
+    return np.split(means, np.cumsum([len(centres) for centres in sets])[:-1])
+
+
+def _member_sums(blocks: DataFrame, n_blocks: int, sets: list[np.ndarray]) -> np.ndarray:
+    """Return the `member_sums` of all blocks, for one set of centres below the other."""
+    rank, n_centres = sets[0].shape[1], sum(map(len, sets))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((ends[-1], rank + 1))
+        sums = np.zeros((n_centres, rank + 1))
         for batch in batches:
             for block in batch["block"]:
                 vectors = np.frombuffer(block.as_py()).reshape(-1, rank)
@@ -135,11 +184,8 @@ def _cluster_means(blocks: DataFrame, n_blocks: int, sets: list[np.ndarray]) ->
         if sums.any():
             yield pa.record_batch({"values": [sums.ravel()]})
 
-    partial_sums = blocks.mapInArrow(add_up, "values array<double>")
-    sums = sum_task_results(partial_sums, n_blocks, ends[-1] * (rank + 1)).reshape(-1, rank + 1)
-    sizes = sums[:, -1:]
-    means = np.divide(sums[:, :-1], sizes, out=np.vstack(sets), where=sizes > 0)
-    return np.split(means, ends[:-1])
+    partial_sums = blocks.select("block").mapInArrow(add_up, "values array<double>")
+    return sum_task_results(partial_sums, n_blocks, n_centres * (rank + 1)).reshape(-1, rank + 1)
 
 
 def assign_clusters(

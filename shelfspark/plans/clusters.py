@@ -191,7 +191,7 @@ def kmeans_books(
     Writes `cluster_centres`, which other queries take as their `centres_dir`.
     """
     vectors = serving_books(spark, data_dir, model_dir)
-    centres = kmeans.fit_centres(vectors, n_clusters, seed)
+    centres = kmeans.fit_centres(vectors, "book_id", n_clusters, seed)
     OutputFolder(spark, out_dir)["cluster_centres"].publish(centres.to_table(spark))
     return _book_costs(vectors, centres)
 
@@ -210,7 +210,7 @@ def kmeans_users(
     Writes `user_cluster_centres`.
     """
     vectors = serving_users(spark, data_dir, model_dir)
-    centres = kmeans.fit_centres(vectors, n_clusters, seed)
+    centres = kmeans.fit_centres(vectors, "user_id", n_clusters, seed)
     OutputFolder(spark, out_dir)["user_cluster_centres"].publish(centres.to_table(spark))
     return assign_clusters(vectors, centres)
 

@@ -13,7 +13,14 @@ from shelfspark.operators.kmeans import Centres
 from shelfspark.plans import clusters, clusters_sql
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table, small_table
-from tests.helpers import assert_matches_sql, vector_frame, vectors_of, write_tables
+from tests.helpers import (
+    TIGHT_LIMITS,
+    assert_matches_sql,
+    settings,
+    vector_frame,
+    vectors_of,
+    write_tables,
+)
 
 
 def distances(matrix, centres):
@@ -95,16 +102,30 @@ def test_the_elbow_lies_farthest_below_the_diagonal(spark, costs, scores, elbow)
 def test_far_apart_blobs_are_recovered(spark):
     matrix = 20 * np.eye(8)[np.arange(150) % 3] + np.random.default_rng(0).normal(size=(150, 8))
     vectors = vector_frame(spark, "id", range(150), matrix)
-    assigned = kmeans.assign_clusters(vectors, kmeans.fit_centres(vectors, 3)).collect()
+    assigned = kmeans.assign_clusters(vectors, kmeans.fit_centres(vectors, "id", 3)).collect()
     pairings = {(row.id % 3, row.cluster_id) for row in assigned}
     assert len(pairings) == len({cluster for _, cluster in pairings}) == 3
 
 
 def test_there_are_no_more_centres_than_distinct_vectors(spark):
     vectors = vector_frame(spark, "id", range(6), [[1, 2], [3, 4]] * 3)
-    for centres in (kmeans.fit_centres(vectors, 10), kmeans.seed_centres(vectors, "id", 10)):
-        assert sorted(centres.points.tolist()) == [[1, 2], [3, 4]]
-    assert len(kmeans.fit_centres(vectors.limit(0)).ids) == 0
+    for learn in (kmeans.fit_centres, kmeans.seed_centres):
+        assert sorted(learn(vectors, "id", 10).points.tolist()) == [[1, 2], [3, 4]]
+    assert len(kmeans.fit_centres(vectors.limit(0), "id").ids) == 0
+
+
+def test_the_seed_alone_decides_the_centres(spark, small_dir):
+    vectors = read_table(spark, small_dir, "book_vectors")
+    first = kmeans.fit_centres(vectors, "book_id").points
+    with settings(spark, TIGHT_LIMITS):
+        again = kmeans.fit_centres(vectors.repartition(3), "book_id").points
+    np.testing.assert_allclose(again, first, atol=1e-12)
+    assert not np.allclose(kmeans.fit_centres(vectors, "book_id", seed=1).points, first)
+
+
+def test_seeding_finds_a_few_distinct_vectors_among_many_copies(spark):
+    vectors = spark.range(60_000).selectExpr("id", "array(double(least(id, 9))) AS features")
+    assert sorted(kmeans.seed_centres(vectors, "id", 10).points.ravel()) == list(range(10))
 
 
 def test_learned_book_centres_are_the_means_of_their_books(spark, small_dir, tmp_path):
