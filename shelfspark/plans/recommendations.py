@@ -11,7 +11,7 @@ from shelfspark.operators.catalogue import with_titles
 from shelfspark.operators.factor_model import serving_books, serving_model, serving_users
 from shelfspark.operators.ratings import rating_counts
 from shelfspark.operators.recommend import Recommender, as_items, as_queries
-from shelfspark.operators.search import TARGET_RECALL, approximate_top
+from shelfspark.operators.search import Effort, approximate_top
 from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table, read_tables
@@ -21,9 +21,9 @@ def _titled(lists: DataFrame, data_dir: str) -> DataFrame:
     return with_titles(lists, read_table(lists.sparkSession, data_dir, "books"), costly_rows=True)
 
 
-def _nearly_nearest(vectors: DataFrame, key: str, k: int, recall: float) -> DataFrame:
+def _nearly_nearest(vectors: DataFrame, key: str, k: int, effort: Effort) -> DataFrame:
     queries, items = as_queries(vectors, key), as_items(vectors, key)
-    return approximate_top(queries, items, k, cosine=True, exclude_self=True, recall=recall)
+    return approximate_top(queries, items, k, cosine=True, exclude_self=True, effort=effort)
 
 
 def recommend_all_users(
@@ -134,13 +134,15 @@ def recommend_all_users_approx(
     data_dir: str,
     *,
     k: int = TOP_K,
-    recall: float = TARGET_RECALL,
+    recall: float = Effort.recall,
+    trial_queries: int = Effort.trial_queries,
+    training_rounds: int = Effort.training_rounds,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give every user nearly their best books, scoring only a small part of the catalogue."""
     model = serving_model(spark, data_dir, model_dir)
     users, books = as_queries(model.users, "user_id"), as_items(model.books, "book_id")
-    lists = approximate_top(users, books, k, recall=recall)
+    lists = approximate_top(users, books, k, effort=Effort(recall, trial_queries, training_rounds))
     return lists.toDF("user_id", "rank", "book_id", "score")
 
 
@@ -149,11 +151,14 @@ def similar_books_approx(
     data_dir: str,
     *,
     k: int = TOP_K,
-    recall: float = TARGET_RECALL,
+    recall: float = Effort.recall,
+    trial_queries: int = Effort.trial_queries,
+    training_rounds: int = Effort.training_rounds,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give every book nearly its most similar other books, without comparing every pair."""
-    lists = _nearly_nearest(serving_books(spark, data_dir, model_dir), "book_id", k, recall)
+    effort = Effort(recall, trial_queries, training_rounds)
+    lists = _nearly_nearest(serving_books(spark, data_dir, model_dir), "book_id", k, effort)
     return lists.toDF("query_id", "rank", "book_id", "similarity")
 
 
@@ -162,9 +167,12 @@ def similar_users_approx(
     data_dir: str,
     *,
     k: int = TOP_K,
-    recall: float = TARGET_RECALL,
+    recall: float = Effort.recall,
+    trial_queries: int = Effort.trial_queries,
+    training_rounds: int = Effort.training_rounds,
     model_dir: str | None = None,
 ) -> DataFrame:
     """Give every user nearly the other readers of most similar taste."""
-    lists = _nearly_nearest(serving_users(spark, data_dir, model_dir), "user_id", k, recall)
+    effort = Effort(recall, trial_queries, training_rounds)
+    lists = _nearly_nearest(serving_users(spark, data_dir, model_dir), "user_id", k, effort)
     return lists.toDF("user_id", "rank", "neighbour_id", "similarity")
