@@ -1,4 +1,8 @@
-"""Load delivered CSV: the `csv_lines` table of the data folder, or the files at `csv_path`."""
+"""Load delivered CSV: the `csv_lines` table of the data folder, or the files at `csv_path`.
+
+Deliveries into one `out_dir` add up, and a file that was loaded before adds nothing. A loader
+returns the rows of the delivery that it was given.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.ingest import csv_headers, csv_lines
-from shelfspark.ingest.csv_files import read_delivery
+from shelfspark.ingest.csv_files import Delivery, read_delivery
 from shelfspark.ingest.csv_lines import BOOK_TAGS, BOOKS, RATINGS, TAGS, LineFormat
+from shelfspark.ingest.deliveries import load_once
 from shelfspark.operators import catalogue
 from shelfspark.operators.joins import lookup
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table
 
 
-def _lines(
+def _delivery(
     spark: SparkSession, data_dir: str, kind: str, csv_path: str | None, out: OutputFolder
-) -> DataFrame:
+) -> Delivery:
     """Return the numbered lines of one kind; for files on disk, record which id each one got."""
     if csv_path is None:
-        return csv_lines.lines_of_kind(read_table(spark, data_dir, "csv_lines"), kind)
+        lines = csv_lines.lines_of_kind(read_table(spark, data_dir, "csv_lines"), kind)
+        files = lines.select("file_id").distinct()
+        return Delivery(lines, files.selectExpr("*", "concat('csv_lines:', file_id) AS path"))
     delivery = read_delivery(spark, csv_path)
-    out[f"{kind}_files"].publish(delivery.files)
-    return delivery.lines
+    return delivery._replace(files=out[f"{kind}_files"].publish(delivery.files))
 
 
 def _load_good_lines(
@@ -31,26 +37,33 @@ def _load_good_lines(
     line_format: LineFormat,
     csv_path: str | None,
     out_dir: str | None,
+    replace: bool,
 ) -> DataFrame:
     out = OutputFolder(spark, out_dir)
-    lines = _lines(spark, data_dir, line_format.kind, csv_path, out)
-    out[f"{line_format.kind}_quarantine"].publish(csv_lines.bad_lines(lines, line_format))
-    return out[line_format.table].publish(csv_lines.good_rows(lines, line_format))
+    delivery = _delivery(spark, data_dir, line_format.kind, csv_path, out)
+    out[f"{line_format.kind}_quarantine"].publish(csv_lines.bad_lines(delivery.lines, line_format))
+    rows = csv_lines.good_rows(delivery.lines, line_format)
+    return load_once(out[line_format.table], delivery, rows, replace)
 
 
 def load_ratings_csv(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Load headerless ratings files, refusing whole any file that has a malformed line.
 
     Writes `ratings`, and `ratings_refused_files` with the first bad line of each.
     """
     out = OutputFolder(spark, out_dir)
-    lines = _lines(spark, data_dir, RATINGS.kind, csv_path, out)
-    refused = csv_lines.first_bad_lines(csv_lines.bad_lines(lines, RATINGS))
+    delivery = _delivery(spark, data_dir, RATINGS.kind, csv_path, out)
+    refused = csv_lines.first_bad_lines(csv_lines.bad_lines(delivery.lines, RATINGS))
     refused = out["ratings_refused_files"].publish(refused)
-    accepted = lookup(lines, refused.select("file_id"), "file_id", "anti")
-    return out["ratings"].publish(csv_lines.good_rows(accepted, RATINGS))
+    accepted = lookup(delivery.lines, refused.select("file_id"), "file_id", "anti")
+    return load_once(out["ratings"], delivery, csv_lines.good_rows(accepted, RATINGS), replace)
 
 
 def ratings_bad_lines(
@@ -61,12 +74,17 @@ def ratings_bad_lines(
     Writes `ratings_quarantine`.
     """
     out = OutputFolder(spark, out_dir)
-    lines = _lines(spark, data_dir, RATINGS.kind, csv_path, out)
+    lines = _delivery(spark, data_dir, RATINGS.kind, csv_path, out).lines
     return out["ratings_quarantine"].publish(csv_lines.bad_lines(lines, RATINGS))
 
 
 def load_ratings_with_header(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Load ratings files by the column names in their headers.
 
@@ -74,52 +92,68 @@ def load_ratings_with_header(
     says why a file was not loaded.
     """
     out = OutputFolder(spark, out_dir)
-    lines = _lines(spark, data_dir, csv_headers.KIND, csv_path, out)
-    headers = out["ratings_headers"].publish(csv_headers.file_headers(lines))
-    parsed = csv_headers.parse_lines(lines, headers)
+    delivery = _delivery(spark, data_dir, csv_headers.KIND, csv_path, out)
+    headers = out["ratings_headers"].publish(csv_headers.file_headers(delivery.lines))
+    parsed = csv_headers.parse_lines(delivery.lines, headers)
     bad = parsed.where("reason IS NOT NULL").select("file_id", "line_no", "reason", "line")
     out[f"{csv_headers.KIND}_quarantine"].publish(bad)
-    return out["ratings"].publish(parsed.where("reason IS NULL").drop("line", "reason"))
+    good = parsed.where("reason IS NULL").drop("line", "reason")
+    return load_once(out["ratings"], delivery, good, replace)
 
 
 def infer_rating_file_schemas(
     spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Report each column of each ratings file with a header: its name, type and fill."""
-    lines = _lines(spark, data_dir, csv_headers.KIND, csv_path, OutputFolder(spark, out_dir))
-    return csv_headers.infer_schemas(lines)
+    delivery = _delivery(spark, data_dir, csv_headers.KIND, csv_path, OutputFolder(spark, out_dir))
+    return csv_headers.infer_schemas(delivery.lines)
 
 
 def load_books_csv(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Load catalogue files, honouring quotes, and return the ids, authors and titles.
 
     Writes all 23 columns as `books`, and the bad lines as `books_quarantine`.
     """
-    return _load_good_lines(spark, data_dir, BOOKS, csv_path, out_dir).select(
+    return _load_good_lines(spark, data_dir, BOOKS, csv_path, out_dir, replace).select(
         "file_id", "line_no", "book_id", "ext_id", "authors", "original_title", "title"
     )
 
 
 def load_tags_csv(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Load tag dictionary files; a quoted name may hold commas and quotes.
 
     Writes `tag_names` and `tags_quarantine`.
     """
-    return _load_good_lines(spark, data_dir, TAGS, csv_path, out_dir)
+    return _load_good_lines(spark, data_dir, TAGS, csv_path, out_dir, replace)
 
 
 def load_book_tags_csv(
-    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    out_dir: str | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Load the links from external book ids to tags; a bad count becomes null.
 
     Writes `book_tags` and `book_tags_quarantine`.
     """
-    return _load_good_lines(spark, data_dir, BOOK_TAGS, csv_path, out_dir)
+    return _load_good_lines(spark, data_dir, BOOK_TAGS, csv_path, out_dir, replace)
 
 
 def upsert_book_titles(
@@ -135,7 +169,7 @@ def upsert_book_titles(
         lambda: catalogue.titles(read_table(spark, data_dir, "books"))
     )
     delivered = (
-        csv_lines.good_rows(_lines(spark, data_dir, BOOKS.kind, csv_path, out), BOOKS)
+        csv_lines.good_rows(_delivery(spark, data_dir, BOOKS.kind, csv_path, out).lines, BOOKS)
         .groupBy("book_id")
         .agg(F.expr("max(struct(file_id, line_no, original_title)).original_title AS title"))
     )

@@ -84,14 +84,14 @@ def merge_feed_into_ratings(
 ) -> DataFrame:
     """Apply the feed's new, changed and withdrawn ratings.
 
-    Writes a new version of `merged_ratings`; the first run starts from `ratings`, and a later one
-    from the version before it. `applied_events` remembers each pair's latest event, so that a
-    late one in a later feed cannot undo it.
+    Writes `merged_ratings`: the current `ratings` under the events of all runs so far.
+    `applied_events` remembers each pair's latest event, so that a late one in a later feed cannot
+    undo it.
     """
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     out = OutputFolder(spark, out_dir)
-    applied, merged = out["applied_events"], out["merged_ratings"]
+    applied = out["applied_events"]
     if applied.latest():
         feed = feed.unionByName(applied.read(), allowMissingColumns=True)
     latest = applied.publish(latest_events(feed))
-    return merged.publish(apply_events(merged.read() if merged.latest() else ratings, latest))
+    return out["merged_ratings"].publish(apply_events(ratings, latest))

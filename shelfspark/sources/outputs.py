@@ -2,7 +2,8 @@
 
 Each version is a plain Parquet folder, `<table>/<number>-<attempt>/`. It counts once the empty
 marker `<table>/_commits/<number>-<attempt>` exists, so readers never see half-written data and
-a job that stops midway leaves the previous version in place.
+a job that stops midway leaves the previous version in place. A version replaces the table, unless
+it is labelled `ADDITION`; then its rows join those before it.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from shelfspark.sources.folders import child, create_marker, list_names, new_sha
 log = logging.getLogger(__name__)
 
 COMMITS = "_commits"
+ADDITION = "added"
 
 
 class Version(NamedTuple):
@@ -46,6 +48,12 @@ class VersionedFolder:
         """Return the newest complete version, if there is one."""
         return max(self.versions(), default=None)
 
+    def current_paths(self) -> list[str]:
+        """List the folders that make up the table: its last replacement and later additions."""
+        versions = self.versions()
+        replacements = [place for place, one in enumerate(versions) if one.label != ADDITION]
+        return [version.path for version in versions[max(replacements, default=0) :]]
+
     def latest_path(self) -> str:
         """Return the folder of the newest complete version, which must exist."""
         latest = self.latest()
@@ -73,8 +81,8 @@ class VersionedFolder:
         return self.spark.read.schema(frame.schema).parquet(folder).select(*frame.columns)
 
     def read(self) -> DataFrame:
-        """Read the newest version."""
-        return self.spark.read.parquet(self.latest_path())
+        """Read the table as it stands now, which must have a version."""
+        return self.spark.read.parquet(*self.current_paths() or [self.latest_path()])
 
     def read_or_publish(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the newest version, building the first one if there is none."""

@@ -1,6 +1,6 @@
 """Input tables: a data folder holds each as `<name>.parquet`, a file or a folder of files.
 
-Failing that, the newest written version under `<name>` is read, so the output folder of the CSV
+Failing that, the written table under `<name>` is read, so the output folder of the CSV
 loaders can serve as a data folder.
 """
 
@@ -26,20 +26,22 @@ def table_path(data_dir: str, name: str) -> str:
     return child(data_dir, f"{name}.parquet")
 
 
-def locate_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Return the path to read a table from."""
-    path = table_path(data_dir, name)
-    if exists(spark, path):
-        return path
-    written = VersionedFolder(spark, child(data_dir, name)).latest()
-    if written is None:
-        raise FileNotFoundError(f"{data_dir} holds no table named {name}")
-    return written.path
+def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Return the paths from which tables are read."""
+    paths = []
+    for name in names:
+        if exists(spark, table_path(data_dir, name)):
+            paths.append(table_path(data_dir, name))
+        elif written := VersionedFolder(spark, child(data_dir, name)).current_paths():
+            paths += written
+        else:
+            raise FileNotFoundError(f"{data_dir} holds no table named {name}")
+    return paths
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(locate_table(spark, data_dir, name))
+    return spark.read.schema(schema_of(name)).parquet(*table_paths(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -9,12 +9,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfspark.ingest import csv_files, csv_lines
+from shelfspark.operators.ratings import apply_events, latest_events
 from shelfspark.plans import loading, ratings, ratings_sql
+from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.schemas import COLUMNS
-from shelfspark.sources.tables import small_table
+from shelfspark.sources.tables import read_tables, small_table
 from tests.awkward_data import awkward_tables, book_line
-from tests.helpers import assert_matches_sql, rows_of, settings, write_tables
+from tests.helpers import assert_matches_sql, rows_of, settings, shuffled_columns, write_tables
 
 
 def deliver(folder, *contents):
@@ -70,6 +72,28 @@ def test_loaded_tables_can_be_queried_where_they_were_written(spark, tmp_path):
     assert rows_of(ratings.rating_pairs(spark, out_dir)) == [(7, 8)]
 
 
+def test_deliveries_add_up_and_a_repeated_file_adds_nothing(spark, tmp_path):
+    out_dir, plain = tmp_path / "out", deliver(tmp_path / "plain", "1,1,3\n2,2,3")
+    headed = deliver(tmp_path / "headed", "user_id,book_id,rating\n3,3,3")
+    loading.load_ratings_csv(spark, "", csv_path=plain, out_dir=out_dir)
+    loading.load_ratings_with_header(spark, "", csv_path=headed, out_dir=out_dir)
+    (tmp_path / "plain" / "later.csv").write_text("4,4,3")
+    for _ in range(2):
+        assert loading.load_ratings_csv(spark, "", csv_path=plain, out_dir=out_dir).count() == 3
+    assert rows_of(ratings.rating_pairs(spark, out_dir)) == [(key, key) for key in (1, 2, 3, 4)]
+
+    loading.load_ratings_with_header(spark, "", csv_path=headed, out_dir=out_dir, replace=True)
+    assert rows_of(ratings.rating_pairs(spark, out_dir)) == [(3, 3)]
+
+
+def test_the_bad_lines_of_a_jobs_input_are_set_aside_and_counted(spark, tmp_path, caplog):
+    (tmp_path / "tags.csv").write_text("1,good\nx,bad\n")
+    out = OutputFolder(spark, tmp_path / "out")
+    assert rows_of(csv_files.read_input(spark, tmp_path, "tag_names", True, out)) == [(1, "good")]
+    assert rows_of(out["tags_quarantine"].read().drop("path")) == [("tag_id", "x,bad")]
+    assert "Set aside 1 bad lines" in caplog.text
+
+
 def test_headers_decide_the_columns_of_each_file(spark, tmp_path):
     path = deliver(
         tmp_path / "in",
@@ -138,6 +162,20 @@ def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, tmp_pat
     assert rows_of(second) == rows_of(first)
 
 
+def test_a_changed_ratings_table_reaches_the_merge(spark, tmp_path):
+    for n_rows in (1, 2):
+        inputs = {"ratings": [(1, 1, 3.0)] * n_rows, "rating_feed": []}
+        data_dir = write_tables(tmp_path / f"day-{n_rows}", inputs)
+        merged = ratings.merge_feed_into_ratings(spark, data_dir, out_dir=tmp_path / "out")
+        assert merged.count() == n_rows
+
+
+def test_a_large_merge_shuffles_the_ratings_once(spark, small_dir, tight_limits, capsys):
+    old, feed = read_tables(spark, small_dir, "ratings", "rating_feed")
+    merged = apply_events(old, materialise(latest_events(feed)))
+    assert ["rating" in names for names in shuffled_columns(merged, capsys)] == [True, False]
+
+
 def test_a_late_event_in_a_later_feed_undoes_nothing(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     for day in range(2):
