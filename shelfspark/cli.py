@@ -30,6 +30,7 @@ JOBS: dict[str, Command] = {
 }
 
 OPTION_HELP = {
+    "batch_size": "examples per training step",
     "centres_dir": "folder of saved versions of cluster centres; the newest is used",
     "cluster_counts": "numbers of clusters to try",
     "csv": "the data folder holds CSV files, not Parquet tables",
@@ -37,7 +38,9 @@ OPTION_HELP = {
     "epochs": "passes over the train set",
     "every": "keep running, with this trigger interval, such as '1 minute'",
     "exclude_self": "keep each book off its own list",
-    "inertia": "how strongly a vector resists being moved by one batch",
+    "files_per_batch": "most new files that one batch of the stream reads",
+    "hidden": "units of each hidden layer",
+    "inertia": "how strongly a vector resists being moved by one step",
     "iterations": "iterations of alternating least squares",
     "k": "length of each ranked list",
     "model_dir": "folder of saved model versions; the newest is used",
@@ -49,8 +52,13 @@ OPTION_HELP = {
     "recall": "share of the true best matches to aim for",
     "reg": "penalty per rating on a vector's squared length",
     "regs": "penalties to try",
+    "replace": "start the table afresh in place of adding to it",
     "seed": "seed of the random choices",
+    "split_seed": "seed of the division into train and test",
     "threshold": "standard deviations beyond which a value is an outlier",
+    "training_rounds": "k-means rounds that shape the cells of the index",
+    "trial_queries": "queries answered exactly to measure the effort that the recall takes",
+    "window_hours": "event time that one training step covers",
 }
 
 

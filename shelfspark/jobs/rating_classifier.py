@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.defaults import SEED
+from shelfspark.defaults import BATCH_SIZE, EPOCHS, HIDDEN_LAYERS, SEED, SPLIT_SEED
 from shelfspark.ingest.csv_files import read_ratings_with_header
 from shelfspark.jobs.requests import requests_for
 from shelfspark.operators.classifier import (
@@ -33,7 +33,11 @@ def run_classifier(
     *,
     requests: DataFrame | None = None,
     model_dir: str | None = None,
+    hidden: tuple[int, ...] = HIDDEN_LAYERS,
+    epochs: int = EPOCHS,
+    batch_size: int = BATCH_SIZE,
     seed: int = SEED,
+    split_seed: int = SPLIT_SEED,
     csv: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
@@ -48,12 +52,14 @@ def run_classifier(
     requests = requests_for(spark) if requests is None else requests
     with scratch_scope(spark):
         ratings, column_names = _read_ratings(spark, data_dir, csv)
-        train, test = train_and_test(materialise(counted_examples(ratings)))
+        train, test = train_and_test(materialise(counted_examples(ratings, split_seed)))
 
         if store.latest():
             log.info("Using the network saved in %s", store.path)
         else:
-            training = fit_network(train, seed=seed)
+            training = fit_network(
+                train, hidden=hidden, epochs=epochs, batch_size=batch_size, seed=seed
+            )
             out["training_history"].publish(training.history)
             training.network.save(store)
         network = Network.load(store)

@@ -3,7 +3,11 @@
 import pytest
 
 from shelfspark import cli
-from shelfspark.sources.outputs import VersionedFolder
+from shelfspark.operators.classifier import labelled
+from shelfspark.operators.factor_model import FactorModel
+from shelfspark.operators.ratings import with_split
+from shelfspark.sources.outputs import OutputFolder, VersionedFolder
+from shelfspark.sources.tables import read_table
 from tests.helpers import rows_of
 
 
@@ -42,3 +46,19 @@ def test_a_job_is_given_its_requests(spark, tmp_path, options, expected):
     arguments.command = lambda spark, data_dir, *, requests: requests
     cli.run(spark, arguments)
     assert rows_of(VersionedFolder(spark, tmp_path).read()) == expected
+
+
+def test_jobs_take_their_model_settings_and_split_seed(spark, small_dir, tmp_path):
+    def run(job, *options):
+        line = [job, small_dir, "--out-dir", str(tmp_path), *options]
+        cli.run(spark, cli.build_parser().parse_args(line))
+
+    out = OutputFolder(spark, tmp_path)
+    run("recommender", "--rank", "3", "--iterations", "1", "--reg", "0.5")
+    assert len(FactorModel.load(out["factor_model"]).books.first().features) == 3
+    run("classifier", "--epochs", "2", "--hidden", "4", "--batch-size", "64", "--split-seed", "1")
+    assert out["training_history"].read().count() == 2
+    assert out["network_weights"].read().count() == 4 + 6
+    examples = with_split(labelled(read_table(spark, small_dir, "ratings")), seed=1)
+    n_test = out["classifier_summary"].read().first().n_test
+    assert n_test == examples.where("split = 'test'").count()

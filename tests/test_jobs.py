@@ -21,7 +21,14 @@ from shelfspark.plans.shared_sql import USABLE
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.schemas import COLUMNS
 from shelfspark.sources.tables import read_table
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql, vectors_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    vectors_of,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -127,6 +134,13 @@ def test_the_cost_curve_covers_every_rated_book(spark, small_dir, tmp_path):
     assert [row for row in rows if row.is_elbow] == [max(rows, key=lambda row: row.elbow_score)]
 
 
+def test_the_cost_curve_keeps_its_rows_without_a_test_book(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"ratings": [(1, 1, 4.0)]})
+    rows = sorted(clustering.choose_cluster_count_job(spark, data_dir, iterations=1).collect())
+    assert [row[:4] for row in rows] == [(k, 1, 0, 0.0) for k in (2, 3, 5, 10, 20)]
+    assert [row.k for row in rows if row.is_elbow] == [2]
+
+
 def test_the_classifier_trains_only_once(spark, small_dir, csv_dir, tmp_path, monkeypatch):
     first = rating_classifier.run_classifier(spark, csv_dir, csv=True, out_dir=tmp_path)
     out = OutputFolder(spark, tmp_path)
