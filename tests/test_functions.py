@@ -32,6 +32,8 @@ def test_vector_sums_equal_the_kernels_to_the_last_bit(spark, length):
         ([1.0, 0.0], [3.0, 4.0], 0.6),
         ([30.0, 40.0], [2.0, 0.0], 0.6),
         ([3.0, 4.0], [-3.0, -4.0], -1.0),
+        ([1e90, 0.0], [1e90, 0.0], pytest.approx(1)),
+        ([1e-90, 0.0], [1e-90, 0.0], pytest.approx(1)),
         ([0.0, 0.0], [3.0, 4.0], None),
         ([1.0], [3.0, 4.0], None),
         (None, [3.0, 4.0], None),
