@@ -13,6 +13,10 @@ from contextvars import ContextVar
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.settings import preferring
+
+EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
 
 
@@ -39,6 +43,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files under a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List a folder's entries in order; a missing folder has none."""
     file_system, location = _locate(spark, folder)
@@ -120,9 +130,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialise what `build` returns, and remove the scratch tables that it made on the way."""
+    """Materialise what `build` returns, and remove the scratch tables that it made on the way.
+
+    Spark is asked to drop each step's shuffle files as the step ends, so that they do not add up.
+    """
     outer = _scratch_in_scope.get()
-    with scratch_scope(spark):
+    with scratch_scope(spark), preferring(spark, EAGER_SHUFFLE_CLEANUP):
         return _store(build(), spark, outer)
 
 

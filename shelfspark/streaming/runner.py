@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfspark.settings import preferring
 from shelfspark.sources.folders import child, materialise, scratch_scope
 from shelfspark.sources.outputs import OutputFolder
 
@@ -61,24 +61,11 @@ class StreamRunner:
 
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         progress = child(self.out.path, "_checkpoints", name)
-        with _state_store_defaults(self.out.spark):
+        # A query copies the session's settings as it starts.
+        with _starting, preferring(self.out.spark, STATE_STORE_DEFAULTS):
             return writer.option("checkpointLocation", progress).trigger(**self._trigger).start()
 
 
-@contextmanager
-def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state options just while a query starts and copies the session's settings."""
-    with _starting:
-        unset = [key for key in STATE_STORE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, STATE_STORE_DEFAULTS[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
-
-
 def _await_all(queries: list[StreamingQuery]) -> None:
     """Wait for every query; if one fails or the wait is interrupted, stop the others."""
     try:
