@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.vectors import dot
-from shelfspark.operators.joins import lookup_all
+from shelfspark.operators.block_scoring import predict_in_blocks
+from shelfspark.operators.joins import fits_broadcast, lookup_all
 from shelfspark.sources.outputs import VersionedFolder
 from shelfspark.sources.tables import read_table, table_path
 
@@ -53,6 +54,9 @@ class FactorModel:
 
     def predict(self, pairs: DataFrame, *, keep_unknown: bool = False) -> DataFrame:
         """Add the unclamped `prediction`. Rows with an unknown id drop out, or get null."""
+        if not fits_broadcast(self.books) and not fits_broadcast(self.users):
+            scored = predict_in_blocks(pairs, self.users, self.books)
+            return scored if keep_unknown else scored.where("prediction IS NOT NULL")
         joined = self.with_vectors(pairs, "left" if keep_unknown else "inner")
         prediction = dot("user_features", "book_features").alias("prediction")
         return joined.select(*pairs.columns, prediction)

@@ -17,7 +17,7 @@ from shelfspark.operators.recommend import Recommender
 from shelfspark.plans import factors
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
 from shelfspark.sources.tables import read_table
-from tests.helpers import frame, ridge_fit, vectors_of
+from tests.helpers import frame, ridge_fit, rows_of, settings, shuffled_columns, vectors_of
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +130,24 @@ def test_the_seed_alone_decides_the_model(ratings):
     assert not np.allclose(books(ratings, 2)[1], original[1])
 
 
+def test_a_full_fit_is_the_same_whether_or_not_vectors_are_broadcast(spark, ratings):
+    broadcast = sides_of(fit_als(ratings, rank=6).stacked())
+    with settings(spark, {"spark.shelfspark.broadcastBytes": "0"}):
+        routed = sides_of(fit_als(ratings, rank=6).stacked())
+    for one, other in zip(broadcast, routed):
+        assert_same_vectors(one, other, tolerance=1e-9)
+
+
+def test_large_scoring_shuffles_no_vector_with_a_rating(spark, awkward_dir, ratings, capsys):
+    model = FactorModel.read(spark, awkward_dir)
+    expected = rows_of(model.predict(ratings))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = model.predict(ratings)
+        (moved,) = [names for names in shuffled_columns(scored, capsys) if "rating" in names]
+        assert not any("features" in name for name in moved)
+        assert rows_of(scored) == expected
+
+
 def test_losing_all_cached_blocks_midway_changes_nothing(spark, ratings, monkeypatch):
     expected = vectors_of(fit_als(ratings, rank=4, iterations=2).books, "book_id")
     solve = RatingBlocks.solve
