@@ -14,16 +14,16 @@ from shelfspark.ingest.csv_lines import RATINGS, bad_lines, good_rows, lines_of_
 from shelfspark.operators.factor_model import serving_books, serving_model
 from shelfspark.sources.folders import child
 from shelfspark.sources.outputs import OutputFolder
-from shelfspark.sources.tables import read_table, stream_table
+from shelfspark.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from shelfspark.streaming.current_ratings import BookTotals, CurrentRatings, FreshUserVectors
 from shelfspark.streaming.monitoring import HourlyError, ScoredEvents, distinct_rating_events
-from shelfspark.streaming.online_training import INERTIA, OnlineFactors
+from shelfspark.streaming.online_training import INERTIA, WINDOW_HOURS, OnlineFactors
 from shelfspark.streaming.runner import StreamRunner
 from shelfspark.streaming.serving import AnsweredRequests
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "rating_feed").drop("received_at")
+def _feed(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    return stream_table(spark, data_dir, "rating_feed", files_per_batch).drop("received_at")
 
 
 def stream_load_ratings(
@@ -148,6 +148,8 @@ def stream_online_factor_training(
     data_dir: str,
     *,
     inertia: float = INERTIA,
+    window_hours: int = WINDOW_HOURS,
+    files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
@@ -158,7 +160,7 @@ def stream_online_factor_training(
     `side`, `id`, `n_events` and `features`.
     """
     out = OutputFolder(spark, out_dir)
-    factors = OnlineFactors(out, serving_model(spark, data_dir, model_dir), inertia)
-    events = distinct_rating_events(_feed(spark, data_dir))
+    factors = OnlineFactors(out, serving_model(spark, data_dir, model_dir), inertia, window_hours)
+    events = distinct_rating_events(_feed(spark, data_dir, files_per_batch))
     StreamRunner(out, every).for_each_batch("online_factors", events, factors.update)
     return factors.read().stacked()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfspark.defaults import SMOOTH_REG
 from shelfspark.functions.ratings import has_both_ids, is_finite
 from shelfspark.operators.catalogue import with_titles
+from shelfspark.operators.joins import point_read
 from shelfspark.operators.least_squares import fit_side
 from shelfspark.operators.ratings import PAIR, latest_events
 from shelfspark.sources.folders import materialise
@@ -120,8 +121,9 @@ class FreshUserVectors:
         users = _touched(events, "user_id")
 
         def refitted() -> DataFrame:
-            ratings = self._ratings.read(as_of=batch_id, keys=users)
-            fitted = fit_side(ratings, "user_id", self._book_vectors, self._reg)
+            ratings = materialise(self._ratings.read(as_of=batch_id, keys=users))
+            rated = materialise(point_read(self._book_vectors, _touched(ratings, "book_id")))
+            fitted = fit_side(ratings, "user_id", rated, self._reg)
             return users.join(fitted, "user_id", "left")
 
         self._ratings.update(events, batch_id)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.vectors import dot
 from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.joins import lookup_all, restricted_to
+from shelfspark.operators.joins import lookup_all, point_read
 from shelfspark.operators.least_squares import OTHER_SIDE, fit_side
 from shelfspark.operators.ratings import PAIR
 from shelfspark.operators.vector_stats import dimension_stats
@@ -15,10 +17,12 @@ from shelfspark.sources.folders import materialise
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
 from shelfspark.sources.tables import parameter_rows
 from shelfspark.streaming.sinks import UpsertTable
+from shelfspark.streaming.windows import EventWindows
 
-# The cost of moving a vector, per unit of squared distance, against the batch's squared errors.
+# The cost of moving a vector, per unit of squared distance, against a step's squared errors.
 # On the sample feed, values from 10 to 15 predict the later events best.
 INERTIA = 12.0
+WINDOW_HOURS = 7 * 24
 
 
 class _Side:
@@ -35,10 +39,10 @@ class _Side:
             store, f"{key} bigint, n_events bigint, features array<double>", key=(key,)
         )
 
-    def vectors_for(self, events: DataFrame, as_of: int) -> DataFrame:
+    def vectors_for(self, events: DataFrame, as_of: int | None) -> DataFrame:
         """Return the events' ids as they stood after a batch; new ids get the mean vector."""
         ids = events.select(self.key).distinct()
-        saved = restricted_to(self._saved, ids, self.key)
+        saved = point_read(self._saved, ids)
         learned = self.learned.read(as_of=as_of, keys=ids)
         joined = ids.join(saved, self.key, "left").join(learned, self.key, "left")
         return materialise(self._overlaid(joined))
@@ -53,40 +57,56 @@ class _Side:
 
 
 class OnlineFactors:
-    """A factor model that takes one proximal least-squares step per batch of rating events.
+    """A factor model that takes one proximal least-squares step per window of event time.
 
-    The batch's users move to lessen its errors, then its books do. `inertia` holds each vector
+    The window's users move to lessen its errors, then its books do. `inertia` holds each vector
     near where it was, so one rating nudges it and many can move it far. Saved vectors may be
     stale: on its first event, each is drawn towards the mean of its side by the share that suits
-    the whole batch best, which is none for a model that still holds.
+    the whole window best, which is none for a model that still holds.
 
-    Only the batch's ids are fitted and written. A withdrawn rating is not unlearned; the next
-    full retraining drops it.
+    Steps follow event time and not batches, so a feed that comes in order gives one model however
+    it is cut into files. Only a window's ids are fitted and written. A withdrawn rating is not
+    unlearned; the next full retraining drops it.
     """
 
-    def __init__(self, out: OutputFolder, saved: FactorModel, inertia: float = INERTIA):
+    def __init__(
+        self,
+        out: OutputFolder,
+        saved: FactorModel,
+        inertia: float = INERTIA,
+        window_hours: int = WINDOW_HOURS,
+    ):
         self._users = _Side(out["online_user_vectors"], saved.users, "user_id")
         self._books = _Side(out["online_book_vectors"], saved.books, "book_id")
+        self._windows = EventWindows(out["online_held_events"], window_hours)
         self._inertia = inertia
 
     def update(self, events: DataFrame, batch_id: int) -> None:
-        """Learn from one batch of distinct, usable events; a repeated call changes nothing."""
-        books = self._books.vectors_for(events, batch_id - 1)
-
-        def moved_users() -> DataFrame:
-            users = self._users.vectors_for(events, batch_id - 1)
-            return self._step(events, self._users, users, books)
-
-        def moved_books() -> DataFrame:
-            users = self._users.vectors_for(events, batch_id)
-            return self._step(events, self._books, books, users)
-
-        self._users.learned.upsert(batch_id, moved_users)
-        self._books.learned.upsert(batch_id, moved_books)
+        """Take one batch of distinct, usable events; a repeated call changes nothing."""
+        if closed := self._windows.closed_by(events, batch_id):
+            users, books = self._learn(closed, batch_id - 1)
+            self._users.learned.upsert(batch_id, lambda: users)
+            self._books.learned.upsert(batch_id, lambda: books)
 
     def read(self) -> FactorModel:
-        """Return the whole model, with the number of events that each id has learned from."""
-        return FactorModel(self._users.all_vectors(), self._books.all_vectors())
+        """Return the whole model, with the number of events that each id has learned from.
+
+        The window that is still open counts as it stands; its step is stored once it closes.
+        """
+        users, books = self._users.all_vectors(), self._books.all_vectors()
+        if held := self._windows.held():
+            moved_users, moved_books = self._learn(held, None)
+            users, books = _replaced(users, moved_users), _replaced(books, moved_books)
+        return FactorModel(users, books)
+
+    def _learn(self, windows: list[DataFrame], as_of: int | None) -> tuple[DataFrame, DataFrame]:
+        """Return the windows' users and books after one step per window."""
+        events = reduce(DataFrame.unionByName, windows)
+        users, books = (side.vectors_for(events, as_of) for side in (self._users, self._books))
+        for window in windows:
+            users = materialise(_replaced(users, self._step(window, self._users, users, books)))
+            books = materialise(_replaced(books, self._step(window, self._books, books, users)))
+        return users, books
 
     def _step(
         self, events: DataFrame, side: _Side, moving: DataFrame, fixed: DataFrame
@@ -119,3 +139,8 @@ class OnlineFactors:
                 f"zip_with({start}, shift, (value, change) -> value + change) AS features",
             )
         )
+
+
+def _replaced(vectors: DataFrame, moved: DataFrame) -> DataFrame:
+    """Put moved vectors in the place of those with the same id, which is the first column."""
+    return vectors.join(moved, vectors.columns[0], "anti").unionByName(moved)

@@ -7,12 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.joins import lookup
+from shelfspark.operators.joins import point_read
+from shelfspark.sources.folders import stored_bytes
 from shelfspark.sources.outputs import Version, VersionedFolder
 from shelfspark.sources.tables import small_table
 
-SNAPSHOT = "snapshot"
-BATCHES_PER_SNAPSHOT = 20
+# Labels a version that also holds the rows of all versions since the number that follows.
+SINCE = "since"
+VERSIONS_BEFORE_MERGING = 16
 
 
 class AppendTable:
@@ -33,7 +35,11 @@ class AppendTable:
 
 
 class UpsertTable:
-    """One row per key. A batch writes only its own rows, and now and then a full snapshot.
+    """One row per key, at a cost per batch that follows the batch and not the table.
+
+    A batch writes its own rows in key order, so a read of a few keys skips most files and pages.
+    When versions pile up, a batch also takes in the latest ones, back to the oldest that is no
+    larger than all after it together. A row is thus rewritten about once per doubling of the table.
 
     Args:
         newest: The columns that decide which row of a key wins; by default the later batch does.
@@ -52,30 +58,39 @@ class UpsertTable:
         if _is_written(self._store, batch_id):
             return
         rows, label = build().withColumn("_batch", F.lit(batch_id).cast("bigint")), ""
-        live = self._live_versions(batch_id)
-        if len(live) >= BATCHES_PER_SNAPSHOT:
-            stored = _read(self._store, live, self._schema)
-            rows, label = self._winners(stored.unionByName(rows)), SNAPSHOT
+        if merged := self._worth_merging(self._live_versions(batch_id)):
+            rows = self._winners(_read(self._store, merged, self._schema).unionByName(rows))
+            label = f"{SINCE}{_first_batch(merged[0])}"
         with self._store.new_version(batch_id, label) as folder:
-            rows.write.parquet(folder)
+            rows.orderBy(*self._key).write.parquet(folder)
 
     def read(self, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Return the table as it stood after batch `as_of`, or now.
 
         Args:
-            keys: Distinct values of some key columns; other rows are dropped before merging.
+            keys: Distinct values of the first key columns; other rows are dropped before merging.
         """
         live = self._live_versions(as_of)
         rows = _read(self._store, live, self._schema)
         if keys is not None:
-            rows = lookup(rows, keys, keys.columns, "semi").select(*rows.columns)
+            rows = point_read(rows, keys)
         return (self._winners(rows) if len(live) > 1 else rows).drop("_batch")
 
     def _live_versions(self, as_of: int | None) -> list[Version]:
-        """List the latest snapshot and the batches after it."""
-        versions = [v for v in self._store.versions() if as_of is None or v.number <= as_of]
-        snapshots = [index for index, version in enumerate(versions) if version.label == SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """List, oldest first, the versions that no later one has taken in."""
+        live: list[Version] = []
+        for version in reversed(self._store.versions()):
+            if as_of is None or version.number <= as_of:
+                live.insert(0, version)
+                as_of = _first_batch(version) - 1
+        return live
+
+    def _worth_merging(self, live: list[Version]) -> list[Version]:
+        if len(live) < VERSIONS_BEFORE_MERGING:
+            return []
+        sizes = [stored_bytes(self._store.spark, version.path) for version in live]
+        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        return live[min(outweighed, default=len(live)) :]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._key]
@@ -84,6 +99,11 @@ class UpsertTable:
         return merged.select(*rows.columns)
 
 
+def _first_batch(version: Version) -> int:
+    is_merged = version.label.startswith(SINCE)
+    return int(version.label.removeprefix(SINCE)) if is_merged else version.number
+
+
 def _is_written(store: VersionedFolder, batch_id: int) -> bool:
     latest = store.latest()
     if latest and latest.number > batch_id:

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -21,6 +22,7 @@ from shelfspark.streaming.online_training import OnlineFactors
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
+    assert_same_rows,
     frame,
     ridge_fit,
     rows_of,
@@ -181,16 +183,38 @@ def test_online_training_lowers_the_error_on_held_out_events(spark, medium_dir,
     assert error_summary(after).first().rmse < 0.85 * error_summary(before).first().rmse
 
 
-def test_snapshots_bound_what_a_reader_has_to_merge(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
-    schema = "key int, value int"
-    table = sinks.UpsertTable(VersionedFolder(spark, tmp_path), schema, key=["key"])
-    for batch in range(6):
+def test_online_training_gives_one_model_however_a_feed_is_cut(spark, tmp_path):
+    users = vector_frame(spark, "user_id", [0, 1], [[0.5], [1.5]])
+    saved = FactorModel(users, vector_frame(spark, "book_id", [0], [[2.0]]))
+    times = [datetime(2024, 1, 1, event // 3, event) for event in range(9)]
+    feed = [(i, i % 3, i % 2, 1.0 + i % 5, at, at) for i, at in enumerate(times)]
+
+    def model(name, cuts):
+        factors = OnlineFactors(OutputFolder(spark, tmp_path / name), saved, window_hours=1)
+        for batch_id, (start, end) in enumerate(pairwise([0, *cuts, len(feed)])):
+            factors.update(frame(spark, "rating_feed", feed[start:end]), batch_id)
+        return factors.read().stacked()
+
+    assert_same_rows(model("cut", [0, 2, 4, 4, 5]), model("whole", []))
+
+
+def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sinks, "VERSIONS_BEFORE_MERGING", 4)
+    schema, store = "key bigint, value bigint", VersionedFolder(spark, tmp_path)
+    table = sinks.UpsertTable(store, schema, key=["key"])
+    table.upsert(0, lambda: spark.range(100_000).selectExpr("id AS key", "0L AS value"))
+    for batch in range(1, 9):
         rows = small_table(spark, [(batch, batch), (9, batch)], schema)
         table.upsert(batch, lambda rows=rows: rows)
-    assert rows_of(table.read()) == [*((key, key) for key in range(6)), (9, 5)]
-    assert rows_of(table.read(as_of=1)) == [(0, 0), (1, 1), (9, 1)]
-    assert len({name.rsplit("/", 1)[0] for name in table.read().inputFiles()}) == 2
+
+    folders = {name.rsplit("/", 2)[1] for name in table.read().inputFiles()}
+    assert len(folders) <= 4 and store.versions()[0].path.endswith(min(folders))
+    assert table.read().count() == 100_000
+    keys = spark.range(10).toDF("key")
+    assert rows_of(table.read(keys=keys)) == [*((key, key) for key in range(9)), (9, 8)]
+    assert rows_of(table.read(as_of=1, keys=keys).where("value > 0")) == [(1, 1), (9, 1)]
+    table.read(keys=keys).explain()
+    assert "PushedFilters: [In(key" in capsys.readouterr().out
 
 
 def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
