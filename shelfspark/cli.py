@@ -8,7 +8,7 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,10 +76,17 @@ def commands() -> dict[str, Command]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """Describe every command and its options."""
-    parser = argparse.ArgumentParser(prog="shelfspark", description="Book recommendation on Spark.")
+    """Describe every job and query with its options."""
+    return parser_for("shelfspark", "Book recommendation on Spark.", commands(), OPTION_HELP)
+
+
+def parser_for(
+    program: str, summary: str, offered: Mapping[str, Command], option_help: Mapping[str, str]
+) -> argparse.ArgumentParser:
+    """Describe some commands; `option_help` explains their keyword arguments."""
+    parser = argparse.ArgumentParser(prog=program, description=summary)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in commands().items():
+    for name, command in offered.items():
         about = inspect.getdoc(command)
         options = subparsers.add_parser(name, help=about.splitlines()[0], description=about)
         options.set_defaults(command=command)
@@ -88,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=20, help="rows of the result to print")
         types = typing.get_type_hints(command)
         for parameter in _keyword_parameters(command).values():
-            _add_option(options, parameter, types[parameter.name])
+            _add_option(options, parameter, types[parameter.name], option_help)
     return parser
 
 
@@ -97,7 +104,12 @@ def _keyword_parameters(command: Command) -> dict[str, inspect.Parameter]:
     return {name: one for name, one in parameters.items() if one.kind is one.KEYWORD_ONLY}
 
 
-def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
+def _add_option(
+    options: argparse.ArgumentParser,
+    parameter: inspect.Parameter,
+    kind: type,
+    option_help: Mapping[str, str],
+) -> None:
     if parameter.name == "requests":
         either = options.add_mutually_exclusive_group()
         either.add_argument("--requests-table", help="Parquet table in the form of score_requests")
@@ -111,7 +123,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter,
             help="a pair to report on; may be repeated (default: the sample user and book)",
         )
         return
-    flag, about = f"--{parameter.name.replace('_', '-')}", OPTION_HELP[parameter.name]
+    flag, about = f"--{parameter.name.replace('_', '-')}", option_help[parameter.name]
     if kind is bool:
         options.add_argument(flag, action="store_true", help=about)
         return
@@ -140,10 +152,14 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=120, vertical=len(result.columns) > 7)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run it in a session that `spark-submit` may have configured."""
-    arguments = build_parser().parse_args(argv)
+def launch(arguments: argparse.Namespace) -> None:
+    """Run a parsed command in a session that `spark-submit` may have configured."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     with SparkSession.builder.appName("shelfspark").getOrCreate() as spark:
         run(spark, arguments)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line and run it."""
+    launch(build_parser().parse_args(argv))
