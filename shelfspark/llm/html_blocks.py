@@ -8,7 +8,8 @@ from html.parser import HTMLParser
 from typing import NamedTuple
 
 # The parts of a page, from the least to the most likely to hold its main text.
-FURNITURE, FORM, PLAIN, MAIN, ARTICLE = range(5)
+# A suspect part is a form or is named like furniture, but may only wrap the rest of the page.
+FURNITURE, SUSPECT, HEADER, PLAIN, MAIN, ARTICLE = range(6)
 
 # HTML elements by the way they bear on text.
 IGNORED = {"html", "head", "body"}
@@ -48,10 +49,10 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 
 
 class TagPath(NamedTuple):
-    """A path: the earlier one that it extends by an element, and its part of the page."""
+    """A path: the earlier one that it extends by an element, and what that element marks."""
 
     parent: int
-    zone: int
+    part: int
     is_headline: bool = False
 
 
@@ -142,8 +143,7 @@ class _BlockReader(HTMLParser):
         position = len(self.paths) if tag in LAYOUT_BOXES and not names else None
         number = self._numbers.setdefault((parent, tag, names, position), len(self.paths))
         if number == len(self.paths):
-            zone = _zone(self.paths[parent].zone, tag, _words_in(names))
-            self.paths.append(TagPath(parent, zone, tag == "h1"))
+            self.paths.append(TagPath(parent, _marked_part(tag, _words_in(names)), tag == "h1"))
         return number
 
 
@@ -155,11 +155,13 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
-def _zone(outer: int, tag: str, names: set[str]) -> int:
-    """Return the part of the page that an element opens, given the part in which it stands."""
+def _marked_part(tag: str, names: set[str]) -> int:
     if tag == "main":
-        return max(outer, MAIN)
-    is_page_header = outer < MAIN and (tag == "header" or "header" in names)
-    if outer == FURNITURE or is_page_header or tag in FURNITURE_TAGS or names & FURNITURE_WORDS:
+        return MAIN
+    if tag in FURNITURE_TAGS:
         return FURNITURE
-    return {"article": ARTICLE, "form": FORM}.get(tag, outer)
+    if tag == "form" or names & FURNITURE_WORDS:
+        return SUSPECT
+    if tag == "header" or "header" in names:
+        return HEADER
+    return ARTICLE if tag == "article" else PLAIN

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.html_blocks import MAIN, PLAIN, Block, TagPath, read_blocks
+from shelfspark.llm.html_blocks import HEADER, MAIN, PLAIN, SUSPECT, Block, TagPath, read_blocks
 from shelfspark.llm.texts import text_or_empty
 
 PUNCTUATION = ".,;:!?。，、！？"
@@ -50,6 +50,7 @@ def _score_page(html: str) -> list[tuple[str, float]]:
     if not blocks:
         return []
     n_blocks, chars, prose_chars, text_ratio, punctuation_ratio = _path_figures(blocks, len(paths))
+    paths = _with_inherited_parts(paths, prose_chars)
     weights = _place_weights(paths, prose_chars)
     fused = weights * prose_chars * np.log1p(text_ratio) * (1 + np.log1p(punctuation_ratio))
     scores = _smooth(paths, fused, n_blocks) * (weights > 0) * prose_chars / np.maximum(chars, 1)
@@ -72,11 +73,32 @@ def _path_figures(blocks: list[Block], n_paths: int) -> list[np.ndarray]:
     return [*totals, *(weighted / np.maximum(totals[-1], 1))]
 
 
+def _with_inherited_parts(paths: list[TagPath], prose_chars: np.ndarray) -> list[TagPath]:
+    """Give each path the part of the page in which it stands, going by all elements on it.
+
+    A suspect element that holds a headline and most of the other prose is taken for a wrapper.
+    """
+    has_headline = np.array([path.is_headline for path in paths])
+    prose_below = prose_chars * ~has_headline
+    for number in range(len(paths) - 1, 0, -1):
+        has_headline[paths[number].parent] |= has_headline[number]
+        prose_below[paths[number].parent] += prose_below[number]
+    is_wrapper = has_headline & (2 * prose_below > prose_below[0])
+    placed = paths[:1]
+    for path, wraps in zip(paths[1:], is_wrapper[1:], strict=True):
+        outer = placed[path.parent].part
+        is_excused = (path.part == SUSPECT and wraps) or (path.part == HEADER and outer >= MAIN)
+        own = PLAIN if is_excused else path.part
+        is_content = own == MAIN or min(own, outer) >= PLAIN
+        placed.append(path._replace(part=max(own, outer) if is_content else min(own, outer)))
+    return placed
+
+
 def _place_weights(paths: list[TagPath], prose_chars: np.ndarray) -> np.ndarray:
     """Return what the text of each path counts for, going by where it stands."""
-    zones = np.array([path.zone for path in paths])
-    likeliest = zones[prose_chars > 0].max(initial=PLAIN)
-    weights = np.where(zones >= likeliest, 1.0, OUTSIDE_ARTICLE_WEIGHT * (zones >= PLAIN))
+    parts = np.array([path.part for path in paths])
+    likeliest = parts[prose_chars > 0].max(initial=PLAIN)
+    weights = np.where(parts >= likeliest, 1.0, OUTSIDE_ARTICLE_WEIGHT * (parts >= PLAIN))
     headed = {path.parent for path in paths if path.is_headline}
     for number, path in enumerate(paths):
         if number in headed or path.parent in headed:
@@ -95,11 +117,11 @@ def _smooth(paths: list[TagPath], fused: np.ndarray, n_blocks: np.ndarray) -> np
     own, blocks_below = fused.tolist(), n_blocks.tolist()
     pooled, best_below = list(own), list(own)
     for number in range(len(paths) - 1, 0, -1):
-        parent, zone, _ = paths[number]
+        parent, part, _ = paths[number]
         blocks_below[parent] += blocks_below[number]
         best_below[parent] = max(best_below[parent], best_below[number], pooled[number])
-        if zone == paths[parent].zone:
-            is_see_through = zone >= MAIN or blocks_below[number] == 1
+        if part == paths[parent].part:
+            is_see_through = part >= MAIN or blocks_below[number] == 1
             pooled[parent] += pooled[number] if is_see_through else own[number]
     for number, (parent, _, is_headline) in enumerate(paths):
         pooled[number] = max(pooled[number], pooled[parent], is_headline * best_below[parent])

@@ -44,6 +44,11 @@ PAGES = {
         "<form><label>Your name, please.</label><button>Send</button></form></main></div></form>",
         STORY,
     ),
+    "wrapper_named_like_furniture": (
+        f"<div class='page sidebar-right'><div class=post><h1>Flood</h1><p>{STORY}</div>"
+        "<div class=sidebar><p>About us, in short.</div></div>",
+        f"Flood {STORY}",
+    ),
     "markup_and_references": (
         "<title>No</title><style>p{}</style><p>A<b>b</b>c &amp;lt; &#233;&eacute;<br>d\n\t e"
         "<script>var t='</p>';</script><!-- <p>no --><span hidden>no</span> 1 < 2</i></div>",
