@@ -2,7 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet under `spark.checkpoint.dir` and read back, so a lost executor costs
-part of one stage. All stages but the last return the columns that they were given.
+part of one stage. All stages but the last return their rows unchanged, with any extra columns.
+
+Every stage reads whole texts, takes a null text as empty, and gives no rows for an empty table.
+The filters judge repeated rows alike, and keep a score that is exactly at their threshold.
 """
 
 from __future__ import annotations
@@ -36,14 +39,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that have no letter or are not clearly in one of the corpus's languages."""
+    """Drop texts that have no letter or are not clearly in one of the corpus's languages.
+
+    If no document names a language to learn from, nothing goes.
+    """
     model = fit_language_model(docs.where(~is_held_out()))
+    if not model.languages:
+        return docs
     scored = with_language(_stowed(docs), model)
     return scored.where(F.col("lang_score") >= LEAST_LANGUAGE_CONFIDENCE).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies; wordless texts all stay."""
+    """Keep one row, of the smallest id, per group of copies; rows without words or id stay."""
     return drop_near_copies(docs)
 
 

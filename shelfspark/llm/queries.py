@@ -123,14 +123,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(
-    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece lies."""
     return packing_layout(read_corpus(spark, data_dir), tokenizer_dir)
 
 
 def stored_tokens(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """Write the documents as a token store, and read back each one's place, size and checksum."""
     store = out_dir or new_shared_folder(spark, "tokens")
