@@ -267,6 +267,6 @@ def _verify(
         return pa.table({"a": a, "b": b})
 
     sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-    seats = materialise(sides).join(cells, "cell")
-    members = seats.join(sets.select("doc_id", "shingles"), "doc_id")
+    seats = materialise(sides.join(cells, "cell"))
+    members = lookup(sets.select("doc_id", "shingles"), seats, "doc_id")
     return members.groupBy("left", "right").applyInArrow(link_tile, LINKS_SCHEMA)

@@ -16,9 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 
-from shelfspark.llm.texts import words_of
+from shelfspark.llm.texts import utf8_bytes
 
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The lowest bits of a key hold its size band.
@@ -39,13 +39,11 @@ class Similarity:
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Yield each text's set; one with too few words has a single shingle, or none."""
-        rows, words = words_of(texts)
-        spellings = words.dictionary.cast(pa.large_binary()).to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
+        rows, hashes = _word_hashes(texts)
         gap = self.words - 1
         size = len(rows) + gap * len(texts)
         spaced = np.zeros(size + gap, dtype=np.uint64)
-        spaced[np.arange(len(rows)) + gap * rows] = hashes[np.asarray(words.indices)]
+        spaced[np.arange(len(rows)) + gap * rows] = hashes
         shingles = np.zeros(size, dtype=np.uint64)
         for step in range(self.words):
             shingles = (shingles ^ (shingles >> 32) ^ spaced[step : step + size]) * MIXER
@@ -118,3 +116,26 @@ def parity_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
         bits = (shingles >> 32) * np.uint64(64 * n_words) >> 32
         np.bitwise_xor.at(sketch, (bits >> 6).astype(np.int64), np.uint64(1) << (bits & 63))
     return sketches
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the row and the hash of each word: the sum of a hash of each eight of its bytes."""
+    padded = pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), " " * 8, "")
+    data, bounds = utf8_bytes(padded)
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    n_chunks = (ends - starts + 7) >> 3
+    firsts = np.cumsum(n_chunks) - n_chunks
+    places = np.repeat(starts - 8 * firsts, n_chunks) + 8 * np.arange(n_chunks.sum())
+    bytes_left = (np.repeat(ends, n_chunks) - places).view(np.uint64)
+    chunks = np.ndarray(len(data) - 7, "<u8", data, strides=1)[places]
+    chunks <<= 64 - 8 * np.minimum(bytes_left, 8)
+    hashes = np.add.reduceat(_scrambled(_scrambled(chunks) + bytes_left), firsts)
+    return np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds))), hashes
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values ^= values >> 32
+        values *= MIXER
+    return values ^ (values >> 32)
