@@ -171,13 +171,13 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
     Two similar sets are both posted under the rarest key that they have in common.
     """
 
-    def all_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def posting_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["shingles"]):
-                yield _keyed(batch[rows], similarity, similarity.block_keys)
+                yield _keyed(batch[rows], similarity, similarity.posting_keys)
 
     keys = (
-        sets.mapInArrow(all_keys, KEYS_SCHEMA)
+        sets.mapInArrow(posting_keys, KEYS_SCHEMA)
         .withColumn("n_spare", F.size("keys") - F.col("max_difference") - 1)
         .select("doc_id", "set_hash", "n_shingles", "n_spare", F.explode("keys").alias("key"))
     )
@@ -268,5 +268,5 @@ def _verify(
 
     sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
     seats = materialise(sides.join(cells, "cell"))
-    members = lookup(sets.select("doc_id", "shingles"), seats, "doc_id")
+    members = sets.select("doc_id", "shingles").join(seats.hint("shuffle_hash"), "doc_id")
     return members.groupBy("left", "right").applyInArrow(link_tile, LINKS_SCHEMA)

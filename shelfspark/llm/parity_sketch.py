@@ -24,6 +24,9 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 # The lowest bits of a key hold its size band.
 BAND_MASK = 0x3F
 SKETCH_BITS_PER_SHINGLE = 4
+# More blocks than the pigeonhole principle needs leave a set free to pass over its common ones.
+BLOCKS_PER_DIFFERENCE = 1.6
+LEAST_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -62,22 +65,30 @@ class Similarity:
         smallest_partner = -(-size * self.percent // 100)
         return range(max(smallest_partner.bit_length(), 1), size.bit_length() + 1)
 
-    def block_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Return the keys of all blocks of a set's sketch in a band, the fullest blocks first."""
-        n_blocks = self.max_difference(2**band * 160 // self.percent) + 32
-        blocks = ((shingles >> 32) * np.uint64(n_blocks) >> 32).astype(np.int64)
-        keys = np.arange(n_blocks, dtype=np.uint64) * MIXER
-        np.bitwise_xor.at(keys, blocks, shingles)
-        emptiness = -np.bincount(blocks, minlength=n_blocks).astype(np.int8)
-        return (keys.view(np.int64) & ~BAND_MASK | band)[np.argsort(emptiness, kind="stable")]
-
     def leading_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
-        """Return the first `block_keys`; a similar set's lack at most `max_difference` of them.
+        """Return the keys of the fullest blocks; a similar set's lack at most `max_difference`.
 
         That holds because all sets order their blocks alike and take the same surplus in a band.
         """
+        keys, _ = self._fullest_first(shingles, band)
         surplus = self.max_difference(2**band) // 4 + 4
-        return self.block_keys(shingles, band)[: self.max_difference(len(shingles)) + surplus]
+        return keys[: self.max_difference(len(shingles)) + surplus]
+
+    def posting_keys(self, shingles: np.ndarray, band: int) -> np.ndarray:
+        """Return the keys of all filled blocks, and of empty ones up to `max_difference + 1`."""
+        keys, n_filled = self._fullest_first(shingles, band)
+        return keys[: max(n_filled, self.max_difference(len(shingles)) + 1)]
+
+    def _fullest_first(self, shingles: np.ndarray, band: int) -> tuple[np.ndarray, int]:
+        """Return the keys of all blocks of a set's sketch in a band, and how many are filled."""
+        largest_size = 2**band * 100 // self.percent
+        n_blocks = int(BLOCKS_PER_DIFFERENCE * self.max_difference(largest_size)) + LEAST_BLOCKS
+        blocks = ((shingles >> 32) * np.uint64(n_blocks) >> 32).astype(np.int64)
+        keys = np.arange(n_blocks, dtype=np.uint64) * MIXER
+        np.bitwise_xor.at(keys, blocks, shingles)
+        fills = np.minimum(np.bincount(blocks, minlength=n_blocks), 127).astype(np.int8)
+        in_band = keys.view(np.int64) & ~BAND_MASK | band
+        return in_band[np.argsort(-fills, kind="stable")], np.count_nonzero(fills)
 
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Tell exactly whether two sets are similar."""

@@ -63,9 +63,10 @@ def test_sets_at_the_threshold_pass_every_filter(n_common, balance, percent, see
     band = min(map(len, pair)).bit_length()
     for one, other in (pair, pair[::-1]):
         assert band in similarity.bands(len(one))
-        keys = similarity.leading_keys(one, band)
-        private = np.setdiff1d(keys, similarity.leading_keys(other, band))
-        assert len(private) <= similarity.max_difference(len(one)) < len(keys)
+        for keys_of in (similarity.leading_keys, similarity.posting_keys):
+            keys = keys_of(one, band)
+            private = np.setdiff1d(keys, keys_of(other, band))
+            assert len(private) <= similarity.max_difference(len(one)) < len(keys)
 
 
 @pytest.mark.parametrize("block_rows", ["500000", "2500"])
