@@ -12,7 +12,6 @@ Tasks return link counts and spanning links: at most one row for each vector tha
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
