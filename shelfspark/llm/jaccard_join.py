@@ -6,9 +6,9 @@ The steps narrow the work and lose no link (see `parity_sketch` for the bounds):
 2. One aggregation counts the sketch blocks that each set shares with no other. With more of them
    than a similar set could differ by, a set is alone. Most of a corpus leaves here.
 3. The other sets are posted under their rarest blocks, so boilerplate does not become a join key.
-4. Posted sets are gathered into cells of bounded size, and a task verifies one pair of cells. A
-   first, linear pass connects the bulk of every group of near copies. The second pairs only the
-   cells of sets that are still apart from the majority under one of their keys.
+4. Posted sets are gathered into cells of bounded size, and a task verifies a bounded load of
+   cells against one other. A first, linear pass connects the bulk of every group of near copies.
+   The second pairs only the cells of sets still apart from the majority under one of their keys.
 
 Tasks return links that span components and never all similar pairs.
 """
@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.kernels.arrays import ragged_lists
@@ -201,33 +201,35 @@ def _near_links(sets: DataFrame, postings: DataFrame, similarity: Similarity) ->
         )
     )
     cells = _cells(homes.withColumn("group", F.col("doc_id")))
-    partners = F.explode(F.array("cell", "first_cell")).alias("right")
-    tiles = cells.select(F.col("cell").alias("left"), partners).distinct()
-    bulk_links = materialise(_verify(tiles, cells, sets, similarity))
+    meetings = cells.selectExpr("cell AS guest", "explode(array(cell, first_cell)) AS host")
+    bulk_links = materialise(_verify(meetings.distinct(), cells, sets, similarity))
 
     homes = materialise(with_root(homes, connected_components(bulk_links), "doc_id", "group"))
     strays = materialise(_stray_postings(postings.join(homes, "doc_id")))
     flags = strays.selectExpr("doc_id", "true AS is_stray").distinct()
     marked = homes.join(flags, "doc_id", "left")
     cells = _cells(marked.withColumn("home", F.xxhash64("home", "is_stray")))
-    tiles = _meeting_cells(strays, postings, cells)
-    return bulk_links.unionByName(_verify(tiles, cells, sets, similarity))
+    meetings = _meeting_cells(strays, postings, cells)
+    return bulk_links.unionByName(_verify(meetings, cells, sets, similarity))
 
 
 def _cells(homes: DataFrame) -> DataFrame:
-    """Hash the documents of each `home` into as many cells as keep them near the block size."""
-    block_rows = Limits.of(homes.sparkSession).block_rows
-    parts = homes.groupBy("home").agg(F.ceil(F.sum("load") / block_rows).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    return materialise(
-        lookup(homes, materialise(parts.where("parts > 1")), "home", "left").select(
-            "doc_id",
-            "group",
-            F.xxhash64("home", part).alias("cell"),
-            F.xxhash64("home", F.lit(0).cast("long")).alias("first_cell"),
-        )
+    """Hash the documents of each `home` into as many cells as keep them near the block size.
+
+    A cell is named by its `load` and a hash, so the greater of two cells is the fuller one.
+    """
+    parts = F.ceil(F.sum("load") / Limits.of(homes.sparkSession).block_rows)
+    shares = homes.groupBy("home").agg(
+        parts.alias("parts"), F.ceil(F.sum("load") / parts).alias("load")
     )
 
+    def cell(part: Column) -> Column:
+        return F.struct("load", F.xxhash64("home", F.pmod(part, "parts")).alias("name"))
+
+    placed = lookup(homes.drop("load"), materialise(shares), "home")
+    own, first = cell(F.xxhash64("doc_id")).alias("cell"), cell(F.lit(0)).alias("first_cell")
+    return materialise(placed.select("doc_id", "group", own, first))
+
 
 def _stray_postings(grouped: DataFrame) -> DataFrame:
     """Return the postings whose `group` is not the largest one under their key."""
@@ -249,24 +251,36 @@ def _meeting_cells(strays: DataFrame, postings: DataFrame, cells: DataFrame) ->
         return posted.join(cells, "doc_id").select("key", F.col("cell").alias(name)).distinct()
 
     met = lookup(materialise(reach(postings, "other")), reach(strays, "cell"), "key")
-    return met.selectExpr("least(cell, other) AS left", "greatest(cell, other) AS right").distinct()
+    return met.selectExpr("least(cell, other) AS guest", "greatest(cell, other) AS host").distinct()
 
 
 def _verify(
-    tiles: DataFrame, cells: DataFrame, sets: DataFrame, similarity: Similarity
+    meetings: DataFrame, cells: DataFrame, sets: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Link the sets of each tile's `left` cell with those of its `right`, which may be the same."""
-
-    def link_tile(tile: pa.Table) -> pa.Table:
-        _, sides, sizes = np.unique(tile["cell"], return_inverse=True, return_counts=True)
-        tile = tile.take(np.argsort(sides != sizes.argmin(), kind="stable"))
-        first_target = sizes.min() if len(sizes) > 1 else 0
-        groups = np.asarray(tile["group"]).copy()
-        pairs = list(similarity.spanning_links(_unpacked(tile), groups, sizes.min(), first_target))
-        a, b = np.asarray(tile["doc_id"])[np.array(pairs, dtype=int).reshape(-1, 2).T]
+    """Link the sets of each `guest` cell with those of its `host`, which may be the same cell.
+
+    A host takes its guests in parties of about the block size, so that a full cell is not sent
+    out once for each of many small ones.
+    """
+
+    def link_party(members: pa.Table) -> pa.Table:
+        members = members.sort_by("is_host")
+        n_guests = np.count_nonzero(~np.asarray(members["is_host"]))
+        groups = np.asarray(members["group"]).copy()
+        n_probes = n_guests or len(members)
+        pairs = list(similarity.spanning_links(_unpacked(members), groups, n_probes, n_guests))
+        a, b = np.asarray(members["doc_id"])[np.array(pairs, dtype=int).reshape(-1, 2).T]
         return pa.table({"a": a, "b": b})
 
-    sides = tiles.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-    seats = materialise(sides.join(cells, "cell"))
-    members = sets.select("doc_id", "shingles").join(seats.hint("shuffle_hash"), "doc_id")
-    return members.groupBy("left", "right").applyInArrow(link_tile, LINKS_SCHEMA)
+    arrived = F.sum("guest.load").over(Window.partitionBy("host").orderBy("guest"))
+    party = F.floor(arrived / Limits.of(cells.sparkSession).block_rows)
+    attending = (
+        meetings.withColumn("party", F.when(F.col("guest") != F.col("host"), party))
+        .selectExpr("host", "party", "explode(array(host, guest)) AS cell")
+        .distinct()
+    )
+    seats = attending.join(cells, "cell").selectExpr(
+        "xxhash64(host, party) AS party", "cell = host AS is_host", "doc_id", "group"
+    )
+    members = sets.select("doc_id", "shingles").join(materialise(seats).hint("merge"), "doc_id")
+    return members.groupBy("party").applyInArrow(link_party, LINKS_SCHEMA)
