@@ -34,6 +34,7 @@ from shelfspark.kernels.arrays import (
 from shelfspark.llm.embeddings import Vectors, matrices, sample_matrix, usable_vectors
 from shelfspark.llm.multi_index import MultiIndex
 from shelfspark.operators.joins import lookup
+from shelfspark.sizing import spread
 from shelfspark.sources.folders import materialise, materialise_result
 from shelfspark.sources.tables import small_table
 
@@ -166,7 +167,7 @@ def _search_shards(
         return pa.Table.from_batches(found) if found else pa.table({})
 
     routes_schema = f"{queries.schema.toDDL()}, shard long, cells array<int>"
-    routes = materialise(queries.mapInArrow(route, routes_schema))
+    routes = materialise(spread(queries, "vec_id").mapInArrow(route, routes_schema))
     n_blocks = F.ceil(F.count("*") / settings.block_queries).alias("n_blocks")
     loads = materialise(routes.groupBy("shard").agg(n_blocks))
     draw = F.xxhash64("vec_id")
