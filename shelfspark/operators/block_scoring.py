@@ -7,6 +7,8 @@ once. The rows of a hot user are spread over several blocks.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,12 +24,18 @@ PAIRS_WORTH_A_TASK = 10_000
 PAIRS_PER_STEP = 4096
 
 
-def predict_in_blocks(pairs: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
-    """Add the dot product of each row's two vectors as `prediction`, null if an id is unknown."""
+def predict_in_blocks(
+    pairs: DataFrame, users: DataFrame, books: DataFrame, spans: Mapping[str, slice]
+) -> DataFrame:
+    """Add a column per named span: the dot product of that stretch of each row's two vectors.
+
+    It is null if an id is unknown.
+    """
     columns = pairs.columns
 
     def score(rows: pa.Table, vectors: pa.Table) -> pa.Table:
-        return rows.select(columns).append_column("prediction", _dot_products(rows, vectors))
+        products = _dot_products(rows, vectors, list(spans.values()))
+        return pa.table([*rows.select(columns).columns, *products], [*columns, *spans])
 
     salted = materialise(with_salt(pairs, ["user_id"], hot_keys(pairs, ["user_id"])))
     n_blocks = plan_layout(pairs.sparkSession, salted.count(), PAIRS_WORTH_A_TASK).blocks
@@ -40,18 +48,19 @@ def predict_in_blocks(pairs: DataFrame, users: DataFrame, books: DataFrame) -> D
     needed = sent(users, "user_id").unionByName(sent(books, "book_id"), allowMissingColumns=True)
     # Aliases give the columns new identities, which lets Spark tell the two sides apart.
     blocks = salted.toDF(*salted.columns).withColumn("_block", block).groupBy("_block")
-    schema = pairs.withColumn("prediction", F.lit(None).cast("double")).schema
+    schema = pairs.withColumns(dict.fromkeys(spans, F.lit(None).cast("double"))).schema
     return blocks.cogroup(needed.groupBy("_needed_by")).applyInArrow(score, schema)
 
 
-def _dot_products(rows: pa.Table, vectors: pa.Table) -> pa.Array:
+def _dot_products(rows: pa.Table, vectors: pa.Table, spans: list[slice]) -> list[pa.Array]:
     matrix = to_matrix(vectors["features"])
     users, books = (
         np.asarray(pc.index_in(rows[key], vectors[key], skip_nulls=True).fill_null(-1))
         for key in ("user_id", "book_id")
     )
     is_known = (users >= 0) & (books >= 0)
-    products = np.zeros(len(rows))
+    products = np.zeros((len(spans), len(rows)))
     for some in np.array_split(np.flatnonzero(is_known), len(rows) // PAIRS_PER_STEP + 1):
-        products[some] += row_sums(matrix[users[some]] * matrix[books[some]])
-    return pa.array(products, mask=~is_known)
+        terms = matrix[users[some]] * matrix[books[some]]
+        products[:, some] += [row_sums(terms[:, span]) for span in spans]
+    return [pa.array(values, mask=~is_known) for values in products]

@@ -52,10 +52,14 @@ class FactorModel:
         books = self.books.selectExpr("book_id", "features AS book_features")
         return lookup_all(pairs, [(users, "user_id"), (books, "book_id")], how)
 
+    def is_beyond_broadcast(self) -> bool:
+        """Tell whether neither side can be broadcast, so that rows are best scored in blocks."""
+        return not fits_broadcast(self.books) and not fits_broadcast(self.users)
+
     def predict(self, pairs: DataFrame, *, keep_unknown: bool = False) -> DataFrame:
         """Add the unclamped `prediction`. Rows with an unknown id drop out, or get null."""
-        if not fits_broadcast(self.books) and not fits_broadcast(self.users):
-            scored = predict_in_blocks(pairs, self.users, self.books)
+        if self.is_beyond_broadcast():
+            scored = predict_in_blocks(pairs, self.users, self.books, {"prediction": slice(None)})
             return scored if keep_unknown else scored.where("prediction IS NOT NULL")
         joined = self.with_vectors(pairs, "left" if keep_unknown else "inner")
         prediction = dot("user_features", "book_features").alias("prediction")

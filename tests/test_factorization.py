@@ -10,14 +10,22 @@ from pyspark.ml.recommendation import ALS
 from shelfspark.kernels.ridge import Ridge, unpack_blocks
 from shelfspark.operators.evaluation import error_summary
 from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.factorization import fit_als, fit_als_grid
+from shelfspark.operators.factorization import ModelGrid, fit_als, fit_als_grid
 from shelfspark.operators.least_squares import RatingBlocks, fit_side, pair_totals
 from shelfspark.operators.ratings import train_and_test, usable, with_split
 from shelfspark.operators.recommend import Recommender
 from shelfspark.plans import factors
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
 from shelfspark.sources.tables import read_table
-from tests.helpers import frame, ridge_fit, rows_of, settings, shuffled_columns, vectors_of
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    ridge_fit,
+    rows_of,
+    settings,
+    shuffled_columns,
+    vectors_of,
+)
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +129,17 @@ def test_a_grid_gives_the_same_models_as_separate_fits(ratings, any_limits):
         assert_same_vectors(together, apart)
 
 
+def test_a_large_grid_predicts_alike_and_ships_no_vector_per_rating(spark, awkward_dir, capsys):
+    grid = ModelGrid(FactorModel.read(spark, awkward_dir), [Ridge(20, 0.1), Ridge(30, 0.1)])
+    rows = read_table(spark, awkward_dir, "ratings")
+    expected = grid.predict(rows).toArrow()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = grid.predict(rows)
+        (moved,) = [names for names in shuffled_columns(scored, capsys) if "rating" in names]
+        assert not any("features" in name for name in moved)
+        assert_same_rows(scored, expected)
+
+
 def test_the_seed_alone_decides_the_model(ratings):
     def books(rows, seed):
         return vectors_of(fit_als(rows, rank=4, iterations=1, seed=seed).books, "book_id")
