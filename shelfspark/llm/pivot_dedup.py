@@ -5,8 +5,13 @@ first few. Two members of a list are candidates if their descriptions share enou
 candidates are verified by their exact cosine. A pair is handled only in the lowest list that it
 shares, so every link is counted once and pairs never need to be written out.
 
-Equal vectors are merged beforehand. A crowded list is cut into blocks, and a task takes two blocks.
-Tasks return link counts and spanning links: at most one row for each vector that they were sent.
+Equal vectors are merged beforehand, and a large group of near copies draws a pivot to its middle.
+The vectors within half the linking angle of their nearest pivot are its core. By the triangle
+inequality they all link, so they are counted and not compared. A core stays out of the lists and is
+verified against its visitors, the other vectors within one and a half linking angles of the pivot.
+
+A crowded list or core is cut into blocks, and a task takes two blocks. Tasks return link counts and
+spanning links: at most one row for each vector that they were sent.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.kernels.arrays import flat_values, to_lists, to_matrix, unit_rows
@@ -26,6 +31,8 @@ from shelfspark.operators.joins import lookup
 from shelfspark.sources.folders import materialise, materialise_result
 
 ROWS_AT_ONCE = 256
+# Narrows a core and widens its reach by far more than the rounding error of a cosine.
+MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,7 @@ class PivotSettings:
         described: Nearest pivots that describe a vector.
         listed: Nearest pivots in whose inverted lists it is entered.
         min_shared: Pivots that two descriptions must share to make a candidate pair.
-        block_vectors: Members of a list beyond which it is cut into blocks.
+        block_vectors: Members of a list or a core beyond which it is cut into blocks.
         seed: Picks the pivots.
     """
 
@@ -74,7 +81,8 @@ def near_duplicate_vectors(
                 F.min("vec_id").alias("original"), F.count("*").alias("copies")
             )
         )
-        found = _search_lists(_described(originals, vectors.count, settings), min_cosine, settings)
+        described = materialise(_described(originals, vectors.count, min_cosine, settings))
+        found = _verified_links(described, min_cosine, settings).union(_core_links(described))
         ids = embeddings.select(F.col("vec_id").cast("long"))
         return _summary(ids, rows, originals, materialise(found))
 
@@ -86,28 +94,53 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0))
 
 
-def _described(originals: DataFrame, n_vectors: int, settings: PivotSettings) -> DataFrame:
-    """Add `pivots`, the numbers of each vector's nearest pivots, nearest first."""
+def _described(
+    originals: DataFrame, n_vectors: int, min_cosine: float, settings: PivotSettings
+) -> DataFrame:
+    """Add each vector's nearest `pivots` in order, its `core` or -1, and the cores it `visits`.
+
+    Of two cores, only the one with the higher number visits the other.
+    """
     wanted = settings.described + math.ceil(settings.pivots_per_root * math.sqrt(n_vectors))
     sample = sample_matrix(originals, min(wanted, settings.max_pivots), settings.seed)
     pivots = originals.sparkSession.sparkContext.broadcast(_well_separated(_directions(sample)))
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(embeddings: pa.Array) -> pa.Array:
+    angle = math.acos(np.clip(min_cosine, -1, 1))
+    core_cosine = math.cos(angle / 2) + MARGIN
+    reach_cosine = math.cos(min(1.5 * angle, math.pi)) - MARGIN
+
+    def describe(directions: np.ndarray) -> pa.Array:
+        cosines = directions @ pivots.value.T
+        nearest = _smallest(-cosines, settings.described).astype(np.int32)
+        cosines = np.take_along_axis(cosines, nearest, axis=1)
+        cores = np.where(cosines[:, 0] >= core_cosine, nearest[:, 0], -1)
+        fields = [to_lists(nearest), cores, (cosines >= reach_cosine).sum(axis=1)]
+        return pa.StructArray.from_arrays(fields, ["pivots", "core", "n_in_reach"])
+
+    @F.arrow_udf("pivots array<int>, core int, n_in_reach long")
+    def description(embeddings: pa.Array) -> pa.Array:
         directions = _directions(to_matrix(embeddings))
         parts = np.array_split(directions, len(directions) // ROWS_AT_ONCE + 1)
-        nearest = [_smallest(-part @ pivots.value.T, settings.described) for part in parts]
-        return to_lists(np.concatenate(nearest).astype(np.int32))
+        return pa.concat_arrays([describe(part) for part in parts])
 
-    return originals.drop("fingerprint").withColumn("pivots", nearest_pivots("embedding"))
+    in_reach = F.slice("pivots", 1, F.col("n_in_reach").cast("int"))
+    visits = F.filter(in_reach, lambda pivot: (F.col("core") < 0) | (pivot < F.col("core")))
+    return (
+        originals.withColumn("description", description("embedding"))
+        .select("original", "copies", "label", "embedding", "description.*")
+        .withColumn("visits", visits)
+        .drop("n_in_reach")
+    )
 
 
 def _well_separated(directions: np.ndarray, max_cosine: float = 0.9) -> np.ndarray:
-    """Drop near copies of earlier pivots, which would scatter a tight group over many lists."""
-    is_kept = np.zeros(len(directions), dtype=bool)
+    """Merge pivots that are near copies into their mean, so a tight group has one in its middle."""
+    is_kept, sums = np.zeros(len(directions), dtype=bool), np.zeros_like(directions)
     for number, direction in enumerate(directions):
-        is_kept[number] = not is_kept[:number][directions[:number] @ direction > max_cosine].any()
-    return directions[is_kept]
+        alike = np.flatnonzero(is_kept[:number] & (directions[:number] @ direction > max_cosine))
+        owner = alike[0] if len(alike) else number
+        is_kept[owner] = True
+        sums[owner] += direction
+    return unit_rows(sums[is_kept])
 
 
 def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
@@ -118,28 +151,71 @@ def _smallest(distances: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(columns, order, axis=1)
 
 
-def _search_lists(described: DataFrame, min_cosine: float, settings: PivotSettings) -> DataFrame:
+def _core_links(described: DataFrame) -> DataFrame:
+    """Return each `original` of a core, its `n_links` in there and the least id it `reaches`."""
+    members = described.where("core >= 0").select("label", "core", "original", "copies")
+    cores = members.groupBy("label", "core").agg(
+        F.sum("copies").alias("size"), F.min("original").alias("reaches")
+    )
+    counted = lookup(members, cores, ["label", "core"]).where("size > copies")
+    return counted.selectExpr("original", "size - copies AS n_links", "reaches")
+
+
+def _verified_links(described: DataFrame, min_cosine: float, settings: PivotSettings) -> DataFrame:
     """Return, per tile, each linked `original`, its `n_links` and the least id it `reaches`."""
 
     def search_tile(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         _, pivot, left, right = (part.as_py() for part in key)
         return _search_tile(members, pivot, left, right, min_cosine, settings)
 
+    seats = _list_seats(described, settings).unionByName(_core_seats(described, settings))
+    return (
+        seats.drop("core", "visits")
+        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
+        .groupBy("label", "pivot", "left", "right")
+        .applyInArrow(search_tile, "original long, n_links long, reaches long")
+    )
+
+
+def _list_seats(described: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Give vectors outside cores a `block` in each list, once per `partner` block of that list."""
     lists = F.slice("pivots", 1, settings.listed)
-    entries = materialise(described).withColumn("pivot", F.explode(lists))
+    entries = described.where("core < 0").withColumn("pivot", F.explode(lists))
     n_blocks = F.ceil(F.count("*") / settings.block_vectors).alias("n_blocks")
     crowded = materialise(entries.groupBy("label", "pivot").agg(n_blocks).where("n_blocks > 1"))
     return (
         lookup(entries, crowded, ["label", "pivot"], "left")
         .fillna({"n_blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("original"), "n_blocks"))
+        .withColumn("block", _block_among("n_blocks"))
         .withColumn("partner", F.expr("explode(sequence(0L, n_blocks - 1))"))
-        .withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
-        .groupBy("label", "pivot", "left", "right")
-        .applyInArrow(search_tile, "original long, n_links long, reaches long")
+        .drop("n_blocks")
     )
 
 
+def _core_seats(described: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Pair each `block` of a core, numbered down from -1, with each block of its visitors."""
+    is_host = F.col("pivot") == F.col("core")
+    attended = F.array_remove(F.array_append("visits", F.col("core")), -1)
+    entries = described.withColumn("pivot", F.explode(attended))
+    blocks = entries.groupBy("label", "pivot").agg(
+        F.ceil(F.count_if(is_host) / settings.block_vectors).alias("n_hosting"),
+        F.ceil(F.count_if(~is_host) / settings.block_vectors).alias("n_visiting"),
+    )
+    visited = materialise(blocks.where("n_hosting > 0 AND n_visiting > 0"))
+    block = F.when(is_host, -1 - _block_among("n_hosting")).otherwise(_block_among("n_visiting"))
+    partners = F.expr("IF(block < 0, sequence(0L, n_visiting - 1), sequence(-n_hosting, -1L))")
+    return (
+        lookup(entries, visited, ["label", "pivot"])
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(partners))
+        .drop("n_hosting", "n_visiting")
+    )
+
+
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("original"), n_blocks)
+
+
 def _search_tile(
     members: pa.Table, pivot: int, left: int, right: int, min_cosine: float, settings: PivotSettings
 ) -> pa.Table:
@@ -150,7 +226,10 @@ def _search_tile(
     n_links = np.zeros(len(ids), dtype=np.int64)
     stars = (np.empty(0, np.int64),) * 2
     for rows in np.array_split(probes, len(probes) // ROWS_AT_ONCE + 1):
-        is_candidate = _candidates(pivots[rows], pivots[targets], pivot, settings)
+        if left < 0:
+            is_candidate = np.ones((len(rows), len(targets)), dtype=bool)
+        else:
+            is_candidate = _candidates(pivots[rows], pivots[targets], pivot, settings)
         if left == right:
             is_candidate &= rows[:, None] < targets
         in_rows, in_columns = is_candidate.any(axis=1), is_candidate.any(axis=0)

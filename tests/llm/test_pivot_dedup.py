@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from shelfspark.kernels.arrays import unit_rows
-from shelfspark.llm import queries
+from shelfspark.llm import pivot_dedup, queries
 from shelfspark.llm.pivot_dedup import PivotSettings, near_duplicate_vectors
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_VECTORS, embeddings_frame, smallest_reachable
@@ -48,6 +48,27 @@ def test_large_groups_of_copies_are_counted_exactly(spark, block_vectors):
     assert sorted(found.collect()) == brute_force(matrix, labels)
 
 
+def test_cores_link_exactly_with_their_fringes_and_with_each_other(spark, any_limits):
+    random = np.random.default_rng(2)
+    turns = np.radians(28) * (np.arange(600) % 3) + random.normal(0, 0.04, 600)
+    matrix = random.normal(size=(600, 8)) * random.choice([0.01, 0.08], (600, 1))
+    matrix[:, :2] = np.column_stack([np.cos(turns), np.sin(turns)])
+    labels = (random.random(600) < 0.2).astype(int)
+    settings = PivotSettings(block_vectors=40)
+    found = near_duplicate_vectors(frame_of(spark, matrix, labels), 0.93, settings)
+    assert sorted(found.collect()) == brute_force(matrix, labels)
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(*tile):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(pivot_dedup, "_search_tile", refuse)
+    matrix = 1 + 0.1 * np.random.default_rng(3).normal(size=(900, 64))
+    found = near_duplicate_vectors(frame_of(spark, matrix, np.zeros(900, int)), 0.93)
+    assert sorted(found.collect()) == [(key, 899, 0, key == 0) for key in range(900)]
+
+
 def test_odd_rows_link_with_nothing(spark):
     ones = np.ones(16)
     rows = [(1, ones, 0), (2, ones * 1e300, 0), (2, ones * 1e300, 0), (3, ones * 1e-300, 0)]
