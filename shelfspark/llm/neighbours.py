@@ -4,6 +4,9 @@ Cells are laid end to end and cut into shards of bounded size, so a crowded cell
 Each query walks its nearest cells and is sent only to their shards. A task reranks the entries of
 one shard for one bounded block of queries, and the best of all shards are merged.
 
+Equal vectors tie for every query, and ties go to the smaller id. A group of them is therefore
+searched through its k + 1 smallest ids, which gives the same lists as scoring all its members.
+
 How far queries walk is measured and not guessed: some are answered by brute force, and the walk is
 made long enough to reach the wanted share of their true neighbours.
 """
@@ -34,6 +37,7 @@ from shelfspark.kernels.arrays import (
 from shelfspark.llm.embeddings import Vectors, matrices, sample_matrix, usable_vectors
 from shelfspark.llm.multi_index import MultiIndex
 from shelfspark.operators.joins import lookup
+from shelfspark.operators.ranking import top_per_group
 from shelfspark.sizing import spread
 from shelfspark.sources.folders import materialise, materialise_result
 from shelfspark.sources.tables import small_table
@@ -74,7 +78,7 @@ class SearchSettings:
 
 
 class Index(NamedTuple):
-    """The codebooks, every usable row with its `cell`, and the number of rows in each cell."""
+    """The codebooks, every usable vector with its `cell`, and the entries in each cell."""
 
     codebooks: MultiIndex
     entries: DataFrame
@@ -97,7 +101,7 @@ def nearest_neighbours(
         asked = usable_vectors(queries, width=vectors.width)
         if not vectors.count or not asked.count:
             return small_table(embeddings.sparkSession, [], RESULT_SCHEMA)
-        index, askers = _build_index(vectors, settings), materialise(_one_per_id(asked.rows))
+        index, askers = _build_index(vectors, k, settings), materialise(_one_per_id(asked.rows))
         n_entries = _entries_to_visit(index, askers, k, settings)
         return _best(_search_shards(index, askers, n_entries, k, settings), k).drop("cell")
 
@@ -108,7 +112,7 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _build_index(vectors: Vectors, settings: SearchSettings) -> Index:
+def _build_index(vectors: Vectors, k: int, settings: SearchSettings) -> Index:
     n_centroids = math.isqrt(vectors.count // settings.cell_entries) + 1
     sample = sample_matrix(vectors.rows, settings.training_vectors, settings.seed)
     codebooks = MultiIndex.fit(sample, min(n_centroids, settings.max_centroids))
@@ -117,7 +121,8 @@ def _build_index(vectors: Vectors, settings: SearchSettings) -> Index:
     def cell_of(embeddings: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells_of(to_matrix(embeddings)))
 
-    entries = materialise(_one_per_id(vectors.rows).withColumn("cell", cell_of("embedding")))
+    contenders = top_per_group(_one_per_id(vectors.rows), "embedding", ["vec_id"], k + 1)
+    entries = materialise(contenders.drop("rank").withColumn("cell", cell_of("embedding")))
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(codebooks.n_cells, dtype=np.int64)
     cell_sizes[np.asarray(counts["cell"])] = np.asarray(counts["count"])
