@@ -14,6 +14,7 @@ FURNITURE, SUSPECT, HEADER, PLAIN, MAIN, ARTICLE = range(6)
 # HTML elements by the way they bear on text.
 IGNORED = {"html", "head", "body"}
 LAYOUT_BOXES = {"div", "td"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
     """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr
@@ -69,6 +70,7 @@ class _Element(NamedTuple):
     block_tag: str
     path: int
     is_mute: bool
+    is_link: bool
 
 
 def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
@@ -93,7 +95,7 @@ class _BlockReader(HTMLParser):
         self.paths = [TagPath(0, PLAIN)]
         self.blocks: list[Block] = []
         self._numbers: dict[tuple, int] = {}
-        self._open = [_Element("", "", 0, False)]
+        self._open = [_Element("", "", 0, False, False)]
         self._n_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
@@ -110,19 +112,27 @@ class _BlockReader(HTMLParser):
         elif tag == "a":
             self.handle_endtag(tag)
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
-        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+        # In a listing, classes such as `comment` only colour the code.
+        is_listed = not is_block and (outer.block_tag == "pre" or self._n_open["code"])
+        names = "" if is_listed else _names(tag, values)
         is_mute = outer.is_mute or tag in NOT_PROSE or _is_hidden(values)
+        is_link = outer.is_link or (tag == "a" and _leads_away(values, outer.block_tag))
         if is_block and not is_mute:
             self.end_block()
-            element = _Element(tag, tag, self._extend(outer.path, tag, names), False)
+            kind = values["role"] if values.get("role") in ("main", "article") else tag
+            element = _Element(tag, tag, self._extend(outer.path, kind, names), False, is_link)
         else:
             is_mute = is_mute or not _words_in(names).isdisjoint(FURNITURE_WORDS)
-            element = _Element(tag, outer.block_tag if tag in INLINE else tag, outer.path, is_mute)
+            block_tag = outer.block_tag if tag in INLINE else tag
+            element = _Element(tag, block_tag, outer.path, is_mute, is_link)
         self._open.append(element)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         still_open = self._n_open[tag] - 1
+        if still_open < 0 and tag in ("br", "p"):
+            # Browsers supply the missing start tag, which parts the words on either side.
+            self.handle_data(" ")
         while 0 <= still_open < self._n_open[tag]:
             if self._open[-1].path != self._open[-2].path:
                 self.end_block()
@@ -131,7 +141,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_mute:
             self._parts.append(data)
-            if self._n_open["a"] and not self._n_open["h1"]:
+            if self._open[-1].is_link and not self._n_open["h1"]:
                 self._link_chars += len(data.strip())
 
     def end_block(self) -> None:
@@ -147,6 +157,18 @@ class _BlockReader(HTMLParser):
         return number
 
 
+def _names(tag: str, values: dict[str, str]) -> str:
+    """Join an element's class, id and role, but not a heading's id that only echoes its text."""
+    is_echo = tag in HEADINGS and not _words_in(values.get("id", "")) <= FURNITURE_WORDS
+    keys = ("class", "role") if is_echo else ("class", "id", "role")
+    return " ".join(values[key] for key in keys if key in values)
+
+
+def _leads_away(values: dict[str, str], block_tag: str) -> bool:
+    """Tell a link from an anchor that marks a place, or by which a heading points at itself."""
+    return "href" in values and not (block_tag in HEADINGS and re.match("#.", values["href"]))
+
+
 def _words_in(names: str) -> set[str]:
     return {word.lower() for word in NAME_WORD.findall(LAYOUT_CLASS.sub("", names))}
 

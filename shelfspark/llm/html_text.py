@@ -12,7 +12,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.html_blocks import HEADER, MAIN, PLAIN, SUSPECT, Block, TagPath, read_blocks
+from shelfspark.llm.html_blocks import (
+    ARTICLE,
+    HEADER,
+    MAIN,
+    PLAIN,
+    SUSPECT,
+    Block,
+    TagPath,
+    read_blocks,
+)
 from shelfspark.llm.texts import text_or_empty
 
 PUNCTUATION = ".,;:!?。，、！？"
@@ -50,7 +59,7 @@ def _score_page(html: str) -> list[tuple[str, float]]:
     if not blocks:
         return []
     n_blocks, chars, prose_chars, text_ratio, punctuation_ratio = _path_figures(blocks, len(paths))
-    paths = _with_inherited_parts(paths, prose_chars)
+    paths = _with_inherited_parts(_with_suspect_replies(paths, prose_chars), prose_chars)
     weights = _place_weights(paths, prose_chars)
     fused = weights * prose_chars * np.log1p(text_ratio) * (1 + np.log1p(punctuation_ratio))
     scores = _smooth(paths, fused, n_blocks) * (weights > 0) * prose_chars / np.maximum(chars, 1)
@@ -73,6 +82,22 @@ def _path_figures(blocks: list[Block], n_paths: int) -> list[np.ndarray]:
     return [*totals, *(weighted / np.maximum(totals[-1], 1))]
 
 
+def _with_suspect_replies(paths: list[TagPath], prose_chars: np.ndarray) -> list[TagPath]:
+    """Suspect an article inside one with a headline and prose of its own: HTML nests replies so."""
+    has_headline = [path.is_headline for path in paths]
+    has_prose = ((prose_chars > 0) & ~np.array(has_headline)).tolist()
+    for number in range(len(paths) - 1, 0, -1):
+        parent, part, _ = paths[number]
+        has_headline[parent] |= has_headline[number] and part != ARTICLE
+        has_prose[parent] |= has_prose[number] and part == PLAIN
+    marked, in_story = paths[:1], [False]
+    for number, path in enumerate(paths[1:], start=1):
+        is_article, is_inside = path.part == ARTICLE, in_story[path.parent]
+        marked.append(path._replace(part=SUSPECT) if is_article and is_inside else path)
+        in_story.append(is_inside or (is_article and has_headline[number] and has_prose[number]))
+    return marked
+
+
 def _with_inherited_parts(paths: list[TagPath], prose_chars: np.ndarray) -> list[TagPath]:
     """Give each path the part of the page in which it stands, going by all elements on it.
 

@@ -58,6 +58,28 @@ PAGES = {
         f"<article><h1><a href=/>Flood</a></h1><p>{STORY}<p><a href=/>Source</a></article>",
         f"Flood {STORY} Source",
     ),
+    "anchored_headings": (
+        f"<article><h1>Flood</h1><h2><a name=s>Night</a></h2><p>{STORY}"
+        "<h3><a href='#day'>Day</a></h3><h2 id=related-floods>Related floods</h2><p>None."
+        "<h4><a href=/other>Read on</a></h4><h2 id=comments>Comments</h2></article>",
+        f"Flood Night {STORY} Day Related floods None.",
+    ),
+    "unclosed_anchor": (f"<a name=top><div><p>{STORY}<p>No.</div>", f"{STORY} No."),
+    "nested_replies": (
+        f"<article><header><h1>Flood</h1></header><p>So.<section><article><p>{STORY}</article>"
+        f"<article><p>{STORY}</article></section></article>",
+        "Flood So.",
+    ),
+    "nested_story": (
+        f"<article><h1>Flood</h1><article><p>{STORY}</article></article>",
+        f"Flood {STORY}",
+    ),
+    "marked_by_role": (f"<div role=main><p>{STORY}</div><div><p>{STORY} Us.</div>", STORY),
+    "listing": (
+        f"<article><p>{STORY}<pre>x <span class='token comment'># y</span></pre></article>",
+        f"{STORY} x # y",
+    ),
+    "stray_end_tags": ("<div>One</p>two</br>three.</div>", "One two three."),
     "broken": ("<![oops]><p>Cut <b>off.<a href='", "Cut off."),
     "plain": ("Just  words", "Just words"),
     "only_furniture": (f"<nav>{LINKS}</nav><footer>{STORY}</footer>", ""),
