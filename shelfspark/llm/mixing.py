@@ -16,6 +16,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import MAX_HOT_KEYS, fits_broadcast
+from shelfspark.sizing import Limits, max_tasks
 from shelfspark.sources.folders import materialise
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,14 +82,13 @@ def mix_sources(
     size = F.greatest(size.cast("long"), F.lit(0))
     key = exponential_key(quality, seed)
     key_slice = F.floor(F.log2(key) * SLICES_PER_DOUBLING)
-    slices = materialise(
-        documents.groupBy("source", key_slice.alias("slice")).agg(F.sum(size).alias("size"))
-    )
+    by_slice = documents.groupBy("source", key_slice.alias("slice"))
+    slices = materialise(by_slice.agg(F.sum(size).alias("size"), F.count("*").alias("n_rows")))
     targets = _targets(slices, source_weight, total_share, max_epochs)
     plan_name = f"plan_{uuid.uuid4().hex}"
     plans = materialise(_last_slices(slices, targets)).select(F.struct("*").alias(plan_name))
     plan = F.col(plan_name)
-    planned = documents.join(plans, F.col("source").eqNullSafe(plan["source"]))
+    planned = _with_plans(documents, plans, slices)
 
     def decided(rows: DataFrame, is_sampled: Column) -> DataFrame:
         copies = plan["epochs"] + is_sampled.cast("int")
@@ -115,6 +116,36 @@ def exponential_key(quality: Column, seed: int) -> Column:
     return -F.log(uniform) / F.least(weight, F.lit(1 / LEAST_QUALITY))
 
 
+def _with_plans(documents: DataFrame, plans: DataFrame, slices: DataFrame) -> DataFrame:
+    """Give each row the one column of `plans`, the plan of its source.
+
+    If the sources are too many to broadcast, the large ones are salted. They are named by hash in
+    the list of salts, so its size has a bound however long their names are.
+    """
+    (name,) = plans.columns
+    source, planned_source = F.col("source"), F.col(name)["source"]
+    if fits_broadcast(plans):
+        return documents.join(F.broadcast(plans), source.eqNullSafe(planned_source))
+
+    spark = documents.sparkSession
+    hot, salt, planned_salt = (f"{name}_{part}" for part in ("hot", "salt", "planned_salt"))
+    n_salts = F.ceil(F.sum("n_rows") / Limits.of(spark).key_rows).alias("n_salts")
+    counted = slices.groupBy(F.xxhash64(source).alias("hash")).agg(n_salts).where("n_salts > 1")
+    largest = counted.orderBy(F.desc("n_salts"), "hash").limit(MAX_HOT_KEYS)
+    salts = F.broadcast(materialise(largest).select(F.struct("*").alias(hot)))
+    width = F.least(F.coalesce(F.col(hot)["n_salts"], F.lit(1)), F.lit(4 * max_tasks(spark)))
+
+    def salted(rows: DataFrame, key: Column, column: str, value: Column) -> DataFrame:
+        marked = rows.join(salts, F.xxhash64(key) == F.col(hot)["hash"], "left")
+        return marked.withColumn(column, value).drop(hot)
+
+    draw = F.xxhash64(F.spark_partition_id(), "doc_id")
+    rows = salted(documents, source, salt, F.pmod(draw, width))
+    copies = salted(plans, planned_source, planned_salt, F.explode(F.sequence(F.lit(0), width - 1)))
+    is_own = source.eqNullSafe(planned_source) & (F.col(salt) == F.col(planned_salt))
+    return rows.join(copies.hint("merge"), is_own).drop(salt, planned_salt)
+
+
 def _targets(
     slices: DataFrame, source_weight: Callable[[Column], Column], share: float, max_epochs: int
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfspark.llm import mixing, queries
 from shelfspark.llm.mixing import cyclic_weights, mix_sources, named_weights, repeat_rows
 from shelfspark.sources.tables import small_table
-from tests.helpers import rows_of
+from tests.helpers import TIGHT_LIMITS, rows_of, settings
 from tests.llm.corpus import plan_of, texts_frame
 
 SCHEMA = "doc_id long, source string, size long, quality double"
@@ -60,6 +61,17 @@ def test_partitioning_changes_nothing_and_the_seed_does(uneven):
     assert first == rows_of(mix(uneven.repartition(7))) != rows_of(mix(uneven, seed=1))
 
 
+def test_a_large_source_is_spread_when_plans_cannot_be_broadcast(spark, uneven):
+    expected = rows_of(mix(uneven))
+    with settings(spark, TIGHT_LIMITS):
+        mixed = mix(uneven.withColumn("odd.name", F.create_map("doc_id", "size")))
+        assert rows_of(mixed.drop("odd.name")) == expected
+        tasks = mixed.select("source", F.spark_partition_id().alias("task")).collect()
+    for source, n_rows in (("a", 2000), (None, 200)):
+        loads = Counter(row.task for row in tasks if row.source == source)
+        assert loads.total() == n_rows and max(loads.values()) < 0.6 * n_rows
+
+
 def test_documents_are_drawn_in_proportion_to_their_quality(spark):
     columns = ["IF(id < 99, 'spam', 'web') AS source", "1 AS size", "id % 2 * 3 + 1 AS quality"]
     rows = spark.range(40_000).selectExpr("id AS doc_id", *columns)
