@@ -4,19 +4,21 @@ A store is a folder of two tables. `tokens` has one file per shard, in ascending
 within and across files, with the ids in a list column. `shards` has one row per shard with the
 number of tokens before it; it is written last, so a store that has it is complete.
 
-Row groups and pages are small and the files carry page indexes, so a filter on `doc_id` decodes
-only the pages that hold those documents, and a read of counts never touches the ids.
+Row groups and pages are small and the files carry page indexes. A filter on `doc_id` or a range of
+token places therefore decodes only the pages that hold those documents, and a read of counts or
+metadata never touches the ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfspark.kernels.arrays import flat_values, list_sizes, ragged_lists
 from shelfspark.llm.texts import text_or_empty
@@ -24,7 +26,7 @@ from shelfspark.llm.tokens import DocumentEncoder, checksums, share_tokenizer
 from shelfspark.sources.folders import child
 
 TOKENS_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
-SHARDS_SCHEMA = "shard int, n_documents long, shard_tokens long, shard_start long"
+SHARDS_SCHEMA = "shard int, n_documents long, shard_tokens long, longest long, shard_start long"
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,22 @@ def write_token_store(
     tokenizer_path: str,
     end_id: int,
     layout: FileLayout = FileLayout(),
+    metadata: Sequence[str] = (),
 ) -> None:
     """Encode the whole `text` of every row, append `end_id`, and write a new store at `path`.
 
     A null or empty text is stored as the end id alone. Null ids come first. Rows that share a
     `doc_id` are all stored, ordered by a hash of their texts. An empty table gives an empty store.
-    Other columns are ignored. An existing store is never overwritten.
+    The `metadata` columns are stored in a struct of that name, where they clash with nothing;
+    other columns are ignored. An existing store is never overwritten.
     """
     spark = documents.sparkSession
     definition = share_tokenizer(spark, tokenizer_path)
+    columns = [F.col("doc_id").cast("long"), text_or_empty("text").alias("text")]
+    if metadata:
+        columns.append(F.struct(*metadata).alias("metadata"))
+    texts = documents.select(*columns)
+    carried = texts.schema[2:]
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
@@ -89,32 +98,59 @@ def write_token_store(
                     "shard_offset": written + np.cumsum(sizes) - sizes,
                     "n_tokens": sizes,
                     "token_ids": ragged_lists(ids, sizes),
+                    **{name: rows[name] for name in carried.names},
                 }
             )
             written += len(ids)
 
     # Sorting comes first: a range shuffle samples its input, and would tokenize everything twice.
     (
-        documents.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
-        .orderBy("doc_id", F.xxhash64("text"))
+        texts.orderBy("doc_id", F.xxhash64("text"))
         .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(encode_shard, TOKENS_SCHEMA)
+        .mapInArrow(encode_shard, StructType([*StructType.fromDDL(TOKENS_SCHEMA), *carried]))
         .write.options(**layout.writer_options())
         .parquet(child(path, "tokens"))
     )
-    sizes = _tokens(spark, path).groupBy("shard").agg(
-        F.count("*").alias("n_documents"), F.sum("n_tokens").alias("shard_tokens")
+    tokens = spark.read.schema(TOKENS_SCHEMA).parquet(child(path, "tokens"))
+    sizes = tokens.groupBy("shard").agg(
+        F.count("*").alias("n_documents"),
+        F.sum("n_tokens").alias("shard_tokens"),
+        F.max("n_tokens").alias("longest"),
     )
     before = F.sum("shard_tokens").over(Window.orderBy("shard")) - F.col("shard_tokens")
     sizes.withColumn("shard_start", before).write.parquet(child(path, "shards"))
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
-    """Return `doc_id`, `start` (the tokens of all earlier documents), `n_tokens`, `token_ids`."""
-    shards = spark.read.schema(SHARDS_SCHEMA).parquet(child(path, "shards"))
-    start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
-    placed = _tokens(spark, path).join(F.broadcast(shards), "shard")
-    return placed.select("doc_id", start, "n_tokens", "token_ids")
+    """Return `doc_id`, `start`, `n_tokens`, `token_ids` and, if any was stored, `metadata`.
+
+    `start` is the number of tokens in all earlier documents.
+    """
+    return _documents(spark, path, F.lit(True))
+
+
+def read_token_range(spark: SparkSession, path: str, first: int, end: int) -> DataFrame:
+    """Return the rows of `read_token_store`, cut to the token places from `first` to before `end`.
+
+    This is how a training run resumes or takes its share of a corpus. Places outside the store
+    hold nothing, and an empty range gives no rows.
+    """
+    shard, offset, shard_start = F.col("shard"), F.col("shard_offset"), F.col("shard_start")
+    is_touched = (shard_start < end) & (shard_start + F.col("shard_tokens") > first)
+    # Parquet skips pages only for a stored column against a constant, so both edges are fetched.
+    earliest = F.min(F.struct(shard, first - shard_start - F.col("longest")))
+    latest = F.max(F.struct(shard, end - shard_start))
+    low, high = _shards(spark, path).where(is_touched).select(earliest, latest).first()
+    if low is None:
+        return _documents(spark, path, F.lit(False))
+    is_after = (shard > low[0]) | ((shard == low[0]) & (offset > low[1]))
+    is_before = (shard < high[0]) | ((shard == high[0]) & (offset < high[1]))
+
+    start = F.greatest("start", F.lit(first))
+    n_tokens = F.least(F.col("start") + F.col("n_tokens"), F.lit(end)) - start
+    ids = F.slice("token_ids", (start - F.col("start") + 1).cast("int"), n_tokens.cast("int"))
+    overlapping = _documents(spark, path, is_after & is_before).where(n_tokens > 0)
+    return overlapping.withColumns({"start": start, "n_tokens": n_tokens, "token_ids": ids})
 
 
 def ids_checksum(token_ids: str) -> Column:
@@ -127,5 +163,14 @@ def ids_checksum(token_ids: str) -> Column:
     return crc32_of_ids(token_ids)
 
 
-def _tokens(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TOKENS_SCHEMA).parquet(child(path, "tokens"))
+def _shards(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SHARDS_SCHEMA).parquet(child(path, "shards"))
+
+
+def _documents(spark: SparkSession, path: str, is_wanted: Column) -> DataFrame:
+    """Place the wanted rows of `tokens` in the whole store; the broadcast has a row per file."""
+    tokens = spark.read.parquet(child(path, "tokens")).where(is_wanted)
+    contents = tokens.drop("doc_id", "shard", "shard_offset").columns
+    start = (F.col("shard_start") + F.col("shard_offset")).alias("start")
+    placed = tokens.join(F.broadcast(_shards(spark, path)), "shard")
+    return placed.select("doc_id", start, *contents)

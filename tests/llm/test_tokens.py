@@ -13,7 +13,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from shelfspark.llm import queries, tokens
-from shelfspark.llm.token_store import FileLayout, read_token_store, write_token_store
+from shelfspark.llm.token_store import (
+    FileLayout,
+    read_token_range,
+    read_token_store,
+    write_token_store,
+)
 from shelfspark.llm.tokens import DocumentEncoder, tokenizer_file
 from tests import helpers
 from tests.llm.corpus import plan_of, prose, texts_frame
@@ -86,6 +91,33 @@ def test_a_store_returns_its_ids_in_order_from_indexed_files(
     assert "EqualTo(doc_id,-5)" in plan and "token_ids" not in plan
 
 
+def test_a_range_of_places_equals_that_slice_of_all_ids(spark, tmp_path, capsys):
+    vocabulary, store = tokenizer_file("word_bpe_49k.json"), str(tmp_path)
+    rows = [(key, prose(key, 3000 if key == 100 else key % 40)) for key in range(200)]
+    with helpers.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_token_store(texts_frame(spark, rows), store, vocabulary, 1, FileLayout(page_rows=8))
+    lists = whole_ids(Tokenizer.from_file(vocabulary), [text for _, text in rows])
+    ids, long_start = sum(lists, []), sum(map(len, lists[:100]))
+    inside_one = (long_start + len(lists[100]) - 9, long_start + len(lists[100]) - 2)
+    beyond = (len(ids), 2**40)
+    for first, end in [(-5, 2**40), (3, long_start), inside_one, (50, 50), (60, 50), beyond]:
+        found = sorted(read_token_range(spark, store, first, end).collect())
+        assert sum((row.token_ids for row in found), []) == ids[max(first, 0) : end]
+        assert all(row.token_ids == ids[row.start :][: row.n_tokens] != [] for row in found)
+    with helpers.settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "LessThan(shard_offset,7)" in plan_of(read_token_range(spark, store, 2, 7), capsys)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, None)]])
+def test_metadata_is_read_without_the_ids(spark, tmp_path, capsys, rows):
+    documents = texts_frame(spark, rows, source="web", shard="mine")
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    write_token_store(documents, str(tmp_path), vocabulary, 1, metadata=["source", "shard"])
+    found = read_token_store(spark, str(tmp_path)).select("doc_id", "metadata.*")
+    assert helpers.rows_of(found) == [(key, "web", "mine") for key, _ in rows]
+    assert "token_ids" not in plan_of(found, capsys)
+
+
 @pytest.mark.parametrize(
     "rows", [[], [(None, "a"), (1, None), (2, ""), (3, "b c"), (3, "b c"), (4, prose(0, 100_000))]]
 )
