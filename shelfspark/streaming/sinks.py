@@ -1,4 +1,9 @@
-"""Parquet tables that take one write per micro-batch and ignore a batch that comes again."""
+"""Parquet tables that take one write per micro-batch and ignore a batch that comes again.
+
+When versions pile up, a batch also takes in the latest ones, back to the oldest that is no larger
+than all after it together. A row is thus rewritten about once per doubling of the table, and a
+read opens few folders however many batches there were.
+"""
 
 from __future__ import annotations
 
@@ -17,29 +22,89 @@ SINCE = "since"
 VERSIONS_BEFORE_MERGING = 16
 
 
-class AppendTable:
-    """The rows of all batches; each batch is one version of the folder."""
+class BatchLog:
+    """The versions of a stream's table, each numbered by its batch.
+
+    What a table held after a finished batch never changes. The writer remembers that for its last
+    two, so it lists the folder's commits when it starts and not again while batches run on.
+    """
 
     def __init__(self, store: VersionedFolder, schema: str):
         self._store = store
         self._schema = schema
+        self._recent: dict[int, list[Version]] = {}
+
+    def has(self, batch_id: int) -> bool:
+        """Tell whether an earlier attempt wrote this batch; one from before that is refused."""
+        if batch_id - 1 == max(self._recent, default=None):
+            return False
+        latest = self._store.latest()
+        if latest and latest.number > batch_id:
+            path = self._store.path
+            raise RuntimeError(f"{path} is ahead of its stream, whose checkpoint may be lost")
+        return latest is not None and latest.number == batch_id
+
+    def live(self, as_of: int | None = None) -> list[Version]:
+        """List, oldest first, the versions up to a batch that no later one has taken in."""
+        if as_of in self._recent:
+            return self._recent[as_of]
+        live: list[Version] = []
+        for version in reversed(self._store.versions()):
+            if as_of is None or version.number <= as_of:
+                live.insert(0, version)
+                as_of = _first_batch(version) - 1
+        return live
+
+    def worth_merging(self, batch_id: int) -> list[Version]:
+        """Return the latest live versions that a batch should take in."""
+        live = self.live(batch_id - 1)
+        if len(live) < VERSIONS_BEFORE_MERGING:
+            return []
+        sizes = [stored_bytes(self._store.spark, version.path) for version in live]
+        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+        return live[min(outweighed, default=len(live)) :]
+
+    def write(self, batch_id: int, rows: DataFrame, merged: Sequence[Version]) -> None:
+        """Commit the rows of a batch in the place of the latest live versions, `merged`."""
+        before = self.live(batch_id - 1)
+        label = f"{SINCE}{_first_batch(merged[0])}" if merged else ""
+        with self._store.new_version(batch_id, label) as folder:
+            rows.write.parquet(folder)
+        kept = before[: len(before) - len(merged)]
+        self._recent = {batch_id - 1: before, batch_id: [*kept, Version(batch_id, folder, label)]}
+
+    def read(self, versions: Sequence[Version]) -> DataFrame:
+        """Return all rows of some versions."""
+        spark = self._store.spark
+        if not versions:
+            return small_table(spark, [], self._schema)
+        return spark.read.schema(self._schema).parquet(*(version.path for version in versions))
+
+
+class AppendTable:
+    """The rows of all batches."""
+
+    def __init__(self, store: VersionedFolder, schema: str):
+        self._log = BatchLog(store, schema)
 
     def append(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         """Write a batch's rows, unless an earlier attempt did."""
-        if not _is_written(self._store, batch_id):
-            self._store.publish(build(), number=batch_id)
+        if self._log.has(batch_id):
+            return
+        rows = build()
+        if merged := self._log.worth_merging(batch_id):
+            rows = self._log.read(merged).unionByName(rows).hint("rebalance")
+        self._log.write(batch_id, rows, merged)
 
     def read(self) -> DataFrame:
         """Return the rows of all finished batches."""
-        return _read(self._store, self._store.versions(), self._schema)
+        return self._log.read(self._log.live())
 
 
 class UpsertTable:
     """One row per key, at a cost per batch that follows the batch and not the table.
 
     A batch writes its own rows in key order, so a read of a few keys skips most files and pages.
-    When versions pile up, a batch also takes in the latest ones, back to the oldest that is no
-    larger than all after it together. A row is thus rewritten about once per doubling of the table.
 
     Args:
         newest: The columns that decide which row of a key wins; by default the later batch does.
@@ -48,21 +113,18 @@ class UpsertTable:
     def __init__(
         self, store: VersionedFolder, schema: str, key: Sequence[str], newest: Sequence[str] = ()
     ):
-        self._store = store
-        self._schema = f"{schema}, _batch bigint"
+        self._log = BatchLog(store, f"{schema}, _batch bigint")
         self._key = list(key)
         self._newest = [*newest, "_batch"]
 
     def upsert(self, batch_id: int, build: Callable[[], DataFrame]) -> None:
         """Write a batch's rows, at most one per key, unless an earlier attempt did."""
-        if _is_written(self._store, batch_id):
+        if self._log.has(batch_id):
             return
-        rows, label = build().withColumn("_batch", F.lit(batch_id).cast("bigint")), ""
-        if merged := self._worth_merging(self._live_versions(batch_id)):
-            rows = self._winners(_read(self._store, merged, self._schema).unionByName(rows))
-            label = f"{SINCE}{_first_batch(merged[0])}"
-        with self._store.new_version(batch_id, label) as folder:
-            rows.orderBy(*self._key).write.parquet(folder)
+        rows = build().withColumn("_batch", F.lit(batch_id).cast("bigint"))
+        if merged := self._log.worth_merging(batch_id):
+            rows = self._winners(self._log.read(merged).unionByName(rows))
+        self._log.write(batch_id, rows.orderBy(*self._key), merged)
 
     def read(self, *, as_of: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Return the table as it stood after batch `as_of`, or now.
@@ -70,28 +132,12 @@ class UpsertTable:
         Args:
             keys: Distinct values of the first key columns; other rows are dropped before merging.
         """
-        live = self._live_versions(as_of)
-        rows = _read(self._store, live, self._schema)
+        live = self._log.live(as_of)
+        rows = self._log.read(live)
         if keys is not None:
             rows = point_read(rows, keys)
         return (self._winners(rows) if len(live) > 1 else rows).drop("_batch")
 
-    def _live_versions(self, as_of: int | None) -> list[Version]:
-        """List, oldest first, the versions that no later one has taken in."""
-        live: list[Version] = []
-        for version in reversed(self._store.versions()):
-            if as_of is None or version.number <= as_of:
-                live.insert(0, version)
-                as_of = _first_batch(version) - 1
-        return live
-
-    def _worth_merging(self, live: list[Version]) -> list[Version]:
-        if len(live) < VERSIONS_BEFORE_MERGING:
-            return []
-        sizes = [stored_bytes(self._store.spark, version.path) for version in live]
-        outweighed = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
-        return live[min(outweighed, default=len(live)) :]
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         values = [column for column in rows.columns if column not in self._key]
         winner = F.max_by(F.struct(*values), F.struct(*self._newest)).alias("_winner")
@@ -102,16 +148,3 @@ class UpsertTable:
 def _first_batch(version: Version) -> int:
     is_merged = version.label.startswith(SINCE)
     return int(version.label.removeprefix(SINCE)) if is_merged else version.number
-
-
-def _is_written(store: VersionedFolder, batch_id: int) -> bool:
-    latest = store.latest()
-    if latest and latest.number > batch_id:
-        raise RuntimeError(f"{store.path} is ahead of its stream, whose checkpoint may be lost")
-    return latest is not None and latest.number == batch_id
-
-
-def _read(store: VersionedFolder, versions: Sequence[Version], schema: str) -> DataFrame:
-    if not versions:
-        return small_table(store.spark, [], schema)
-    return store.spark.read.schema(schema).parquet(*(version.path for version in versions))

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -217,6 +218,29 @@ def test_small_batches_neither_rewrite_nor_scan_a_large_table(spark, tmp_path, m
     assert "PushedFilters: [In(key" in capsys.readouterr().out
 
 
+def test_appended_batches_merge_into_few_folders_across_restarts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "VERSIONS_BEFORE_MERGING", 3)
+    for batches in (range(5), range(4, 9)):
+        table = sinks.AppendTable(VersionedFolder(spark, tmp_path), "id bigint")
+        for batch in batches:
+            table.append(batch, partial(spark.range, batch, batch + 2))
+    assert rows_of(table.read()) == sorted((n,) for b in range(9) for n in (b, b + 1))
+    assert len({name.split("/")[-2] for name in table.read().inputFiles()}) <= 4
+
+
+def test_a_running_writer_does_not_list_its_commits_again(spark, tmp_path, monkeypatch):
+    store = VersionedFolder(spark, tmp_path)
+    table = sinks.UpsertTable(store, "id bigint", key=["id"])
+    table.upsert(0, partial(spark.range, 1))
+    monkeypatch.setattr(sinks, "VERSIONS_BEFORE_MERGING", 2)
+    monkeypatch.setattr(store, "versions", lambda: pytest.fail("listed again"))
+    for batch in range(1, 5):
+        table.upsert(batch, partial(spark.range, batch, batch + 1))
+        assert [table.read(as_of=n).count() for n in (batch - 1, batch)] == [batch, batch + 1]
+    reader = sinks.UpsertTable(VersionedFolder(spark, tmp_path), "id bigint", key=["id"])
+    assert rows_of(reader.read()) == [(n,) for n in range(5)]
+
+
 def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
     table = sinks.AppendTable(VersionedFolder(spark, tmp_path), "id bigint")
     for batch in (0, 1, 1):
