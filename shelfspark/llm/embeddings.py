@@ -37,10 +37,15 @@ def usable_vectors(embeddings: DataFrame, *kept: str, width: int | None = None)
 
 
 def sample_matrix(rows: DataFrame, size: int, seed: int) -> np.ndarray:
-    """Return at most `size` distinct vectors, chosen by hash and so whatever the row order."""
-    distinct = rows.select("embedding").distinct()
-    chosen = distinct.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(size)
-    return to_matrix(chosen.toArrow()["embedding"])
+    """Return at most `size` distinct vectors, chosen by hash and so whatever the row order.
+
+    The hashes alone settle which vectors those are, so no other vector is shuffled.
+    """
+    draw = F.xxhash64(F.lit(seed), "embedding")
+    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
+    (last_draw,) = lowest.select(F.max("draw")).first()
+    chosen = rows.where(draw <= F.lit(last_draw)).select("embedding").distinct()
+    return to_matrix(chosen.orderBy(draw).limit(size).toArrow()["embedding"])
 
 
 def matrices(
