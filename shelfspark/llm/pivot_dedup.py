@@ -28,7 +28,7 @@ from shelfspark.kernels.arrays import flat_values, to_lists, to_matrix, unit_row
 from shelfspark.llm.components import connected_components, spanning_stars, with_root
 from shelfspark.llm.embeddings import sample_matrix, usable_vectors
 from shelfspark.operators.joins import lookup
-from shelfspark.sources.folders import materialise, materialise_result
+from shelfspark.sources.folders import materialise, materialise_result, rolling_scratch
 
 ROWS_AT_ONCE = 256
 # Narrows a core and widens its reach by far more than the rounding error of a cosine.
@@ -75,16 +75,20 @@ def near_duplicate_vectors(
         vectors = usable_vectors(embeddings.where(F.col("label").isNotNull()), "label")
         least = vectors.rows.groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("v"))
         fingerprint = F.struct(F.xxhash64("v"), F.xxhash64(F.lit(1), "v")).alias("fingerprint")
-        rows = materialise(least.select("vec_id", "v.*", fingerprint))
-        originals = materialise(
-            rows.groupBy("fingerprint", "label", "embedding").agg(
-                F.min("vec_id").alias("original"), F.count("*").alias("copies")
+        # Each table of vectors replaces the last; only ids and fingerprints are kept to the end.
+        with rolling_scratch(embeddings.sparkSession) as store:
+            table = store(least.select("vec_id", "v.*", fingerprint))
+            rows = materialise(table.select("vec_id", "fingerprint"))
+            table = store(
+                table.groupBy("fingerprint", "label", "embedding").agg(
+                    F.min("vec_id").alias("original"), F.count("*").alias("copies")
+                )
             )
-        )
-        described = materialise(_described(originals, vectors.count, min_cosine, settings))
-        found = _verified_links(described, min_cosine, settings).union(_core_links(described))
-        ids = embeddings.select(F.col("vec_id").cast("long"))
-        return _summary(ids, rows, originals, materialise(found))
+            originals = materialise(table.select("fingerprint", "original", "copies"))
+            table = store(_described(table, vectors.count, min_cosine, settings))
+            links = _verified_links(table, min_cosine, settings).union(_core_links(table))
+            found = materialise(links)
+        return _summary(embeddings.select(F.col("vec_id").cast("long")), rows, originals, found)
 
     return materialise_result(embeddings.sparkSession, deduplicate)
 
@@ -268,7 +272,7 @@ def _summary(ids: DataFrame, rows: DataFrame, originals: DataFrame, found: DataF
     """Give every id the link count and the component of the first of its equal vectors."""
     roots = connected_components(found.selectExpr("original AS a", "reaches AS b"))
     totals = found.groupBy("original").agg(F.sum("n_links").alias("n_links"))
-    linked = originals.select("fingerprint", "original", "copies").join(totals, "original", "left")
+    linked = originals.join(totals, "original", "left")
     linked = materialise(linked.fillna({"n_links": 0}).where("n_links + copies > 1"))
     outcomes = with_root(linked, roots, "original", "root").selectExpr(
         "fingerprint", "n_links + copies - 1 AS n_links", "root"
