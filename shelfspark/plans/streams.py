@@ -22,26 +22,36 @@ from shelfspark.streaming.runner import StreamRunner
 from shelfspark.streaming.serving import AnsweredRequests
 
 
-def _feed(spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def _feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     return stream_table(spark, data_dir, "rating_feed", files_per_batch).drop("received_at")
 
 
 def stream_load_ratings(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    out_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Load ratings lines as they arrive; a bad line is set aside and stops nothing.
 
     Appends to the plain Parquet tables `streamed_ratings` and `streamed_quarantine`.
     """
     out = OutputFolder(spark, out_dir)
-    lines = lines_of_kind(stream_table(spark, data_dir, "csv_lines"), RATINGS.kind)
+    lines = lines_of_kind(stream_table(spark, data_dir, "csv_lines", files_per_batch), RATINGS.kind)
     good, bad = good_rows(lines, RATINGS), bad_lines(lines, RATINGS)
     StreamRunner(out, every).append(streamed_ratings=good, streamed_quarantine=bad)
     return spark.read.schema(good.schema).parquet(child(out.path, "streamed_ratings"))
 
 
 def stream_current_ratings(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    out_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each user's current rating of each book, whatever order the events come in.
 
@@ -49,12 +59,18 @@ def stream_current_ratings(
     """
     out = OutputFolder(spark, out_dir)
     table = CurrentRatings(out["current_ratings"])
-    StreamRunner(out, every).for_each_batch("current_ratings", _feed(spark, data_dir), table.update)
+    events = _feed(spark, data_dir, files_per_batch)
+    StreamRunner(out, every).for_each_batch("current_ratings", events, table.update)
     return table.read()
 
 
 def stream_book_rating_totals(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    out_dir: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each book's count and mean of current ratings.
 
@@ -62,7 +78,8 @@ def stream_book_rating_totals(
     """
     out = OutputFolder(spark, out_dir)
     table = BookTotals(out, read_table(spark, data_dir, "books"))
-    StreamRunner(out, every).for_each_batch("book_totals", _feed(spark, data_dir), table.update)
+    events = _feed(spark, data_dir, files_per_batch)
+    StreamRunner(out, every).for_each_batch("book_totals", events, table.update)
     return table.read()
 
 
@@ -70,6 +87,7 @@ def stream_score_feed(
     spark: SparkSession,
     data_dir: str,
     *,
+    files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
@@ -80,7 +98,7 @@ def stream_score_feed(
     """
     out = OutputFolder(spark, out_dir)
     table = ScoredEvents(out["scored_events"], serving_model(spark, data_dir, model_dir))
-    events = distinct_rating_events(_feed(spark, data_dir))
+    events = distinct_rating_events(_feed(spark, data_dir, files_per_batch))
     StreamRunner(out, every).for_each_batch("scored_events", events, table.update)
     return table.read()
 
@@ -89,6 +107,7 @@ def stream_hourly_model_error(
     spark: SparkSession,
     data_dir: str,
     *,
+    files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
@@ -99,7 +118,7 @@ def stream_hourly_model_error(
     """
     out = OutputFolder(spark, out_dir)
     table = HourlyError(out["hourly_error"], serving_model(spark, data_dir, model_dir))
-    events = distinct_rating_events(_feed(spark, data_dir))
+    events = distinct_rating_events(_feed(spark, data_dir, files_per_batch))
     StreamRunner(out, every).for_each_batch("hourly_error", events, table.update)
     return table.read()
 
@@ -109,6 +128,7 @@ def stream_recommend_requests(
     data_dir: str,
     *,
     k: int = TOP_K,
+    files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
@@ -120,7 +140,7 @@ def stream_recommend_requests(
     out = OutputFolder(spark, out_dir)
     model, books = serving_model(spark, data_dir, model_dir), read_table(spark, data_dir, "books")
     table = AnsweredRequests(out["answers"], model, books, k)
-    requests = stream_table(spark, data_dir, "score_requests")
+    requests = stream_table(spark, data_dir, "score_requests", files_per_batch)
     StreamRunner(out, every).for_each_batch("answers", requests, table.update)
     return table.read()
 
@@ -129,6 +149,7 @@ def stream_fold_in_users(
     spark: SparkSession,
     data_dir: str,
     *,
+    files_per_batch: int = FILES_PER_BATCH,
     model_dir: str | None = None,
     out_dir: str | None = None,
     every: str | None = None,
@@ -139,7 +160,8 @@ def stream_fold_in_users(
     """
     out = OutputFolder(spark, out_dir)
     table = FreshUserVectors(out, serving_books(spark, data_dir, model_dir))
-    StreamRunner(out, every).for_each_batch("fresh_users", _feed(spark, data_dir), table.update)
+    events = _feed(spark, data_dir, files_per_batch)
+    StreamRunner(out, every).for_each_batch("fresh_users", events, table.update)
     return table.read()
 
 
