@@ -7,10 +7,11 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.settings import preferring
@@ -18,6 +19,7 @@ from shelfspark.settings import preferring
 EAGER_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_in_scope", default=None)
+_scope_exits: ContextVar[ExitStack | None] = ContextVar("scope_exits", default=None)
 
 
 def child(folder: str, *names: str) -> str:
@@ -117,16 +119,23 @@ def materialise(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return _store(frame, spark or frame.sparkSession, _scratch_in_scope.get())
 
 
+def scoped_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send a value to the executors, which drop it when the enclosing `scratch_scope` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if exits := _scope_exits.get():
+        exits.callback(shared.unpersist)
+    return shared
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove, on leaving, the scratch tables that `materialise` made inside the block."""
+    """Release, on leaving, what `materialise` and `scoped_broadcast` made inside the block."""
     made: list[str] = []
-    token = _scratch_in_scope.set(made)
-    try:
+    with ExitStack() as exits:
+        exits.callback(_remove, spark, made)
+        exits.callback(_scratch_in_scope.reset, _scratch_in_scope.set(made))
+        exits.callback(_scope_exits.reset, _scope_exits.set(exits))
         yield
-    finally:
-        _scratch_in_scope.reset(token)
-        _remove(spark, made)
 
 
 def materialise_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import Broadcast
 from pyspark.errors import PySparkException
 
 from shelfspark.sources import folders, tables
@@ -70,6 +71,19 @@ def test_a_scope_removes_only_its_own_scratch(spark):
     assert not is_on_disk(inside)
 
 
+def test_a_scope_releases_only_its_own_broadcasts(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(Broadcast, "unpersist", lambda shared: released.append(shared.value))
+    folders.scoped_broadcast(spark, "unscoped")
+    with folders.scratch_scope(spark):
+        folders.scoped_broadcast(spark, "outer")
+        with pytest.raises(InterruptedError), folders.scratch_scope(spark):
+            folders.scoped_broadcast(spark, "inner")
+            raise InterruptedError
+        assert released == ["inner"]
+    assert released == ["inner", "outer"]
+
+
 def test_rolling_scratch_keeps_only_the_latest_step(spark):
     with folders.rolling_scratch(spark) as store:
         first = store(spark.range(2))
