@@ -27,6 +27,8 @@ UNPACKING_FACTOR = 8
 # A table whose estimate is this many times the threshold is not worth measuring.
 HOPELESS_FACTOR = 1000
 
+NESTED_TYPES = (ArrayType, MapType, StructType)
+
 Keys = str | Sequence[str]
 
 
@@ -147,8 +149,10 @@ def with_salt(rows: DataFrame, keys: list[str], hot: DataFrame | None) -> DataFr
     """Add `_salt`, which spreads the rows of each of the `hot_keys` and is 0 for all others."""
     if hot is None:
         return rows.withColumn("_salt", F.lit(0))
+    # Nested values are costly to hash, and Spark refuses those that hold a map.
+    flat = [f.name for f in rows.schema if not isinstance(f.dataType, NESTED_TYPES)]
     # The partition number parts exact copies. Unlike a random number, it is the same on a retry.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_salts"))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *flat), F.col("_salts"))
     marked = _marked(rows, keys, hot)
     return marked.select(*rows.columns, F.coalesce(salt, F.lit(0)).alias("_salt"))
 
