@@ -9,7 +9,7 @@ from shelfspark.operators.joins import lookup
 from shelfspark.operators.ranking import rank_within, top_per_group
 from shelfspark.sizing import estimated_bytes
 from shelfspark.sources.folders import materialise
-from tests.helpers import assert_same_rows, rows_of, settings
+from tests.helpers import assert_same_rows, settings
 
 
 @pytest.fixture
@@ -80,7 +80,7 @@ def test_texts_that_only_look_small_on_disk_are_not_broadcast(spark, skewed, cap
 def test_a_salted_lookup_carries_maps(spark, tight_limits):
     rows = spark.range(300).selectExpr("id % 2 AS key", "struct(map('n', id) AS extra) AS row")
     found = lookup(rows, spark.range(1).toDF("key"), "key", "anti")
-    assert rows_of(found.selectExpr("row.extra['n']")) == [(n,) for n in range(1, 300, 2)]
+    assert_same_rows(found.selectExpr("row.extra['n'] AS id"), spark.range(1, 300, 2))
 
 
 def test_a_lookup_refuses_joins_that_copying_would_spoil(spark, skewed):
