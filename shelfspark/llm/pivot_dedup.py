@@ -5,6 +5,9 @@ first few. Two members of a list are candidates if their descriptions share enou
 candidates are verified by their exact cosine. A pair is handled only in the lowest list that it
 shares, so every link is counted once and pairs never need to be written out.
 
+The more pivots there are, the fewer of them a linked pair shares. A trial on pairs at the threshold
+therefore sets how many lists a vector is entered in and how long its description is.
+
 Equal vectors are merged beforehand, and a large group of near copies draws a pivot to its middle.
 The vectors within half the linking angle of their nearest pivot are its core. By the triangle
 inequality they all link, so they are counted and not compared. A core stays out of the lists and is
@@ -17,7 +20,7 @@ spanning links: at most one row for each vector that they were sent.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,11 +45,13 @@ class PivotSettings:
     Attributes:
         pivots_per_root: Pivots, sampled from the vectors, per square root of their number.
         max_pivots: Most pivots, which bounds the broadcast.
-        described: Nearest pivots that describe a vector.
-        listed: Nearest pivots in whose inverted lists it is entered.
+        described: Nearest pivots that describe a vector; the trial may raise it.
+        listed: Nearest pivots in whose inverted lists it is entered; the trial may raise it.
         min_shared: Pivots that two descriptions must share to make a candidate pair.
         block_vectors: Members of a list or a core beyond which it is cut into blocks.
-        seed: Picks the pivots.
+        seed: Picks the pivots and the trial pairs.
+        recall: Share to find of the links exactly at the threshold, which are the hardest.
+        trial_pairs: Pairs on which that is measured.
     """
 
     pivots_per_root: float = 1.0
@@ -56,6 +61,8 @@ class PivotSettings:
     min_shared: int = 4
     block_vectors: int = 2048
     seed: int = 0
+    recall: float = 0.998
+    trial_pairs: int = 5000
 
 
 def near_duplicate_vectors(
@@ -85,8 +92,10 @@ def near_duplicate_vectors(
                 )
             )
             originals = materialise(table.select("fingerprint", "original", "copies"))
-            table = store(_described(table, vectors.count, min_cosine, settings))
-            links = _verified_links(table, min_cosine, settings).union(_core_links(table))
+            pivots, anchors = _pivots_and_anchors(table, vectors.count, settings)
+            fitted = _fitted(settings, pivots, anchors, min_cosine)
+            table = store(_described(table, pivots, min_cosine, fitted))
+            links = _verified_links(table, min_cosine, fitted).union(_core_links(table))
             found = materialise(links)
         return _summary(embeddings.select(F.col("vec_id").cast("long")), rows, originals, found)
 
@@ -98,22 +107,60 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return unit_rows(vectors / np.abs(vectors).max(axis=1, keepdims=True, initial=0))
 
 
+def _pivots_and_anchors(
+    originals: DataFrame, n_vectors: int, settings: PivotSettings
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sample the pivots, and other directions to try them on if the table has any."""
+    wanted = settings.described + math.ceil(settings.pivots_per_root * math.sqrt(n_vectors))
+    n_pivots = min(wanted, settings.max_pivots)
+    sample = _directions(sample_matrix(originals, n_pivots + settings.trial_pairs, settings.seed))
+    anchors = sample[n_pivots:] if len(sample) > n_pivots else sample
+    return _well_separated(sample[:n_pivots]), anchors
+
+
+def _fitted(
+    settings: PivotSettings, pivots: np.ndarray, anchors: np.ndarray, min_cosine: float
+) -> PivotSettings:
+    """Raise `listed` and `described` until `recall` of the trial pairs are candidates.
+
+    A trial pair is an anchor and a copy of it, turned by the linking angle in a random direction.
+    Each of the two settings may take half of the allowed misses.
+    """
+    if len(pivots) <= min(settings.listed, settings.described):
+        return settings
+    firsts = anchors[np.arange(settings.trial_pairs) % len(anchors)]
+    noise = np.random.default_rng(abs(settings.seed)).normal(size=firsts.shape)
+    sideways = unit_rows(noise - (noise * firsts).sum(axis=1, keepdims=True) * firsts)
+    angle = math.acos(np.clip(min_cosine, -1, 1))
+    pairs = np.stack([firsts, math.cos(angle) * firsts + math.sin(angle) * sideways])
+    n_shared = np.clip(settings.min_shared, 1, len(pivots))
+
+    def lengths_needed(some: np.ndarray) -> np.ndarray:
+        places = np.argsort(np.argsort(-some @ pivots.T)) + 1
+        return np.sort(places.max(axis=0))[:, [0, n_shared - 1]]
+
+    parts = np.array_split(pairs, 2 * len(firsts) // ROWS_AT_ONCE + 1, axis=1)
+    needed = np.vstack([lengths_needed(part) for part in parts])
+    listed, described = np.quantile(needed, (1 + settings.recall) / 2, axis=0, method="higher")
+    listed = max(settings.listed, int(listed))
+    described = max(settings.described, int(described), listed)
+    return replace(settings, listed=listed, described=described)
+
+
 def _described(
-    originals: DataFrame, n_vectors: int, min_cosine: float, settings: PivotSettings
+    originals: DataFrame, pivots: np.ndarray, min_cosine: float, settings: PivotSettings
 ) -> DataFrame:
     """Add each vector's nearest `pivots` in order, its `core` or -1, and the cores it `visits`.
 
     Of two cores, only the one with the higher number visits the other.
     """
-    wanted = settings.described + math.ceil(settings.pivots_per_root * math.sqrt(n_vectors))
-    sample = sample_matrix(originals, min(wanted, settings.max_pivots), settings.seed)
-    pivots = originals.sparkSession.sparkContext.broadcast(_well_separated(_directions(sample)))
+    shared = originals.sparkSession.sparkContext.broadcast(pivots)
     angle = math.acos(np.clip(min_cosine, -1, 1))
     core_cosine = math.cos(angle / 2) + MARGIN
     reach_cosine = math.cos(min(1.5 * angle, math.pi)) - MARGIN
 
     def describe(directions: np.ndarray) -> pa.Array:
-        cosines = directions @ pivots.value.T
+        cosines = directions @ shared.value.T
         nearest = _smallest(-cosines, settings.described).astype(np.int32)
         cosines = np.take_along_axis(cosines, nearest, axis=1)
         cores = np.where(cosines[:, 0] >= core_cosine, nearest[:, 0], -1)
@@ -262,7 +309,7 @@ def _candidates(
         holders = np.zeros((len(named), len(targets)), dtype=np.uint8)
         holders[target_codes[:, :length], np.arange(len(targets))[:, None]] = 1
         holders[~counted] = 0
-        return holders[probe_codes[:, :length]].sum(axis=1, dtype=np.uint8)
+        return holders[probe_codes[:, :length]].sum(axis=1, dtype=np.min_scalar_type(length))
 
     is_alike = shared(settings.described, named >= 0) >= min(settings.min_shared, probes.shape[1])
     return is_alike & (shared(settings.listed, named < pivot) == 0)

@@ -36,6 +36,17 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, tmp_path
     assert found[:, 1].sum() >= 0.97 * truth[:, 1].sum() == 0.97 * 2000
 
 
+@pytest.mark.parametrize(("min_cosine", "pivots_per_root"), [(0.93, 20), (0.8, 1)])
+def test_links_survive_many_pivots_and_wide_angles(spark, min_cosine, pivots_per_root):
+    random, cosine = np.random.default_rng(4), min_cosine + 1e-4
+    firsts, sideways = unit_rows(random.normal(size=(4000, 64))), random.normal(size=(4000, 64))
+    sideways = unit_rows(sideways - (sideways * firsts).sum(axis=1, keepdims=True) * firsts)
+    matrix = np.vstack([firsts, cosine * firsts + np.sqrt(1 - cosine**2) * sideways])
+    rows = frame_of(spark, matrix, np.zeros(8000, int))
+    found = near_duplicate_vectors(rows, min_cosine, PivotSettings(pivots_per_root))
+    assert found.where("n_links = 1").count() >= 0.995 * 8000
+
+
 @pytest.mark.parametrize("block_vectors", [2048, 40])
 def test_large_groups_of_copies_are_counted_exactly(spark, block_vectors):
     random = np.random.default_rng(1)
