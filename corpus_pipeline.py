@@ -28,6 +28,7 @@ from shelfspark.sources.folders import materialise, materialise_result
 from shelfspark.sources.tables import table_path
 
 LEAST_LANGUAGE_CONFIDENCE = 0.65
+LEAST_LANGUAGE_FIT = 0.6
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +42,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that have no letter or are not clearly in one of the corpus's languages.
 
+    One language must stand out from the others, and must also explain the text nearly as well as
+    its own texts. Gibberish and foreign languages fail that, though a close relative may pass.
     If no document names a language to learn from, nothing goes.
     """
     model = fit_language_model(docs.where(~is_held_out()))
     if not model.languages:
         return docs
     scored = with_language(_stowed(docs), model)
-    return scored.where(F.col("lang_score") >= LEAST_LANGUAGE_CONFIDENCE).select("row.*")
+    stands_out = F.col("lang_score") >= LEAST_LANGUAGE_CONFIDENCE
+    return scored.where(stands_out & (F.col("lang_fit") >= LEAST_LANGUAGE_FIT)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

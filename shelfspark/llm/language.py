@@ -62,17 +62,22 @@ class NgramHasher:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in sorted order, with a log prior and a line of bucket log probabilities each."""
+    """Languages in sorted order, with a log prior and a line of bucket log probabilities each.
+
+    The gain of a text is its mean log probability per n-gram less that of a blind guess among the
+    buckets. `usual_gains` has, per language, the gain to expect of a new text in it.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
     hasher: NgramHasher
+    usual_gains: np.ndarray
 
-    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the likeliest language of each text and the confidence in it."""
+    def identify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return the likeliest language of each text, the confidence in it and the fit to it."""
         if not self.languages:
-            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
+            return np.full(len(texts), UNDETERMINED), np.zeros(len(texts)), np.zeros(len(texts))
         evidence = np.tile(self.log_priors, (len(texts), 1))
         lengths = np.zeros(len(texts))
         for rows, buckets in self.hasher.windows(texts):
@@ -87,7 +92,19 @@ class LanguageModel:
         confidence = 1 / np.exp(behind / np.sqrt(lengths)[:, None]).sum(axis=1)
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL"))
         best = np.array(self.languages, dtype=object)[evidence.argmax(axis=1)]
-        return np.where(has_letter, best, UNDETERMINED), np.where(has_letter, confidence, 0.0)
+        confidence, fit = np.where(has_letter, [confidence, self._fit(evidence, lengths)], 0.0)
+        return np.where(has_letter, best, UNDETERMINED), confidence, fit
+
+    def _fit(self, evidence: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Return each text's gain as a share of the usual one of its likeliest language.
+
+        A language learned from too little text to beat a blind guess fits every text.
+        """
+        best = evidence.argmax(axis=1)
+        n_ngrams = np.maximum(lengths[:, None] - np.arange(self.hasher.longest), 0).sum(axis=1)
+        means = (evidence.max(axis=1) - self.log_priors[best]) / n_ngrams
+        gains, usual = means + np.log(self.hasher.n_buckets), self.usual_gains[best]
+        return np.divide(gains, usual, out=np.ones(len(best)), where=usual > 0)
 
 
 def fit_language_model(
@@ -133,23 +150,32 @@ def fit_language_model(
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add or replace `lang_pred` and `lang_score` (0 to 1), judged from the whole `text` alone.
+    """Add or replace `lang_pred`, `lang_score` and `lang_fit`, judged from the whole `text` alone.
+
+    The score, from 0 to 1, only compares the learned languages with each other. The fit tells
+    whether the text is in the predicted one at all, whatever its length: it is about 1 for a usual
+    text, and 0 or less if the language explains it no better than a blind guess.
 
-    A text that is null or has no letter is `und` with score 0, as is every text under a model
-    that learned nothing. Ties go to the first language in sorted order. Every row is kept with its
-    other columns, so equal texts get equal answers and an empty table gives no rows.
+    A text that is null or has no letter is `und` with score and fit 0, as is every text under a
+    model that learned nothing. Ties go to the first language in sorted order. Every row is kept
+    with its other columns, so equal texts get equal answers and an empty table gives no rows.
     """
     matrix = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
     languages, log_priors, hasher = model.languages, model.log_priors, model.hasher
+    usual_gains = model.usual_gains
 
-    @F.arrow_udf("lang string, score double")
+    @F.arrow_udf("lang string, score double, fit double")
     def language_of(texts: pa.Array) -> pa.Array:
-        names, scores = LanguageModel(languages, log_priors, matrix.value, hasher).identify(texts)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang", "score"])
+        whole = LanguageModel(languages, log_priors, matrix.value, hasher, usual_gains)
+        names, scores, fits = whole.identify(texts)
+        fields = [pa.array(names, pa.string()), scores, fits]
+        return pa.StructArray.from_arrays(fields, ["lang", "score", "fit"])
 
     found = documents.withColumn("lang_pred", language_of(text_or_empty("text")))
     answer = F.col("lang_pred")
-    return found.withColumns({"lang_pred": answer["lang"], "lang_score": answer["score"]})
+    return found.withColumns(
+        {"lang_pred": answer["lang"], "lang_score": answer["score"], "lang_fit": answer["fit"]}
+    )
 
 
 def _letters_and_gaps(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -176,9 +202,13 @@ def _from_counts(table: pa.Table, hasher: NgramHasher, smoothing: float) -> Lang
     ngrams, n_documents = counts[:, :-1], counts[:, -1]
     shares = ngrams / ngrams.sum(axis=1, keepdims=True)
     log_probabilities = np.log((1 - smoothing) * shares + smoothing / hasher.n_buckets)
+    # Each n-gram is judged by the counts of all others, as one of a new text would be.
+    others = np.maximum(ngrams - 1, 0) / (ngrams.sum(axis=1, keepdims=True) - 1)
+    gains = np.log((1 - smoothing) * others * hasher.n_buckets + smoothing)
     return LanguageModel(
         languages=tuple(languages),
         log_priors=np.log(n_documents / n_documents.sum()),
         log_probabilities=np.pad(log_probabilities, ((0, 0), (0, 1))).astype(np.float32),
         hasher=hasher,
+        usual_gains=(shares * gains).sum(axis=1),
     )

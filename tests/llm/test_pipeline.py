@@ -64,6 +64,16 @@ def test_the_language_stage_drops_texts_without_letters(spark, stages, data_dir)
     assert ids_of(stages["input"]) - ids_of(kept) == Counter([300, 301])
 
 
+def test_the_language_stage_drops_long_texts_in_no_learned_language(spark, stages, data_dir):
+    # The Finnish sentence and the keyboard gibberish are made up for the test.
+    foreign = ["Eilen illalla kävelimme järven rannalla. " * 80, "asdf qwer zxcv hjkl uiop " * 200]
+    texts = [*foreign, prose(400, 8), prose(401, 3000, "de")]
+    rows = [(key, text, None, "a", None) for key, text in enumerate(texts, start=400)]
+    docs = stages["input"].unionByName(small_table(spark, rows, DOCUMENTS), True)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, data_dir)
+    assert ids_of(docs) - ids_of(kept) == Counter([300, 301, 400, 401])
+
+
 def test_the_mix_has_the_wanted_shares_and_all_of_it_is_packed(stages):
     words = Counter()
     for row in stages["mixing"].collect():
