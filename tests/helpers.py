@@ -2,7 +2,7 @@
 
 import math
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -94,6 +94,16 @@ def shuffled_columns(table, capsys):
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def shuffle_files(spark):
+    """Return the size of each shuffle file in the local folders of the session."""
+    sizes = {}
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    for path in (path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")):
+        with suppress(FileNotFoundError):
+            sizes[path] = path.stat().st_size
+    return sizes
+
+
 def vectors_of(table, key):
     """Return a vector frame as a dictionary of arrays."""
     return {row[key]: np.array(row.features) for row in table.collect()}

@@ -23,7 +23,9 @@ from tests.helpers import (
     ridge_fit,
     rows_of,
     settings,
+    shuffle_files,
     shuffled_columns,
+    vector_frame,
     vectors_of,
 )
 
@@ -251,3 +253,30 @@ def test_tuning_saves_the_setting_of_least_held_out_error(spark, small_dir, tmp_
     _, test = train_and_test(with_split(usable(read_table(spark, small_dir, "ratings"))))
     error = error_summary(FactorModel.load(store).predict(test)).first()
     assert (error.n_scored, error.rmse) == (best.n_scored, pytest.approx(best.test_rmse))
+
+
+def test_a_routed_fit_keeps_no_shuffle_of_an_earlier_step(spark, monkeypatch):
+    columns = "id % 997 AS user_id", "id % 499 AS book_id", "1D + id % 5 AS rating"
+    rows = spark.range(20_000).selectExpr(*columns)
+    solve, held = RatingBlocks.solve, []
+
+    def watched_solve(*arguments):
+        held.append(shuffle_files(spark))
+        return solve(*arguments)
+
+    monkeypatch.setattr(RatingBlocks, "solve", watched_solve)
+    with settings(spark, {"spark.shelfspark.broadcastBytes": "0"}):
+        assert fit_als(rows, iterations=2).books.count() == 499
+    one_side = 499 * 50 * 8
+    assert sum(size for path, size in held[-1].items() if path not in held[1]) < one_side
+
+
+def test_a_fit_in_several_waves_equals_the_plain_one(spark):
+    random = np.random.default_rng(0)
+    rows = [(u, b, float(random.integers(1, 6))) for u in range(40) for b in range(u % 3, 60)]
+    books = random.normal(size=(60, 4))
+    ratings, fixed = frame(spark, "ratings", rows), vector_frame(spark, "book_id", range(60), books)
+    limits = {"broadcastBytes": 0, "blockRows": 200, "keyRows": 59}
+    with settings(spark, {f"spark.shelfspark.{name}": value for name, value in limits.items()}):
+        fitted = fit_side(ratings, "user_id", fixed, 0.1)
+    assert_same_vectors(vectors_of(fitted, "user_id"), ridge_fit(rows, books, 0.1))
