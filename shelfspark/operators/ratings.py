@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfspark.defaults import SPLIT_SEED, TOP_K
 from shelfspark.functions.ratings import STARS, has_both_ids, is_finite, is_usable, split_of
-from shelfspark.operators.joins import lookup, lookup_all
+from shelfspark.operators.joins import hot_keys, lookup, lookup_all, with_salt
 from shelfspark.operators.ranking import top_per_group
+from shelfspark.sizing import plan_layout
 from shelfspark.sources.folders import materialise
 
 PAIR = ("user_id", "book_id")
+RATINGS_WORTH_A_TASK = 50_000
 
 
 def usable(ratings: DataFrame) -> DataFrame:
@@ -69,13 +71,29 @@ def star_counts(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _gathered_by_pair(ratings: DataFrame) -> DataFrame:
+    """Deal usable ratings by pair to tasks of bounded size; a row stands for `n` equal ratings.
+
+    Pairs are nearly unique, so aggregating them ahead of the shuffle would fill a task's memory
+    with its whole input. Only if some pair is hot are its copies merged first, in several tasks.
+    """
+    rows = usable(ratings).select(*PAIR, "rating")
+    n_tasks = plan_layout(ratings.sparkSession, ratings.count(), RATINGS_WORTH_A_TASK).blocks
+    hot = hot_keys(rows, list(PAIR))
+    if hot is None:
+        return rows.repartition(n_tasks, *PAIR).selectExpr("*", "1L AS n")
+    salted = with_salt(rows, list(PAIR), hot).repartition(n_tasks, *PAIR, "_salt")
+    merged = salted.groupBy(*salted.columns).agg(F.expr("count(*) AS n")).drop("_salt")
+    return merged.repartition(n_tasks, *PAIR)
+
+
 def repeated_pairs(ratings: DataFrame) -> DataFrame:
     """Describe the pairs that have more than one usable rating."""
     return (
-        usable(ratings)
+        _gathered_by_pair(ratings)
         .groupBy(*PAIR)
         .agg(
-            F.expr("count(*) AS n_rows"),
+            F.expr("coalesce(sum(n), 0) AS n_rows"),
             F.expr("count(DISTINCT rating) AS n_values"),
             F.expr("min(rating) AS min_rating"),
             F.expr("max(rating) AS max_rating"),
