@@ -6,17 +6,26 @@ dictionary repeats a key, the greatest value stands for it, so lookups never mul
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.joins import lookup, restricted_to
-from shelfspark.sources.folders import materialise
+from shelfspark.settings import preferring
+from shelfspark.sizing import max_tasks
+from shelfspark.sources.folders import materialise, materialise_result
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
+# So many full sketches take 64 MB. Left to itself, Spark keeps 128 and sorts all further input.
+TAGS_PER_TASK = 4096
+SKETCHES_IN_MEMORY = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2 * TAGS_PER_TASK)
+}
+
 
 def identified_rows(books: DataFrame, title_column: str = "original_title") -> DataFrame:
     """Return `book_id`, `ext_id` and the shown `title` of every catalogue row that has an id."""
@@ -118,24 +127,50 @@ def tag_reach(ratings: DataFrame, books: DataFrame, book_tags: DataFrame) -> Dat
     """Count each tag's rated books, `n_books`, and estimate their distinct raters, `n_readers`.
 
     Raters are reduced to one HyperLogLog sketch per book before tags are joined, so the work
-    grows with ratings plus tag links and not with their product.
+    grows with ratings plus tag links and not with their product. A sketch travels with a list of
+    its tags, and is merged into theirs in memory: it is never shuffled or sorted once per link.
     """
+    spark = ratings.sparkSession
+
+    def reach() -> DataFrame:
+        listed, n_groups = _tag_lists_by_group(book_tags)
+        lanes = math.ceil(max_tasks(spark) / n_groups)
+        task = F.expr(f"int(tag_group * {lanes} + pmod(xxhash64(ext_id), {lanes}))")
+        by_tag = (
+            listed.join(materialise(_reader_sketches(ratings, books)).hint("merge"), "ext_id")
+            .repartitionById(n_groups * lanes, task)
+            .selectExpr("explode(tag_ids) AS tag_id", "n_books", "readers")
+            .groupBy("tag_id")
+            .agg(
+                F.expr("sum(n_books) AS n_books"),
+                F.expr("hll_sketch_estimate(hll_union_agg(readers)) AS n_readers"),
+            )
+        )
+        with preferring(spark, SKETCHES_IN_MEMORY):
+            return materialise(by_tag)
+
+    return materialise_result(spark, reach)
+
+
+def _reader_sketches(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Give each `ext_id` its number of rated books and a sketch of their `readers`."""
     by_book = ratings.groupBy("book_id").agg(
         F.expr(f"hll_sketch_agg(user_id, {SKETCH_BITS}) AS readers")
     )
-    by_ext_id = (
+    return (
         by_book.join(entries(books).select("book_id", "ext_id"), "book_id")
         .groupBy("ext_id")
         .agg(F.expr("count(*) AS n_books"), F.expr("hll_union_agg(readers) AS readers"))
     )
-    return (
-        lookup(tag_links(book_tags).drop("repeats"), by_ext_id, "ext_id")
-        .groupBy("tag_id")
-        .agg(
-            F.expr("sum(n_books) AS n_books"),
-            F.expr("hll_sketch_estimate(hll_union_agg(readers)) AS n_readers"),
-        )
-    )
+
+
+def _tag_lists_by_group(book_tags: DataFrame) -> tuple[DataFrame, int]:
+    """Hash tags into groups that a task can hold, and list each `ext_id`'s tags per group."""
+    links = book_tags.where("ext_id IS NOT NULL AND tag_id IS NOT NULL")
+    (n_tags,) = links.select(F.approx_count_distinct("tag_id")).first()
+    n_groups = max(math.ceil(n_tags / TAGS_PER_TASK), 1)
+    group = F.expr(f"pmod(xxhash64(tag_id), {n_groups}) AS tag_group")
+    return links.groupBy("ext_id", group).agg(F.expr("collect_set(tag_id) AS tag_ids")), n_groups
 
 
 def lookup_problems(

@@ -2,8 +2,9 @@
 
 import pytest
 
+from shelfspark.operators.catalogue import tag_reach
 from shelfspark.plans import catalogue, catalogue_sql, scoring, scoring_sql
-from tests.helpers import rows_of, run_sql
+from tests.helpers import book, frame, rows_of, run_sql
 
 
 @pytest.fixture(params=["awkward_dir", "medium_dir"])
@@ -27,3 +28,12 @@ def test_error_quantiles(spark, data_dir):
         for quantile, estimate in zip((0.5, 0.9, 0.99), estimates):
             places = [i for i, error in enumerate(exact[stars], start=1) if error == estimate]
             assert min(abs(place - quantile * n_scored) for place in places) <= n_scored / 1000 + 1
+
+
+def test_tag_sketches_are_merged_in_groups_that_fit_in_memory(spark, monkeypatch):
+    monkeypatch.setattr("shelfspark.operators.catalogue.TAGS_PER_TASK", 8)
+    ratings = frame(spark, "ratings", [(u, b, 3.0) for b in range(10) for u in range(b, b + 5)])
+    books = frame(spark, "books", [book(b, 100 + b, "title") for b in range(10)])
+    links = [(100 + b, tag, 1) for tag in range(40) for b in range(tag % 10 + 1)]
+    found = tag_reach(ratings, books, frame(spark, "book_tags", links * 2))
+    assert sorted(rows_of(found)) == [(tag, tag % 10 + 1, tag % 10 + 5) for tag in range(40)]
