@@ -116,7 +116,7 @@ def matrix_profile(ratings: DataFrame) -> DataFrame:
         "avg(rating) AS mean_rating",
         "IF(count(rating) = 1, 0D, var_samp(rating)) AS rating_variance",
     )
-    pairs = usable(ratings).groupBy(*PAIR).agg(F.expr("count(*) AS n"))
+    pairs = _gathered_by_pair(ratings).groupBy(*PAIR).agg(F.expr("sum(n) AS n"))
     ids = _by_id(pairs).agg(F.expr("sum(n) AS n"), F.expr("count(*) AS n_pairs"))
     shape = ids.selectExpr(
         "count_if(side = 'user') AS n_users",
