@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.vectors import dot
-from shelfspark.operators.factor_model import FactorModel
-from shelfspark.operators.joins import lookup_all, point_read
+from shelfspark.operators.factor_model import FactorModel, join_vectors
+from shelfspark.operators.joins import lookup, point_read
 from shelfspark.operators.least_squares import OTHER_SIDE, fit_side
 from shelfspark.operators.ratings import PAIR
 from shelfspark.operators.vector_stats import dimension_stats
@@ -112,13 +112,15 @@ class OnlineFactors:
         self, events: DataFrame, side: _Side, moving: DataFrame, fixed: DataFrame
     ) -> DataFrame:
         """Return the `moving` vectors of one side after they have learned from the events."""
-        tables = [
-            (moving.selectExpr(side.key, "n_events = 0 AS is_untried", "features"), side.key),
-            (fixed.selectExpr(OTHER_SIDE[side.key], "features AS fixed"), OTHER_SIDE[side.key]),
-        ]
-        joined = lookup_all(events.select(*PAIR, "rating"), tables)
+        other = OTHER_SIDE[side.key]
+        tables = {
+            side.key: moving.selectExpr(side.key, "n_events = 0 AS is_untried", "features"),
+            other: fixed.select(other, "features"),
+        }
+        joined = join_vectors(events.select(*PAIR, "rating"), *(tables[key] for key in PAIR))
+        own, theirs = (key.replace("_id", "_features") for key in (side.key, other))
         predicted = joined.withColumn("typical", side.typical).withColumns(
-            {"prediction": dot("features", "fixed"), "for_typical": dot("typical", "fixed")}
+            {"prediction": dot(own, theirs), "for_typical": dot("typical", theirs)}
         )
         # `claim` is what an untried vector adds to the prediction for a typical user or book.
         claim = "IF(is_untried, prediction - for_typical, 0D) AS claim"
@@ -143,4 +145,5 @@ class OnlineFactors:
 
 def _replaced(vectors: DataFrame, moved: DataFrame) -> DataFrame:
     """Put moved vectors in the place of those with the same id, which is the first column."""
-    return vectors.join(moved, vectors.columns[0], "anti").unionByName(moved)
+    key = vectors.columns[0]
+    return lookup(vectors, materialise(moved.select(key)), key, "anti").unionByName(moved)

@@ -17,7 +17,7 @@ from shelfspark.plans import streams, streams_sql
 from shelfspark.sources import outputs
 from shelfspark.sources.outputs import OutputFolder, VersionedFolder
 from shelfspark.sources.tables import read_table, small_table
-from shelfspark.streaming import sinks
+from shelfspark.streaming import online_training, sinks
 from shelfspark.streaming.current_ratings import BookTotals, FreshUserVectors
 from shelfspark.streaming.online_training import OnlineFactors
 from tests.awkward_data import awkward_tables
@@ -28,6 +28,8 @@ from tests.helpers import (
     ridge_fit,
     rows_of,
     run_sql,
+    settings,
+    shuffled_columns,
     vector_frame,
     vectors_of,
     write_rows,
@@ -248,3 +250,20 @@ def test_a_table_refuses_a_stream_that_starts_over(spark, tmp_path):
     assert table.read().count() == 2
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.append(0, lambda: spark.range(1))
+
+
+def test_online_training_shuffles_no_vector_with_an_event(
+    spark, awkward_dir, tmp_path, monkeypatch, capsys
+):
+    store, moved = online_training.materialise, []
+
+    def watched_store(table):
+        moved.extend(names for names in shuffled_columns(table, capsys) if "rating" in names)
+        return store(table)
+
+    monkeypatch.setattr(online_training, "materialise", watched_store)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        streams.stream_online_factor_training(
+            spark, awkward_dir, window_hours=10**8, out_dir=tmp_path
+        )
+    assert moved and not any(name.endswith(("features", "fixed")) for name in set().union(*moved))
