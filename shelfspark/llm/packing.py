@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfspark.kernels.arrays import ragged_lists, ragged_range
 from shelfspark.llm.packing_plan import Configuration, plan_sequences
 from shelfspark.llm.texts import text_or_empty
-from shelfspark.llm.tokens import DocumentEncoder, checksums, share_tokenizer
+from shelfspark.llm.tokens import checksums, share_tokenizer, worker_encoder
 from shelfspark.sizing import max_tasks
 from shelfspark.sources.folders import materialise
 from shelfspark.sources.tables import small_table
@@ -44,7 +44,7 @@ def cut_into_pieces(
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, ids, sizes in DocumentEncoder(definition.value, end_id).encode_batches(batches):
+        for rows, ids, sizes in worker_encoder(definition, end_id).encode_batches(batches):
             owners, numbers = ragged_range(-(-sizes // sequence_length))
             ends = (sizes[owners] - 1) % sequence_length + 1 + numbers * sequence_length
             lengths = np.minimum(ends, sequence_length)

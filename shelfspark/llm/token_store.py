@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.kernels.arrays import flat_values, list_sizes, ragged_lists
 from shelfspark.llm.texts import text_or_empty
-from shelfspark.llm.tokens import DocumentEncoder, checksums, share_tokenizer
+from shelfspark.llm.tokens import checksums, share_tokenizer, worker_encoder
 from shelfspark.sources.folders import child
 
 TOKENS_SCHEMA = "doc_id long, shard int, shard_offset long, n_tokens long, token_ids array<int>"
@@ -90,7 +90,7 @@ def write_token_store(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for rows, ids, sizes in DocumentEncoder(definition.value, end_id).encode_batches(batches):
+        for rows, ids, sizes in worker_encoder(definition, end_id).encode_batches(batches):
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],

@@ -40,11 +40,22 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return spark.sparkContext.broadcast(tokenizer.to_str())
+    return spark.sparkContext.broadcast((tokenizer.to_str(), {}))
+
+
+def worker_encoder(shared: Broadcast, end_id: int) -> DocumentEncoder:
+    """Return this Python worker's encoder for a shared vocabulary.
+
+    It lives in the worker's copy of the broadcast, so later tasks find the common words known.
+    """
+    definition, encoders = shared.value
+    if end_id not in encoders:
+        encoders[end_id] = DocumentEncoder(definition, end_id)
+    return encoders[end_id]
 
 
 class DocumentEncoder:
-    """Encodes the texts of one task, asking the tokenizer once per distinct word.
+    """Encodes texts, asking the tokenizer once per distinct word.
 
     Texts are cut before each space that a visible character follows, and between a letter and a
     trailing mark. No token of a byte-level or word-level BPE spans such a place, so the ids are
@@ -57,7 +68,9 @@ class DocumentEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.end_id = end_id
-        self._forget()
+        self.known_words = pa.array([], pa.large_string())
+        self.known_ids = pa.array([], pa.list_(pa.int32()))
+        self.uses = np.zeros(0, dtype=np.float32)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([SPACING_PROBE, *added])
         cut_ids = flat_values(self._recall(_cut_into_words(probe)[0]))
@@ -84,7 +97,7 @@ class DocumentEncoder:
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """Return the ids of each word, tokenizing only those not met before."""
         if self.known_words.nbytes + self.known_ids.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            self._forget_rare_words()
         coded = pc.dictionary_encode(words)
         distinct = coded.dictionary
         # The extra last place takes the known words that do not occur here.
@@ -99,11 +112,15 @@ class DocumentEncoder:
             new_words = distinct.take(chosen)
             self.known_words = pa.concat_arrays([self.known_words, new_words])
             self.known_ids = pa.concat_arrays([self.known_ids, tokenize(new_words)])
-        return self.known_ids.take(places[np.asarray(coded.indices)])
-
-    def _forget(self) -> None:
-        self.known_words = pa.array([], pa.large_string())
-        self.known_ids = pa.array([], pa.list_(pa.int32()))
+        self.uses = np.pad(self.uses, (0, len(self.known_words) - len(self.uses)))
+        self.uses[places[:-1]] += 1
+        return self.known_ids.take(places[:-1]).take(coded.indices)
+
+    def _forget_rare_words(self) -> None:
+        """Keep the most used half of the words; earlier uses then count half."""
+        kept = np.argsort(self.uses, kind="stable")[(len(self.uses) + 1) // 2 :]
+        self.known_words, self.known_ids = self.known_words.take(kept), self.known_ids.take(kept)
+        self.uses = self.uses[kept] / 2
 
     def _tokenize_in_lines(self, words: pa.Array) -> pa.ListArray:
         """Tokenize plain words many to a string, which halves the cost, and part the ids again.

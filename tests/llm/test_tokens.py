@@ -130,3 +130,21 @@ def test_the_query_reads_back_odd_rows(spark, tmp_path, rows):
         expected.append((key, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
         start += len(ids)
     assert queries.stored_tokens(spark, str(tmp_path)).orderBy("start").collect() == expected
+
+
+def test_a_worker_keeps_its_encoder_from_task_to_task(spark):
+    shared = tokens.share_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    tokens.worker_encoder(shared, 1).encode(pa.array(["a lighthouse"]))
+    assert " lighthouse" in tokens.worker_encoder(shared, 1).known_words.to_pylist()
+    assert tokens.worker_encoder(shared, 0).end_id == 0
+
+
+def test_a_full_memory_gives_up_rare_words_and_keeps_common_ones(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 4000)
+    encoder = DocumentEncoder(Path(tokenizer_file("word_bpe_49k.json")).read_text(), end_id=1)
+    numbers = " ".join(map(str, range(1000, 1300)))
+    for text in ["a lighthouse", "the lighthouse", numbers, "1000 1299"]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 1]
+    known = encoder.known_words.to_pylist()
+    assert " lighthouse" in known and len(known) < 200
