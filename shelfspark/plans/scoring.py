@@ -10,13 +10,14 @@ from shelfspark.operators.catalogue import titles
 from shelfspark.operators.factor_model import serving_model
 from shelfspark.operators.ratings import PAIR, usable
 from shelfspark.operators.vector_stats import OUTLIER_Z, dimension_stats, outliers
+from shelfspark.sources.folders import materialise, scratch_scope
 from shelfspark.sources.outputs import OutputFolder
 from shelfspark.sources.tables import read_table
 
 
 def _scored_ratings(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     model = serving_model(spark, data_dir, model_dir)
-    return evaluation.score(read_table(spark, data_dir, "ratings"), model)
+    return evaluation.score(read_table(spark, data_dir, "ratings"), model, cheap_rows=True)
 
 
 def predict_requests(
@@ -46,16 +47,18 @@ def ratings_with_predictions(
     Writes `pair_predictions`.
     """
     ratings = usable(read_table(spark, data_dir, "ratings"))
-    predicted = serving_model(spark, data_dir, model_dir).predict(ratings.select(*PAIR).distinct())
-    stored = OutputFolder(spark, out_dir)["pair_predictions"].publish(predicted)
+    model = serving_model(spark, data_dir, model_dir)
+    with scratch_scope(spark):
+        predicted = model.predict(materialise(ratings.select(*PAIR).distinct()), cheap_rows=True)
+        stored = OutputFolder(spark, out_dir)["pair_predictions"].publish(predicted)
     return evaluation.with_predictions(ratings, stored)
 
 
 def model_error(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Measure the model's mean squared error and its root, and how many rows it cannot score."""
     model = serving_model(spark, data_dir, model_dir)
-    predicted = model.predict(read_table(spark, data_dir, "ratings"), keep_unknown=True)
-    return evaluation.error_summary(predicted)
+    ratings = read_table(spark, data_dir, "ratings")
+    return evaluation.error_summary(model.predict(ratings, keep_unknown=True, cheap_rows=True))
 
 
 def model_error_by_book(

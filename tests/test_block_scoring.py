@@ -1,10 +1,13 @@
 """Scoring with vector tables that are too large to broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.operators.factor_model import FactorModel
-from tests.helpers import settings
+from shelfspark.plans import scoring
+from tests.helpers import assert_same_rows, settings, write_tables
 
 LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,3 +44,42 @@ def test_scoring_holds_no_vectors_in_python(model, pairs, capsys):
     scored.explain()
     assert "Arrow" not in capsys.readouterr().out
     assert scored.where("prediction = user_id * book_id + 1").count() == 10_000
+
+
+@pytest.mark.parametrize("cheap_rows", [False, True])
+@pytest.mark.parametrize("per_shard", [60, 20])
+def test_hot_null_and_unknown_ids_keep_each_row_once(spark, model, cheap_rows, per_shard):
+    user = "CASE id % 4 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id % 103 END AS user_id"
+    rows = spark.range(6000).selectExpr("id", user, "nullif(id % 107, 3) AS book_id")
+    product = "IF(user_id < 100 AND book_id < 100, user_id * book_id + 1D, NULL)"
+    limits = {"spark.shelfspark.keyRows": 100, "spark.shelfspark.tileVectors": per_shard}
+    with settings(spark, limits):
+        scored = model.predict(rows, keep_unknown=True, cheap_rows=cheap_rows)
+        assert_same_rows(scored, rows.selectExpr("*", product))
+
+
+def test_blocks_share_one_shuffled_copy_of_their_users(model, pairs, capsys):
+    scored = model.predict(pairs)
+    assert len(scored.collect()) == 10_000
+    scored.explain()
+    assert re.search(r"ReusedExchange \[user_id#\w+, user_features", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        scoring.error_quantiles_approx,
+        scoring.model_error,
+        scoring.score_ratings,
+        scoring.ratings_with_predictions,
+    ],
+)
+def test_rows_from_files_are_not_stored_again_for_scoring(spark, tmp_path, monkeypatch, query):
+    vectors = [(key, [key / 8, 1.0]) for key in range(20)]
+    ratings = [(user, book, 1.0 + user % 5) for user in range(21) for book in range(21)]
+    tables = {"ratings": ratings, "user_vectors": vectors, "book_vectors": vectors}
+    data_dir = write_tables(tmp_path, tables)
+    expected = query(spark, data_dir).toArrow()
+    monkeypatch.setattr("shelfspark.operators.block_scoring.materialise", None)
+    with settings(spark, LIMITS):
+        assert_same_rows(query(spark, data_dir), expected)
