@@ -299,3 +299,36 @@ def test_more_blocks_on_a_core_take_no_more_copies_of_the_fixed_vectors(spark):
         moved = sum(size for path, size in shuffle_files(spark).items() if path not in before)
         assert_same_vectors(vectors_of(solved, "id"), ridge_fit(rows, books, 0.1))
     assert moved < 8 * books.nbytes
+
+
+def test_lanes_that_need_most_fixed_vectors_read_them_without_a_shuffle(spark):
+    random = np.random.default_rng(2)
+    rows = [(u, b, float(random.integers(1, 6))) for u in range(48) for b in range(u % 2, 200, 2)]
+    books = random.normal(size=(200, 50))
+    pairs = pair_totals(frame(spark, "ratings", rows))
+    fixed = vector_frame(spark, "id", range(200), books)
+    limits = {
+        "spark.shelfspark.broadcastBytes": 0,
+        "spark.shelfspark.blockRows": 600,
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false",
+    }
+    with settings(spark, limits), RatingBlocks(pairs, "user_id") as blocks:
+        blocks.solve(fixed, 200, [Ridge(50, 0.1)])
+        before = shuffle_files(spark)
+        solved = blocks.solve(fixed, 200, [Ridge(50, 0.1)])
+        assert shuffle_files(spark).keys() <= before.keys()
+        assert len(solved.inputFiles()) > 1
+        assert_same_vectors(vectors_of(solved, "id"), ridge_fit(rows, books, 0.1))
+
+
+def test_lanes_that_need_few_fixed_vectors_are_sent_just_those(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    rows = [(u, 7 * b, float(random.integers(1, 6))) for u in range(70) for b in range(u % 3, 6)]
+    books = random.normal(size=(900, 4))
+    ratings, fixed = frame(spark, "ratings", rows), vector_frame(spark, "book_id", range(900), books)
+    monkeypatch.setattr(RatingBlocks, "_reading_lanes", None)
+    limits = {"broadcastBytes": 0, "blockRows": 7, "keyRows": 5}
+    with settings(spark, {f"spark.shelfspark.{name}": value for name, value in limits.items()}):
+        fitted = fit_side(ratings, "user_id", fixed, 0.1)
+    assert fitted.columns == ["user_id", "n_ratings", "features"]
+    assert_same_vectors(vectors_of(fitted, "user_id"), ridge_fit(rows, books, 0.1))
