@@ -6,13 +6,14 @@ shards. Rows move once, as they are, and a block is sent each vector that it nee
 is copied at most once per shard of the other side. A hot user is spread over several shards.
 
 Where rows outnumber those copies, a block needs most of its shards. It then gets them whole, which
-spares finding out its needs, and neighbouring blocks read the same copy of their users.
+spares finding out its needs, and neighbouring blocks read the same copy of a shard, on both sides.
 """
 
 from __future__ import annotations
 
 import math
 from functools import reduce
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -24,19 +25,20 @@ from shelfspark.sources.folders import materialise
 
 PAIRS_WORTH_A_TASK = 10_000
 
-# The most blocks that read one copy of a shard of users. Each takes a pass over the rows.
-MAX_PASSES = 4
+# The most blocks that read one copy of a shard. Each pair of turns takes a pass over the rows.
+MAX_TURNS = 4
 
 # Shards are sent whole only if there are this many rows for every copy of a vector.
 ROWS_PER_COPY = 2
 
 
 class Grid(NamedTuple):
-    """Shards of users, and shards of books that are served `book_shards` in each pass."""
+    """For either side, the shards that are served together and the turns that serve them all."""
 
     user_shards: int
+    user_turns: int
     book_shards: int
-    passes: int
+    book_turns: int
 
 
 def join_in_blocks(
@@ -69,13 +71,18 @@ def _grid_of_whole_shards(
     """Cut both tables into shards, unless the rows are too few to be worth all their vectors."""
     n_rows, n_users, n_books = pairs.count(), users.count(), books.count()
     per_shard = _vectors_per_shard(pairs, width)
-    least = max(math.ceil(n_books / per_shard), 1)
-    book_shards = math.ceil(least / MAX_PASSES)
-    passes = math.ceil(least / book_shards)
-    for_cores = math.ceil(_busy_cores(pairs, n_rows) / (book_shards * passes))
-    user_shards = max(math.ceil(n_users / per_shard), for_cores, 2)
-    n_copies = n_users * book_shards + n_books * user_shards
-    return Grid(user_shards, book_shards, passes) if ROWS_PER_COPY * n_copies <= n_rows else None
+
+    def in_turns(n_vectors: int, least_shards: int) -> tuple[int, int]:
+        needed = max(math.ceil(n_vectors / per_shard), 1)
+        n_shards = max(math.ceil(needed / MAX_TURNS), least_shards)
+        return n_shards, math.ceil(needed / n_shards)
+
+    user_shards, user_turns = in_turns(n_users, 2)
+    book_shards, book_turns = in_turns(n_books, 1)
+    for_cores = math.ceil(_busy_cores(pairs, n_rows) / (user_turns * book_shards * book_turns))
+    grid = Grid(max(user_shards, for_cores), user_turns, book_shards, book_turns)
+    n_copies = n_users * grid.book_shards + n_books * grid.user_shards
+    return grid if ROWS_PER_COPY * n_copies <= n_rows else None
 
 
 def _join_whole_shards(
@@ -90,27 +97,31 @@ def _join_whole_shards(
     def each_of(n_shards: int) -> Column:
         return F.expr(f"explode(sequence(0, {n_shards - 1}))")
 
-    # Both sides of a join are hashed here, and a hash depends on the type of its input.
-    home = f"pmod(xxhash64(bigint(user_id)), {grid.user_shards})"
-    of_user = F.expr(f"({home} + _salt) % {grid.user_shards}")
-    number = f"pmod(xxhash64(bigint(book_id)), {grid.book_shards * grid.passes})"
-    of_book = F.expr(f"{number} DIV {grid.passes}")
+    def place(key: str, n_shards: int, n_turns: int) -> tuple[Column, Column]:
+        # Both sides of a join are hashed here, and a hash depends on the type of its input.
+        number = f"pmod(xxhash64(bigint({key})), {n_shards * n_turns})"
+        return F.expr(f"{number} DIV {n_turns}"), F.expr(f"{number} % {n_turns}")
+
+    home, user_turn = place("user_id", grid.user_shards, grid.user_turns)
+    of_book, book_turn = place("book_id", grid.book_shards, grid.book_turns)
+    of_user = (home + F.col("_salt")) % grid.user_shards
     # Further salts come round to shards that have the user already.
     users = users.where(f"_salt < {grid.user_shards}")
-    # Spark writes this shuffle once, since it is the same in every pass.
-    sent_users = in_blocks(users, of_user, each_of(grid.book_shards)).hint("shuffle_hash")
 
-    def one_pass(turn: int) -> DataFrame:
-        is_served = f"{number} % {grid.passes} = {turn}"
-        sent_books = in_blocks(books.where(is_served), each_of(grid.user_shards), of_book)
+    def one_pass(turns: tuple[int, int]) -> DataFrame:
+        has_user, has_book = user_turn == turns[0], book_turn == turns[1]
+        # Spark writes each of these shuffles once, since it is the same in every pass of its turn.
+        sent_users = in_blocks(users.where(has_user), of_user, each_of(grid.book_shards))
+        sent_books = in_blocks(books.where(has_book), each_of(grid.user_shards), of_book)
         return (
-            in_blocks(salted.where(is_served), of_user, of_book)
-            .join(sent_users, ["_block", "user_id"], how)
+            in_blocks(salted.where(has_user & has_book), of_user, of_book)
+            .join(sent_users.hint("shuffle_hash"), ["_block", "user_id"], how)
             .join(sent_books.hint("shuffle_hash"), ["_block", "book_id"], how)
             .drop("_block")
         )
 
-    return reduce(DataFrame.unionByName, map(one_pass, range(grid.passes)))
+    passes = product(range(grid.user_turns), range(grid.book_turns))
+    return reduce(DataFrame.unionByName, map(one_pass, passes))
 
 
 def _join_needed(

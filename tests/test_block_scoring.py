@@ -83,3 +83,12 @@ def test_rows_from_files_are_not_stored_again_for_scoring(spark, tmp_path, monke
     monkeypatch.setattr("shelfspark.operators.block_scoring.materialise", None)
     with settings(spark, LIMITS):
         assert_same_rows(query(spark, data_dir), expected)
+
+
+def test_blocks_share_one_shuffled_copy_of_their_books(spark, model, pairs, capsys):
+    with settings(spark, {"spark.shelfspark.tileVectors": 30}):
+        scored = model.predict(pairs)
+        rows = scored.collect()
+    assert sorted(rows) == [(u, b, u * b + 1.0) for u in range(100) for b in range(100)]
+    scored.explain()
+    assert re.search(r"ReusedExchange \[book_id#\w+, book_features", capsys.readouterr().out)
