@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import evaluation
 from shelfspark.operators.catalogue import titles
 from shelfspark.operators.factor_model import serving_model
-from shelfspark.operators.ratings import PAIR, usable
+from shelfspark.operators.ratings import rated_pairs, usable
 from shelfspark.operators.vector_stats import OUTLIER_Z, dimension_stats, outliers
 from shelfspark.sources.folders import materialise, scratch_scope
 from shelfspark.sources.outputs import OutputFolder
@@ -49,7 +49,7 @@ def ratings_with_predictions(
     ratings = usable(read_table(spark, data_dir, "ratings"))
     model = serving_model(spark, data_dir, model_dir)
     with scratch_scope(spark):
-        predicted = model.predict(materialise(ratings.select(*PAIR).distinct()), cheap_rows=True)
+        predicted = model.predict(materialise(rated_pairs(ratings)), cheap_rows=True)
         stored = OutputFolder(spark, out_dir)["pair_predictions"].publish(predicted)
     return evaluation.with_predictions(ratings, stored)
 
