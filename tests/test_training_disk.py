@@ -14,7 +14,7 @@ from shelfspark.kernels.ridge import Ridge
 from shelfspark.operators import model_selection
 from shelfspark.operators.factorization import fit_als, fit_als_grid
 from shelfspark.operators.least_squares import RatingBlocks, pair_totals
-from shelfspark.sources.folders import child, list_names, shared_root
+from shelfspark.sources.folders import child, list_names, shared_root, stored_bytes
 from tests import helpers
 
 RATINGS = [(u, b, 1.0 + u * b % 5) for u in range(150) for b in range(u % 2, 120, 2)]
@@ -162,3 +162,11 @@ def test_a_comparison_drops_the_factors_before_the_network_learns(spark, disk_be
     ((columns, shuffled),) = seen
     assert "n_ratings" not in columns
     assert shuffled < 3 * len(RATINGS)
+
+
+def test_stored_blocks_take_few_bytes_per_rating(spark):
+    columns = "id % 500 AS user_id", "pmod(xxhash64(id), 4000) AS book_id"
+    ratings = spark.range(100_000).selectExpr(*columns, "1D + pmod(hash(id), 5) AS rating")
+    with RatingBlocks(pair_totals(ratings), "user_id") as blocks:
+        blocks.store()
+        assert sum(stored_bytes(spark, file) for file in blocks.packed.inputFiles()) < 350_000
