@@ -170,3 +170,12 @@ def test_stored_blocks_take_few_bytes_per_rating(spark):
     with RatingBlocks(pair_totals(ratings), "user_id") as blocks:
         blocks.store()
         assert sum(stored_bytes(spark, file) for file in blocks.packed.inputFiles()) < 350_000
+
+
+def test_only_book_vectors_are_kept_while_cluster_counts_are_tried(spark, tmp_path, disk_before):
+    seen = disk_before(clustering.kmeans, "held_out_costs")
+    data_dir = helpers.write_tables(tmp_path, {"ratings": RATINGS})
+    options = {"cluster_counts": (2, 3), "rank": 3, "iterations": 1}
+    curve = clustering.choose_cluster_count_job(spark, data_dir, **options).collect()
+    assert [row.n_train + row.n_test for row in curve] == [120, 120]
+    assert [columns.count("features") for columns, _ in seen] == [1]
