@@ -11,13 +11,14 @@ import pytest
 from shelfspark.jobs import clustering, recommender, refresh
 from shelfspark.kernels.parcels import ReceivedParcels, to_parcels
 from shelfspark.kernels.ridge import Ridge
-from shelfspark.operators import model_selection
+from shelfspark.operators import block_scoring, model_selection
 from shelfspark.operators.factorization import fit_als, fit_als_grid
 from shelfspark.operators.least_squares import RatingBlocks, pair_totals
 from shelfspark.sources.folders import child, list_names, shared_root, stored_bytes
 from tests import helpers
 
 RATINGS = [(u, b, 1.0 + u * b % 5) for u in range(150) for b in range(u % 2, 120, 2)]
+NO_BROADCAST_JOINS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 class Disk:
@@ -179,3 +180,14 @@ def test_only_book_vectors_are_kept_while_cluster_counts_are_tried(spark, tmp_pa
     curve = clustering.choose_cluster_count_job(spark, data_dir, **options).collect()
     assert [row.n_train + row.n_test for row in curve] == [120, 120]
     assert [columns.count("features") for columns, _ in seen] == [1]
+
+
+def test_a_refresh_scores_each_model_from_one_copy_of_the_test_rows(spark, tmp_path, disk_before):
+    vectors = [(key, [1.0, key / 100]) for key in range(150)]
+    tables = dict(ratings=RATINGS, rating_feed=[], user_vectors=vectors, book_vectors=vectors)
+    seen = disk_before(block_scoring, "_join_whole_shards")
+    data_dir = helpers.write_tables(tmp_path, tables)
+    with helpers.settings(spark, NO_BROADCAST_JOINS):
+        comparison = refresh.model_refresh_job(spark, data_dir, rank=3, iterations=1).first()
+    assert comparison.n_train + comparison.n_compared == len(RATINGS)
+    assert [columns.count("rating") for columns, _ in seen] == [1, 1]
