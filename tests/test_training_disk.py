@@ -11,7 +11,7 @@ import pytest
 from shelfspark.jobs import clustering, recommender, refresh
 from shelfspark.kernels.parcels import ReceivedParcels, to_parcels
 from shelfspark.kernels.ridge import Ridge
-from shelfspark.operators import block_scoring, model_selection
+from shelfspark.operators import block_scoring, factorization, model_selection
 from shelfspark.operators.factorization import fit_als, fit_als_grid
 from shelfspark.operators.least_squares import RatingBlocks, pair_totals
 from shelfspark.sources.folders import child, list_names, shared_root, stored_bytes
@@ -191,3 +191,11 @@ def test_a_refresh_scores_each_model_from_one_copy_of_the_test_rows(spark, tmp_p
         comparison = refresh.model_refresh_job(spark, data_dir, rank=3, iterations=1).first()
     assert comparison.n_train + comparison.n_compared == len(RATINGS)
     assert [columns.count("rating") for columns, _ in seen] == [1, 1]
+
+
+def test_blocks_are_dropped_before_the_factors_are_written_out(spark, disk_before):
+    seen = disk_before(factorization, "materialise")
+    model = fit_als(helpers.frame(spark, "ratings", RATINGS), rank=3, iterations=1)
+    assert (model.users.count(), model.books.count()) == (150, 120)
+    assert [columns.count("slots") for columns, _ in seen] == [0, 0]
+    assert [columns.count("parcel_vectors") for columns, _ in seen] == [2, 1]
