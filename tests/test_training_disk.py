@@ -199,3 +199,13 @@ def test_blocks_are_dropped_before_the_factors_are_written_out(spark, disk_befor
     assert (model.users.count(), model.books.count()) == (150, 120)
     assert [columns.count("slots") for columns, _ in seen] == [0, 0]
     assert [columns.count("parcel_vectors") for columns, _ in seen] == [2, 1]
+
+
+def test_tuning_scores_the_ratings_without_storing_them_again(spark, disk_before, monkeypatch):
+    monkeypatch.setattr(model_selection, "fit_als_grid", partial(fit_als_grid, iterations=1))
+    seen = disk_before(block_scoring, "_join_whole_shards")
+    ratings = helpers.frame(spark, "ratings", RATINGS)
+    with helpers.settings(spark, NO_BROADCAST_JOINS):
+        trials, _ = model_selection.tune_als(ratings, [Ridge(3, 0.1)])
+    assert trials.first().n_scored > len(RATINGS) / 6
+    assert [columns.count("rating") for columns, _ in seen] == [1]
