@@ -209,3 +209,12 @@ def test_tuning_scores_the_ratings_without_storing_them_again(spark, disk_before
         trials, _ = model_selection.tune_als(ratings, [Ridge(3, 0.1)])
     assert trials.first().n_scored > len(RATINGS) / 6
     assert [columns.count("rating") for columns, _ in seen] == [1]
+
+
+def test_a_comparison_stores_the_ids_once_and_measures_the_mean(spark, disk_before, monkeypatch):
+    monkeypatch.setattr(model_selection, "fit_als", partial(fit_als, rank=3, iterations=1))
+    seen = disk_before(model_selection, "fit_als")
+    ratings = helpers.frame(spark, "ratings", [(user, book, 4.0) for user, book, _ in RATINGS])
+    by_mean = model_selection.compare_models(ratings).first()
+    assert (by_mean.model, by_mean.rmse, by_mean.accuracy) == ("mean", 0.0, 1.0)
+    assert ["features" in columns for columns, _ in seen] == [False]
