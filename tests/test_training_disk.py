@@ -11,7 +11,8 @@ import pytest
 from shelfspark.jobs import clustering, recommender, refresh
 from shelfspark.kernels.parcels import ReceivedParcels, to_parcels
 from shelfspark.kernels.ridge import Ridge
-from shelfspark.operators import block_scoring, factorization, model_selection
+from shelfspark.operators import block_scoring, factorization, model_selection, reports
+from shelfspark.operators.factor_model import FactorModel
 from shelfspark.operators.factorization import fit_als, fit_als_grid
 from shelfspark.operators.least_squares import RatingBlocks, pair_totals
 from shelfspark.sources.folders import child, list_names, shared_root, stored_bytes
@@ -218,3 +219,17 @@ def test_a_comparison_stores_the_ids_once_and_measures_the_mean(spark, disk_befo
     by_mean = model_selection.compare_models(ratings).first()
     assert (by_mean.model, by_mean.rmse, by_mean.accuracy) == ("mean", 0.0, 1.0)
     assert ["features" in columns for columns, _ in seen] == [False]
+
+
+def test_a_report_drops_each_search_index_before_its_next_step(spark, disk_before):
+    vectors = np.random.default_rng(2).normal(size=(30, 3))
+    sides = (helpers.vector_frame(spark, key, range(30), vectors) for key in ("user_id", "book_id"))
+    requests = helpers.frame(spark, "score_requests", [(key, key, key) for key in range(5)])
+    ratings, books = helpers.frame(spark, "ratings", []), helpers.frame(spark, "books", [])
+    seen = [disk_before(reports, step) for step in ("similar_books", "_titled_lists")]
+    with helpers.settings(spark, {"spark.shelfspark.tileVectors": 30}):
+        report = reports.request_report(requests, ratings, books, FactorModel(*sides)).collect()
+    best = {row.request_id: row.recommended_books[0].book_id for row in report}
+    assert best == dict(enumerate((vectors[:5] @ vectors.T).argmax(axis=1)))
+    assert all(row.similar_books[0].book_id == row.book_id for row in report)
+    assert ["features" in columns for ((columns, _),) in seen] == [False, False]
